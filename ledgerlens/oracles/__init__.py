@@ -1,0 +1,18 @@
+"""SQL statements of what each query returns, for checking the Spark plans.
+
+Each ``<query>.sql`` file in this package is one statement over the ledger
+tables (as views under their own names), written for DuckDB.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Map of query name to its SQL text."""
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
