@@ -9,10 +9,20 @@ from __future__ import annotations
 from importlib import resources
 
 
+from ledgerlens.plans.reports import REPORTS
+
+
+def report_run_sql(statements: dict[str, str]) -> str:
+    """Row count of every finance report, from the reports' own statements."""
+    parts = [f"SELECT '{name}' AS report, COUNT(*) AS rows FROM ({statements[name]}) AS q" for name in REPORTS]
+    return "\nUNION ALL\n".join(parts)
+
+
 def oracle_queries() -> dict[str, str]:
     """Map of query name to its SQL text."""
     out = {}
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):
-            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8").strip()
+    out["report_run"] = report_run_sql(out)
     return dict(sorted(out.items()))

@@ -1,0 +1,2 @@
+SELECT id, COALESCE(name, '') || ' ' || COALESCE(number, '') AS label_lenient, name || ' ' || number AS label_strict
+FROM accounts

@@ -22,21 +22,33 @@ from ledgerlens.operators.windows import (
 )
 from ledgerlens.plans.reports import customer_totals
 
-TIME_ASC = (F.col("created_at").asc_nulls_last(), F.col("id").asc_nulls_last())
-TIME_DESC = (F.col("created_at").desc_nulls_first(), F.col("id").desc_nulls_first())
+def time_ascending(*also: str) -> list:
+    """Oldest first (undated rows last), then by id, then by amount and ``also`` to fix remaining ties."""
+    return [
+        F.col("created_at").asc_nulls_last(), F.col("id").asc_nulls_last(),
+        F.col("amount").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in also],
+    ]
+
+
+def time_descending(*also: str) -> list:
+    """Newest first (undated rows first), then by id descending, then amount and ``also`` descending."""
+    return [
+        F.col("created_at").desc_nulls_first(), F.col("id").desc_nulls_first(),
+        F.col("amount").desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in also],
+    ]
 
 
 def number_newest_first(txns: DataFrame, blocks: int | None = None) -> DataFrame:
     """Number each account's transactions 1, 2, 3, ... from newest to oldest."""
     rows = txns.select("account_id", "id", "amount", "created_at", F.lit(1).alias("_one"))
-    numbered = running_sums(rows, "account_id", TIME_DESC, ["_one"], blocks)
+    numbered = running_sums(rows, "account_id", time_descending(), ["_one"], blocks)
     return numbered.select("account_id", "id", "amount", "created_at", F.col("cum__one").cast("int").alias("rn"))
 
 
 def running_total(txns: DataFrame, blocks: int | None = None) -> DataFrame:
     """Cumulative unsigned amount per account, row by row in time order."""
     rows = txns.select("account_id", "id", "created_at", "amount")
-    summed = running_sums(rows, "account_id", TIME_ASC, ["amount"], blocks)
+    summed = running_sums(rows, "account_id", time_ascending(), ["amount"], blocks)
     return summed.select(
         "account_id", "id", "created_at", "amount", F.col("cum_amount").cast("decimal(38,2)").alias("running_total")
     )
@@ -47,7 +59,7 @@ def account_statement(txns: DataFrame, blocks: int | None = None) -> DataFrame:
     rows = txns.filter(F.col("account_id").isNotNull()).select(
         "account_id", "id", "created_at", "type", "amount", signed_amount().alias("_signed")
     )
-    summed = running_sums(rows, "account_id", TIME_ASC, ["_signed"], blocks)
+    summed = running_sums(rows, "account_id", time_ascending("type"), ["_signed"], blocks)
     return summed.select(
         "account_id", "id", "created_at", "type", "amount",
         F.coalesce("cum__signed", F.lit(0)).cast("decimal(38,2)").alias("running_balance"),
@@ -57,14 +69,14 @@ def account_statement(txns: DataFrame, blocks: int | None = None) -> DataFrame:
 def moving_average(txns: DataFrame, rows: int = 3, blocks: int | None = None) -> DataFrame:
     """Mean amount of each transaction and the ``rows - 1`` before it, in one global time order."""
     base = txns.select("id", "created_at", "amount")
-    out = global_moving_mean(base, TIME_ASC, "amount", preceding=rows - 1, out="moving_avg", blocks=blocks)
+    out = global_moving_mean(base, time_ascending(), "amount", preceding=rows - 1, out="moving_avg", blocks=blocks)
     return out.select("id", "created_at", "amount", "moving_avg")
 
 
 def previous_amount_delta(txns: DataFrame, blocks: int | None = None) -> DataFrame:
     """Previous amount in global time order (0 for the first row) and the difference to it."""
     base = txns.select("id", "created_at", "amount")
-    out = global_lag(base, TIME_ASC, "amount", default=F.lit(0), out="previous_amount", blocks=blocks)
+    out = global_lag(base, time_ascending(), "amount", default=F.lit(0), out="previous_amount", blocks=blocks)
     return out.select(
         "id", "created_at", "amount", "previous_amount",
         (F.col("amount") - F.col("previous_amount")).cast("decimal(19,2)").alias("difference"),
@@ -74,7 +86,7 @@ def previous_amount_delta(txns: DataFrame, blocks: int | None = None) -> DataFra
 def next_amount(txns: DataFrame, blocks: int | None = None) -> DataFrame:
     """Next amount in global time order; null on the last row."""
     base = txns.select("id", "created_at", "amount")
-    out = global_lead(base, TIME_ASC, "amount", out="next_amount", blocks=blocks)
+    out = global_lead(base, time_ascending(), "amount", out="next_amount", blocks=blocks)
     return out.select("id", "created_at", "amount", "next_amount")
 
 
