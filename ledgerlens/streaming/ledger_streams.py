@@ -1,34 +1,41 @@
 """Tables kept current from the transaction stream.
 
-Each job is a Structured Streaming aggregation in ``update`` mode: the state
-store holds one running value per key, and every micro-batch hands the keys
-it changed to ``foreachBatch``, which appends them, tagged with the batch
-id, to a change log.  The current table is the change log reduced to the
-row of the latest batch per key (a partial aggregation, so no key is
-gathered in one task).
-
-Restarts are exact: offsets and state live in the checkpoint folder under
-``spark.checkpoint.dir``.  A batch that is replayed after a failure yields
-the same rows with the same batch id, so duplicates in the change log
-collapse when the latest row per key is taken; nothing is lost or counted
-twice.
+Two designs, chosen by what each table needs:
+
+* Per-account figures (balances, the newest transaction) are a Structured
+  Streaming aggregation in ``update`` mode.  The state store holds one value
+  per account, and every micro-batch hands the accounts it changed to
+  ``foreachBatch``, which appends them, tagged with the batch id, to a change
+  log.  The table is the change log reduced to the latest batch's row per
+  account.
+* Per-day figures (daily totals, same-day repeat alerts) keep no state: each
+  micro-batch appends its own per-key counts and sums, and the table sums
+  them per key.  Rows may arrive months late and some are dated in the
+  future, which would push an event-time watermark past rows that still
+  have to count; without state nothing has to be evicted, so no row is ever
+  dropped for lateness.
+
+Restarts are exact: offsets (and state) live in the checkpoint folder under
+``spark.checkpoint.dir``.  A batch replayed after a failure logs the same
+rows under the same batch id, and both readings of the change log reduce
+those duplicates to one, so nothing is lost or counted twice.  Reading the
+table is a partial aggregation, so no key is gathered in one task.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from ledgerlens.functions.columns import CREDIT, DEBIT, amount_if, signed_amount
 from ledgerlens.session import shared_checkpoint_base
 from ledgerlens.sources.tables import read_stream, table_path
 
 BATCH = "_batch"
-DEFAULT_LATENESS = "365 days"
 
 
 def stream_home(spark: SparkSession, name: str, source: str) -> str:
@@ -122,59 +129,104 @@ def latest_per_account(
     )
 
 
-def _with_event_day(stream: DataFrame, lateness: str) -> DataFrame:
-    """Add ``day`` and ``_event``, the start of that day as an instant, with a watermark on it.
+def run_delta_stream(
+    stream: DataFrame,
+    name: str,
+    source: str,
+    keys: Sequence[str],
+    additive: Callable[[DataFrame], DataFrame],
+    available_now: bool = True,
+) -> str:
+    """Append each micro-batch's own per-key figures (``additive``) to a change log.
 
-    Transaction times carry no zone; the watermark needs an instant, so the
-    calendar day is mapped to its start on the UTC epoch scale, which is the
-    same in every session time zone.
+    No state is kept between batches, so any lateness is accepted and the
+    cost of a batch depends only on its own rows.  The table is the sum of
+    the logged figures per key (see ``summed_table``).
     """
-    day = F.to_date("created_at")
-    event = F.timestamp_seconds(F.unix_date(day).cast("long") * 86400)
-    return stream.withColumn("day", day).withColumn("_event", event).withWatermark("_event", lateness)
+    spark = stream.sparkSession
+    home = stream_home(spark, name, source)
+    changes = f"{home}/changes"
 
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        figures = additive(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        figures.write.mode("append").parquet(changes)
+
+    writer = (
+        stream.writeStream.foreachBatch(append_batch)
+        .option("checkpointLocation", f"{home}/checkpoint")
+        .queryName(f"{name}_{hashlib.sha1(home.encode()).hexdigest()[:8]}")
+    )
+    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    if available_now:
+        query.awaitTermination()
+    return changes
 
-def daily_totals(
-    spark: SparkSession, location: str, lateness: str = DEFAULT_LATENESS,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Per account and day: count and amount, updated as late rows arrive.
 
-    The watermark (``lateness`` behind the newest time seen) bounds the state;
-    it must cover how far rows arrive late plus how far ahead future-dated
-    rows run.
+def summed_table(spark: SparkSession, changes: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """Per key, the sum of each logged figure over batches, each batch counted once.
+
+    A batch replayed after a failure logs the same figures under the same
+    batch id; they are reduced to one row per (batch, key) before summing.
     """
+    values = [f.name for f in schema.fields if f.name not in keys]
+    log_schema = StructType([*schema.fields, StructField(BATCH, LongType())])
+    try:
+        log = spark.read.schema(log_schema).parquet(changes)
+    except Exception as err:  # no batch has written yet
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+    once = log.groupBy(BATCH, *keys).agg(*[F.max(v).alias(v) for v in values])
+    return once.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def _day_figures(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("account_id", F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("tx_count"), F.sum("amount").alias("_total")
+    )
+
+
+def daily_totals(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per account and day: count and amount, updated as late rows arrive, however late."""
     stream = _txns_stream(spark, location, max_files_per_trigger).filter(
         F.col("account_id").isNotNull() & F.col("created_at").isNotNull()
     )
-    updates = _with_event_day(stream, lateness).groupBy("account_id", "day", "_event").agg(
-        F.count(F.lit(1)).alias("tx_count"), F.sum("amount").alias("_total")
-    ).select("account_id", "day", "tx_count", "_total")
-    changes = run_upsert_stream(updates, "daily_totals", table_path(location, "txns"), ["account_id", "day"])
-    table = current_table(spark, changes, updates.schema, ["account_id", "day"])
+    schema = StructType([
+        StructField("account_id", StringType()), StructField("day", DateType()),
+        StructField("tx_count", LongType()), StructField("_total", DecimalType(28, 2)),
+    ])
+    changes = run_delta_stream(stream, "daily_totals", table_path(location, "txns"), ["account_id", "day"], _day_figures)
+    table = summed_table(spark, changes, schema, ["account_id", "day"])
     return table.select(
         "account_id", "day", F.col("tx_count").cast("bigint").alias("tx_count"),
         F.coalesce("_total", F.lit(0)).cast("decimal(38,2)").alias("total"),
     )
 
 
+def _repeat_figures(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("account_id", "amount", F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("repetitions")
+    )
+
+
 def duplicate_alerts(
-    spark: SparkSession, location: str, min_count: int = 2, lateness: str = DEFAULT_LATENESS,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, location: str, min_count: int = 2, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """One alert per (account, amount, day) once it reaches ``min_count`` rows, with its latest count."""
+    """One alert per (account, amount, day) once it has ``min_count`` rows, with its latest count.
+
+    Each batch logs its own group counts; a group is alerted as soon as the
+    sum over batches reaches ``min_count`` and its count keeps updating.
+    """
     stream = _txns_stream(spark, location, max_files_per_trigger).filter(
         F.col("account_id").isNotNull() & F.col("amount").isNotNull() & F.col("created_at").isNotNull()
     )
-    updates = (
-        _with_event_day(stream, lateness)
-        .groupBy("account_id", "amount", "day", "_event")
-        .agg(F.count(F.lit(1)).alias("repetitions"))
-        .filter(F.col("repetitions") >= min_count)
-        .select("account_id", "amount", "day", "repetitions")
-    )
-    changes = run_upsert_stream(
-        updates, f"duplicate_alerts_{min_count}", table_path(location, "txns"), ["account_id", "amount", "day"]
+    schema = StructType([
+        StructField("account_id", StringType()), StructField("amount", DecimalType(18, 2)),
+        StructField("day", DateType()), StructField("repetitions", LongType()),
+    ])
+    keys = ["account_id", "amount", "day"]
+    changes = run_delta_stream(stream, "duplicate_groups", table_path(location, "txns"), keys, _repeat_figures)
+    table = summed_table(spark, changes, schema, keys)
+    return table.filter(F.col("repetitions") >= min_count).select(
+        "account_id", "amount", "day", F.col("repetitions").cast("bigint").alias("repetitions")
     )
-    table = current_table(spark, changes, updates.schema, ["account_id", "amount", "day"])
-    return table.select("account_id", "amount", "day", F.col("repetitions").cast("bigint").alias("repetitions"))
