@@ -73,25 +73,26 @@ def contains(v: Column, pattern: Any) -> Column:
     "99".  Empty object or array patterns match any object or array.
     The result is never null.
     """
-    kind = _kind(v)
     if isinstance(pattern, dict):
-        cond = kind.startswith("OBJECT")
+        # Key access on anything but an object is null, so only an empty
+        # pattern needs to look at the value's kind.
+        cond = _kind(v).startswith("OBJECT") if not pattern else F.lit(True)
         for key, sub in pattern.items():
             cond = cond & contains(F.try_variant_get(v, key_path(key), "variant"), sub)
     elif isinstance(pattern, list):
-        cond = kind.startswith("ARRAY")
         elements = F.try_variant_get(v, "$", "array<variant>")
+        cond = elements.isNotNull()
         for sub in pattern:
             cond = cond & F.exists(elements, _element_contains(sub))
     elif pattern is None:
-        cond = kind == "VOID"
+        cond = F.is_variant_null(v)
     elif isinstance(pattern, bool):
-        cond = (kind == "BOOLEAN") & (F.try_variant_get(v, "$", "boolean") == F.lit(pattern))
+        cond = (_kind(v) == "BOOLEAN") & (F.try_variant_get(v, "$", "boolean") == F.lit(pattern))
     elif isinstance(pattern, (int, float, Decimal)):
         number = F.lit(Decimal(str(pattern))).cast("decimal(38,18)")
-        cond = _is_number(kind) & (F.try_variant_get(v, "$", "decimal(38,18)") == number)
+        cond = _is_number(_kind(v)) & (F.try_variant_get(v, "$", "decimal(38,18)") == number)
     elif isinstance(pattern, str):
-        cond = (kind == "STRING") & (F.try_variant_get(v, "$", "string") == F.lit(pattern))
+        cond = (_kind(v) == "STRING") & (F.try_variant_get(v, "$", "string") == F.lit(pattern))
     else:
         raise TypeError(f"unsupported JSON pattern element: {pattern!r}")
     return F.coalesce(cond, F.lit(False))
