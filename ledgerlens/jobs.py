@@ -171,6 +171,14 @@ def spend_quantiles_approx(spark: SparkSession, location: str) -> DataFrame:
     return ledger.spend_quantiles_approx(_txns(spark, location))
 
 
+def agg_sum_count(spark: SparkSession, location: str) -> DataFrame:
+    return ledger.account_sum_counts(_txns(spark, location))
+
+
+def agg_min_max(spark: SparkSession, location: str) -> DataFrame:
+    return ledger.account_activity_span(_txns(spark, location))
+
+
 # ---------------------------------------------------------------- joins
 
 
@@ -239,6 +247,14 @@ def account_statement(spark: SparkSession, location: str) -> DataFrame:
     return windowed.account_statement(_txns(spark, location))
 
 
+def window_percent_rank(spark: SparkSession, location: str) -> DataFrame:
+    return windowed.customer_percent_rank(_txns(spark, location))
+
+
+def top_n_with_ties(spark: SparkSession, location: str) -> DataFrame:
+    return windowed.largest_per_account(_txns(spark, location), n=3)
+
+
 # ---------------------------------------------------------------- hierarchy
 
 

@@ -35,13 +35,14 @@ def cluster_by_key_and_time(
 ) -> tuple[DataFrame, str]:
     """Write ``df`` range-partitioned by ``key`` and sorted by key, then newest first, in each file.
 
-    One key's rows occupy a contiguous key range across files.  Returns the
-    folder read back and its path.
+    One key's rows occupy a contiguous key range across files.  The ranges
+    are cut on (key, time), so a key holding a large share of the rows is
+    spread over several files instead of one.  Returns the folder read back
+    and its path.
     """
     n = files or default_blocks(df.sparkSession)
-    laid_out = df.repartitionByRange(n, F.col(key).asc_nulls_first()).sortWithinPartitions(
-        F.col(key).asc_nulls_first(), F.col(time).desc_nulls_first()
-    )
+    order = [F.col(key).asc_nulls_first(), F.col(time).desc_nulls_first()]
+    laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     return save_folder(laid_out, name)
 
 

@@ -211,10 +211,22 @@ def transactions_per_account_name(accounts: DataFrame, txns: DataFrame) -> DataF
 
 
 def names_with_amounts_full(accounts: DataFrame, txns: DataFrame) -> DataFrame:
-    """Full outer join of accounts and transactions: names with amounts, unmatched kept on both sides."""
+    """Full outer join of accounts and transactions: names with amounts, unmatched kept on both sides.
+
+    Written as transactions left-joined to accounts (matches and orphan
+    transactions) plus accounts that no transaction names (an anti join
+    against the distinct account ids).  Both parts tolerate a hot account:
+    the left join can be split by adaptive skew handling, which a full outer
+    join cannot, and the anti join only sees one row per account.
+    """
     names = accounts.select(F.col("id").alias("_aid"), "name")
     amounts = txns.select("account_id", "amount")
-    return names.join(amounts, names["_aid"] == amounts["account_id"], "full").select("name", "amount")
+    matched = amounts.join(names, amounts["account_id"] == names["_aid"], "left").select("name", "amount")
+    used = txns.select(F.col("account_id").alias("_used")).distinct()
+    unused = names.join(used, names["_aid"] == used["_used"], "left_anti").select(
+        "name", F.lit(None).cast("decimal(18,2)").alias("amount")
+    )
+    return matched.unionByName(unused)
 
 
 def user_account_amounts_since(
@@ -323,3 +335,19 @@ def spend_quantiles_approx(txns: DataFrame, relative_error: float = 0.001) -> Da
     return sketch.select(
         F.posexplode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_values").alias("value")))
     ).select(F.col("col.q").cast("double").alias("q"), F.col("col.value").cast("decimal(38,2)").alias("value"))
+
+
+def account_sum_counts(txns: DataFrame) -> DataFrame:
+    """Per account: sum of amounts, all rows (``COUNT(*)``) and rows with an amount (``COUNT(amount)``)."""
+    return txns.groupBy("account_id").agg(
+        money_sum("amount").alias("total"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.count("amount").alias("amount_count"),
+    )
+
+
+def account_activity_span(txns: DataFrame) -> DataFrame:
+    """Per account: its earliest and latest transaction time."""
+    return txns.groupBy("account_id").agg(
+        F.min("created_at").alias("first_transaction"), F.max("created_at").alias("last_transaction")
+    )

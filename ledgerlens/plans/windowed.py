@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window as W
 
 from ledgerlens.functions.columns import signed_amount
 from ledgerlens.operators.windows import (
@@ -157,3 +158,26 @@ def customer_quartiles(txns: DataFrame, buckets: int = 4, blocks: int | None = N
         tiebreak=[F.col("customer_id").asc_nulls_last()], blocks=blocks,
     )
     return ranked.select("customer_id", "total_purchases", ntile_from_index("_g", rows, buckets).alias("quartile"))
+
+
+def customer_percent_rank(txns: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Customers by total amount ascending: (rank - 1) / (customers - 1), 0 for a single customer."""
+    totals = customer_totals(txns, "total")
+    ranked, rows = value_ranks(totals, "total", descending=False, blocks=blocks)
+    pct = (F.col("_rank") - 1).cast("double") / F.lit(float(max(rows - 1, 1)))
+    return ranked.select("customer_id", "total", (pct if rows > 1 else F.lit(0.0)).alias("percent_rank"))
+
+
+def largest_per_account(txns: DataFrame, n: int = 3) -> DataFrame:
+    """Each account's transactions whose amount is among its ``n`` largest distinct amounts (ties kept).
+
+    A rank filter over a per-account window: Spark applies it inside each
+    partition before the shuffle, so a hot account sends only its candidates.
+    """
+    place = F.dense_rank().over(W.partitionBy("account_id").orderBy(F.col("amount").desc_nulls_first()))
+    return (
+        txns.select("account_id", "id", "amount", "created_at")
+        .withColumn("place", place)
+        .filter(F.col("place") <= n)
+        .select("account_id", "id", "amount", "created_at", F.col("place").cast("int").alias("place"))
+    )
