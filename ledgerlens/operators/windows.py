@@ -137,20 +137,52 @@ def value_ranks(
     """Add ``_g`` (row index with tie-break), ``_rank`` and ``_dense_rank`` by one value column.
 
     NULL sorts after every value ascending and before every value descending.
-    Returns the ranked rows and their count.
+    Ranks are computed inside each range block and corrected with one row
+    per block: where a block starts with the value the previous block ended
+    with, that value's first index and distinct-value count carry over.  No
+    join on the value itself is needed, so a value shared by many rows costs
+    nothing extra.  Returns the ranked rows and their count.
     """
+    spark = df.sparkSession
     key = F.col(value).desc_nulls_first() if descending else F.col(value).asc_nulls_last()
-    indexed, rows = with_row_index(df, [key, *tiebreak], blocks)
-    firsts = indexed.groupBy(value).agg(F.min(INDEX).alias("_first"))
-    distinct_order = F.col(value).desc_nulls_first() if descending else F.col(value).asc_nulls_last()
-    dense, _ = with_row_index(firsts, [distinct_order], blocks)
-    lookup = dense.select(
-        F.col(value).alias("_value"),
-        (F.col("_first") + 1).cast("int").alias("_rank"),
-        (F.col(INDEX) + 1).cast("int").alias("_dense_rank"),
+    b = ordered_blocks(df, [key, *tiebreak], blocks)
+    in_block = W.partitionBy(BLOCK).orderBy(key)
+    local = b.select("*", F.rank().over(in_block).alias("_lrank"), F.dense_rank().over(in_block).alias("_ldense"))
+    summary = local.groupBy(BLOCK).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("_ldense").alias("distinct"),
+        F.max("_lrank").alias("last_rank"),
+        F.min_by(value, POS).alias("first"),
+        F.max_by(value, POS).alias("last"),
+    ).collect()  # one row per block
+    carry, start, dense_before, previous = [], 0, 0, None
+    for row in sorted(summary, key=lambda r: r[BLOCK]):
+        continues = previous is not None and row["first"] == previous[0]
+        first_index = previous[1] if continues else start
+        dense_offset = dense_before - (1 if continues else 0)
+        last_index = first_index if row["distinct"] == 1 else start + row["last_rank"] - 1
+        carry.append((row[BLOCK], start, row["first"], first_index, dense_offset))
+        dense_before = dense_offset + row["distinct"]
+        previous = (row["last"], last_index)
+        start += row["n"]
+    if not carry:
+        empty = local.withColumn(INDEX, F.col(POS)).withColumn("_rank", F.lit(1)).withColumn("_dense_rank", F.lit(1))
+        return empty.drop("_lrank", "_ldense"), 0
+    value_type = df.schema[value].dataType.simpleString()
+    table = spark.createDataFrame(
+        carry, f"{BLOCK} int, _start long, _first {value_type}, _first_index long, _dense_offset long"
+    )
+    joined = local.join(F.broadcast(table), BLOCK)
+    first_of_value = F.when(F.col(value).eqNullSafe(F.col("_first")), F.col("_first_index")).otherwise(
+        F.col("_start") + F.col("_lrank") - 1
+    )
+    ranked = joined.select(
+        *[F.col(c) for c in df.columns],
+        (F.col("_start") + F.col(POS)).alias(INDEX),
+        (first_of_value + 1).cast("int").alias("_rank"),
+        (F.col("_dense_offset") + F.col("_ldense")).cast("int").alias("_dense_rank"),
     )
-    ranked = indexed.join(lookup, indexed[value].eqNullSafe(lookup["_value"])).drop("_value")
-    return ranked, rows
+    return ranked, start
 
 
 def running_sums(
