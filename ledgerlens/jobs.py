@@ -320,6 +320,13 @@ def json_contains(spark: SparkSession, location: str) -> DataFrame:
     return metadata.containing(_txns(spark, location), CONTAINS_PATTERN)
 
 
+def json_contains_indexed(spark: SparkSession, location: str) -> DataFrame:
+    """Containment search narrowed through the metadata postings, rechecked exactly."""
+    txns = _txns(spark, location)
+    postings = layout.json_leaves(txns, "id", "metadata")
+    return layout.contains_via_postings(txns, postings, "metadata", CONTAINS_PATTERN)
+
+
 def metadata_priority_totals(spark: SparkSession, location: str) -> DataFrame:
     return metadata.priority_totals(_txns(spark, location))
 

@@ -216,3 +216,64 @@ def running_sums(
         )
         joined = joined.withColumn("cum_" + c, total).drop("_loc_" + c, "_carry_" + c)
     return joined.drop(BLOCK, POS)
+
+
+def segment_ends(
+    df: DataFrame, key: str, order: Sequence[Column], value: str,
+    first: str = "first_value", last: str = "last_value", blocks: int | None = None,
+) -> DataFrame:
+    """Add the ``value`` of each key's first and of its last row in ``order`` to every row.
+
+    Nulls are kept, not skipped.  Inside each range block a window gives the
+    block-local first and last; a key that crosses block borders is the last
+    key of one block and the first of the next, so one row per block carries
+    its true first value forward and its true last value back.  There is no
+    join on the key, so a key holding many rows spreads over many tasks.
+    """
+    spark = df.sparkSession
+    b = ordered_blocks(df, [F.col(key).asc_nulls_first(), *order], blocks)
+    whole = W.partitionBy(BLOCK, key).orderBy(POS).rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
+    local = b.select(
+        "*", F.first(value, ignorenulls=False).over(whole).alias("_lfirst"),
+        F.last(value, ignorenulls=False).over(whole).alias("_llast"),
+    )
+    summary = sorted(
+        local.groupBy(BLOCK).agg(
+            F.min_by(key, POS).alias("first_key"), F.min_by(value, POS).alias("first_value"),
+            F.min_by("_llast", POS).alias("first_key_last"),
+            F.max_by(key, POS).alias("last_key"), F.max_by(value, POS).alias("last_value"),
+            F.max_by("_lfirst", POS).alias("last_key_first"),
+        ).collect(),  # one row per block
+        key=lambda r: r[BLOCK],
+    )
+    n = len(summary)
+    single = [r["first_key"] == r["last_key"] for r in summary]
+    # True first value of each block's first key, carried forward over borders.
+    carried_first = [None] * n
+    for i, row in enumerate(summary):
+        if i > 0 and summary[i - 1]["last_key"] == row["first_key"]:
+            carried_first[i] = carried_first[i - 1] if single[i - 1] else summary[i - 1]["last_key_first"]
+        else:
+            carried_first[i] = row["first_value"]
+    # True last value of each block's last key, carried back over borders.
+    carried_last = [None] * n
+    for i in range(n - 1, -1, -1):
+        row = summary[i]
+        if i + 1 < n and summary[i + 1]["first_key"] == row["last_key"]:
+            carried_last[i] = carried_last[i + 1] if single[i + 1] else summary[i + 1]["first_key_last"]
+        else:
+            carried_last[i] = row["last_value"]
+    if not summary:
+        return local.withColumnRenamed("_lfirst", first).withColumnRenamed("_llast", last).drop(BLOCK, POS)
+    key_type = df.schema[key].dataType.simpleString()
+    value_type = df.schema[value].dataType.simpleString()
+    table = spark.createDataFrame(
+        [(r[BLOCK], r["first_key"], carried_first[i], r["last_key"], carried_last[i]) for i, r in enumerate(summary)],
+        f"{BLOCK} int, _fk {key_type}, _fv {value_type}, _lk {key_type}, _lv {value_type}",
+    )
+    joined = local.join(F.broadcast(table), BLOCK)
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        F.when(F.col(key).eqNullSafe(F.col("_fk")), F.col("_fv")).otherwise(F.col("_lfirst")).alias(first),
+        F.when(F.col(key).eqNullSafe(F.col("_lk")), F.col("_lv")).otherwise(F.col("_llast")).alias(last),
+    )

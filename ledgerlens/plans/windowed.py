@@ -19,6 +19,7 @@ from ledgerlens.operators.windows import (
     global_moving_mean,
     ntile_from_index,
     running_sums,
+    segment_ends,
     value_ranks,
 )
 from ledgerlens.plans.reports import customer_totals
@@ -91,23 +92,12 @@ def next_amount(txns: DataFrame, blocks: int | None = None) -> DataFrame:
     return out.select("id", "created_at", "amount", "next_amount")
 
 
-def first_and_last_amount(txns: DataFrame) -> DataFrame:
-    """Every transaction with its account's first and last amount in time order (nulls kept).
-
-    First and last are a min and a max over (time, id) structs, aggregated
-    partially per partition, then joined back by account.
-    """
-    undated = F.col("created_at").isNull()
-    ends = txns.groupBy("account_id").agg(
-        F.min(F.struct(undated, F.col("created_at"), F.col("id"), F.col("amount"))).alias("_first"),
-        F.max(F.struct(undated, F.col("created_at"), F.col("id"), F.col("amount"))).alias("_last"),
-    ).select(
-        F.col("account_id").alias("_acct"),
-        F.col("_first.amount").alias("first_amount"),
-        F.col("_last.amount").alias("last_amount"),
-    )
+def first_and_last_amount(txns: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Every transaction with its account's first and last amount in time order (nulls kept)."""
     rows = txns.select("account_id", "id", "created_at", "amount")
-    return rows.join(ends, rows["account_id"].eqNullSafe(ends["_acct"])).drop("_acct")
+    return segment_ends(
+        rows, "account_id", time_ascending(), "amount", first="first_amount", last="last_amount", blocks=blocks
+    )
 
 
 def earlier_amount_stats(txns: DataFrame, blocks: int | None = None) -> DataFrame:

@@ -164,3 +164,12 @@ def test_postings_hold_every_leaf_and_narrow_search(spark):
 
 def test_pattern_leaves():
     assert sorted(js.pattern_leaves({"a": {"b": [1, "x"]}, "c": None})) == [("a.b", "\"x\""), ("a.b", "1"), ("c", "null")]
+
+
+def test_indexed_search_equals_scan_on_real_data(spark):
+    from ledgerlens import jobs
+
+    location = data_dir("sf0.01")
+    indexed = [tuple(r) for r in jobs.json_contains_indexed(spark, location).collect()]
+    scanned = [tuple(r) for r in jobs.json_contains(spark, location).collect()]
+    assert Counter(indexed) == Counter(scanned) and scanned

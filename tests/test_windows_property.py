@@ -16,6 +16,7 @@ from ledgerlens.operators.windows import (
     global_moving_mean,
     ntile_from_index,
     running_sums,
+    segment_ends,
     value_ranks,
 )
 
@@ -80,3 +81,13 @@ def test_running_sums_per_key(spark, data, blocks):
     with_one = data.withColumn("one", F.lit(1))
     got = running_sums(with_one, "key", order(), ["v", "one"], blocks=blocks)
     assert {r["id"]: (r["cum_v"], r["cum_one"]) for r in got.collect()} == {r["id"]: (r["s"], r["n"]) for r in native.collect()}
+
+
+@pytest.mark.parametrize("blocks", [1, 6, 31])
+def test_segment_ends_per_key(spark, data, blocks):
+    w = W.partitionBy("key").orderBy(*order(), F.col("v").asc_nulls_first())
+    whole = w.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
+    native = data.select("id", F.first("v").over(whole).alias("f"), F.last("v").over(whole).alias("l"))
+    tied_order = [*order(), F.col("v").asc_nulls_first()]
+    got = segment_ends(data, "key", tied_order, "v", first="f", last="l", blocks=blocks)
+    assert {r["id"]: (r["f"], r["l"]) for r in got.collect()} == {r["id"]: (r["f"], r["l"]) for r in native.collect()}
