@@ -19,7 +19,7 @@ from ledgerlens.plans import reports as R
 from ledgerlens.session import fresh_folder, output_root
 from ledgerlens.sources.tables import read_table
 
-LOG_SCHEMA = "report string, as_of string, rows bigint, path string"
+LOG_SCHEMA = "report string, source string, as_of string, rows bigint, path string"
 
 
 def _report_builders(tables: dict[str, DataFrame], as_of: _dt.datetime) -> dict[str, Callable[[], DataFrame]]:
@@ -51,18 +51,20 @@ def _read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
 def run_reports(spark: SparkSession, location: str, as_of: str | _dt.datetime) -> DataFrame:
     """Write every finance report for ``as_of`` as table ``<report>_<yyyymmddhhmmss>``.
 
-    Each input table is read once.  Returns one row per report: its name and
-    its row count.
+    Each input table is read once.  The run log is kept per source folder and
+    ``as_of``, so runs over different data never reuse each other's reports.
+    Returns one row per report: its name and its row count.
     """
     moment = parse_time(as_of)
     stamp = moment.strftime("%Y%m%d%H%M%S")
     names = ("accounts", "txns", "users", "invoices", "companies", "customers")
     tables = {n: read_table(spark, location, n) for n in names}
-    log_dir = f"{output_root(spark)}/ledgerlens/report_runs"
+    log_dir = f"{output_root(spark)}/ledgerlens/report_run_log"
     log = _read_log(spark, log_dir)
     done: dict[str, tuple[int, str]] = {}
     if log is not None:
-        for row in log.filter(F.col("as_of") == stamp).collect():  # at most one row per report
+        mine = (F.col("as_of") == stamp) & (F.col("source") == location)
+        for row in log.filter(mine).collect():  # at most one row per report
             done[row["report"]] = (row["rows"], row["path"])
     for report, build in _report_builders(tables, moment).items():
         table = f"{report}_{stamp}"
@@ -73,12 +75,12 @@ def run_reports(spark: SparkSession, location: str, as_of: str | _dt.datetime) -
         path = fresh_folder(spark, "reports", table)
         build().write.format("parquet").option("path", path).mode("overwrite").saveAsTable(table)
         rows = spark.table(table).count()
-        spark.createDataFrame([(report, stamp, rows, path)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        spark.createDataFrame([(report, location, stamp, rows, path)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             log_dir
         )
     final = _read_log(spark, log_dir)
     return (
-        final.filter(F.col("as_of") == stamp)
+        final.filter((F.col("as_of") == stamp) & (F.col("source") == location))
         .groupBy("report")
         .agg(F.max_by("rows", "path").alias("rows"))
         .select("report", F.col("rows").cast("bigint").alias("rows"))

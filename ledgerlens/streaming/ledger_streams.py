@@ -36,6 +36,20 @@ from ledgerlens.session import shared_checkpoint_base
 from ledgerlens.sources.tables import read_stream, table_path
 
 BATCH = "_batch"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) instead of executor memory.
+
+    Only replaces the in-memory default; a provider the session already names
+    is left alone.  A restarted query keeps the provider recorded in its
+    checkpoint.
+    """
+    current = spark.conf.get(STATE_STORE_KEY, None) or ""
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
 
 
 def stream_home(spark: SparkSession, name: str, source: str) -> str:
@@ -53,6 +67,7 @@ def run_upsert_stream(
     processes everything present and stops; otherwise it keeps running.
     """
     spark = updates.sparkSession
+    use_disk_backed_state(spark)
     home = stream_home(spark, name, source)
     changes = f"{home}/changes"
 

@@ -45,3 +45,16 @@ def test_report_run_writes_each_report_once_and_resumes(spark):
         assert spark.table(f"{report}_20260401000000").count() == rows
     other = run_reports(spark, location, "2026-03-01 00:00:00").filter(F.col("report") == "dormant_accounts")
     assert other.count() == 1
+
+
+def test_report_runs_over_different_data_stay_apart(spark):
+    as_of = "2026-04-01 00:00:00"
+    small = {r["report"]: r["rows"] for r in run_reports(spark, data_dir("sf0.001"), as_of).collect()}
+    odd_location = data_dir("odd")
+    odd = {r["report"]: r["rows"] for r in run_reports(spark, odd_location, as_of).collect()}
+    from ledgerlens.plans import reports
+
+    txns = read_table(spark, odd_location, "txns")
+    assert odd["latest_transaction"] == reports.latest_transaction(txns).count()
+    assert odd["negative_balances"] == reports.negative_balances(txns).count()
+    assert small["latest_transaction"] != odd["latest_transaction"]
