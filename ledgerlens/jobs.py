@@ -163,6 +163,17 @@ def invoice_outstanding(spark: SparkSession, location: str) -> DataFrame:
     return save_table(result, "invoice_outstanding")
 
 
+def invoice_aging_buckets(spark: SparkSession, location: str) -> DataFrame:
+    return ledger.invoice_aging_buckets(read_table(spark, location, "invoices"), AS_OF)
+
+
+def invoice_status_mismatch(spark: SparkSession, location: str) -> DataFrame:
+    result = ledger.invoice_status_mismatch(
+        read_table(spark, location, "invoices"), read_table(spark, location, "payments")
+    )
+    return save_table(result, "invoice_status_mismatch")
+
+
 def duplicate_transaction_rows(spark: SparkSession, location: str) -> DataFrame:
     return ledger.duplicate_transaction_rows(_txns(spark, location))
 

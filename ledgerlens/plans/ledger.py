@@ -351,3 +351,47 @@ def account_activity_span(txns: DataFrame) -> DataFrame:
     return txns.groupBy("account_id").agg(
         F.min("created_at").alias("first_transaction"), F.max("created_at").alias("last_transaction")
     )
+
+
+# Upper bounds, in whole days of age, of the invoice aging bands; older invoices fall in the last band.
+AGING_BANDS = ((30, "0-30"), (60, "31-60"), (90, "61-90"))
+OLDEST_BAND = "90+"
+
+
+def invoice_aging_buckets(
+    invoices: DataFrame, as_of: str | _dt.datetime, status: str = "pending"
+) -> DataFrame:
+    """Per user and age band: count and total of invoices of ``status`` created before ``as_of``.
+
+    Age is the number of whole days from ``created_at`` to ``as_of``;
+    invoices without a time or dated after ``as_of`` are left out.
+    """
+    moment = ntz(as_of)
+    age = F.datediff(F.to_date(moment), F.to_date("created_at"))
+    band = F.when(age <= AGING_BANDS[0][0], F.lit(AGING_BANDS[0][1]))
+    for upper, label in AGING_BANDS[1:]:
+        band = band.when(age <= upper, F.lit(label))
+    band = band.otherwise(F.lit(OLDEST_BAND))
+    return (
+        invoices.filter((F.col("status") == status) & (F.col("created_at") <= moment))
+        .groupBy("user_id", band.alias("age_band"))
+        .agg(F.count(F.lit(1)).alias("invoice_count"), money_sum("amount").alias("total"))
+    )
+
+
+def invoice_status_mismatch(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Invoices whose stored status contradicts their payments, with the reason.
+
+    ``paid_short``: status 'paid' but less than the amount was paid;
+    ``pending_settled``: status 'pending' but the amount is fully paid;
+    ``cancelled_with_payments``: status 'cancelled' yet payments exist.
+    """
+    balance = invoice_outstanding(invoices, payments)
+    issue = (
+        F.when((F.col("status") == "paid") & (F.col("outstanding") > 0), F.lit("paid_short"))
+        .when((F.col("status") == "pending") & (F.col("outstanding") <= 0), F.lit("pending_settled"))
+        .when((F.col("status") == "cancelled") & (F.col("payment_count") > 0), F.lit("cancelled_with_payments"))
+    )
+    return balance.withColumn("issue", issue).filter(F.col("issue").isNotNull()).select(
+        "invoice_id", "user_id", "status", "amount", "paid", "outstanding", "issue"
+    )
