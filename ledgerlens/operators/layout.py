@@ -53,44 +53,58 @@ def filtered_subset(
     return save_table(df.filter(predicate), table, bucket_by=key, buckets=buckets)
 
 
+def _expand_one_level(level: DataFrame) -> DataFrame:
+    """Objects become their (key, value) children, arrays their elements; leaves stay as they are."""
+    as_object = F.try_variant_get("_v", "$", "map<string,variant>")
+    as_array = F.try_variant_get("_v", "$", "array<variant>")
+
+    def child_path(key: Column) -> Column:
+        return F.when(F.col("path") == "", key).otherwise(F.concat(F.col("path"), F.lit("."), key))
+
+    children = (
+        F.when(
+            as_object.isNotNull(),
+            F.transform(
+                F.map_entries(as_object), lambda e: F.struct(child_path(e["key"]).alias("p"), e["value"].alias("v"))
+            ),
+        )
+        .when(as_array.isNotNull(), F.transform(as_array, lambda e: F.struct(F.col("path").alias("p"), e.alias("v"))))
+        .otherwise(F.array(F.struct(F.col("path").alias("p"), F.col("_v").alias("v"))))
+    )
+    return level.select("id", F.explode(children).alias("_c")).select(
+        "id", F.col("_c.p").alias("path"), F.col("_c.v").alias("_v")
+    )
+
+
+def _is_container(v: str) -> Column:
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull() | F.try_variant_get(
+        v, "$", "array<variant>"
+    ).isNotNull()
+
+
 def json_leaves(df: DataFrame, id_col: str, json_col: str) -> DataFrame:
     """Distinct (id, path, value) leaves of JSON text, array positions omitted.
 
-    The documents are expanded one nesting level per round: objects into
-    their keys, arrays into their elements, scalars emitted as compact JSON.
-    Each level is checkpointed and the walk stops when no containers remain.
+    The nesting depth is estimated with one aggregate (every container in a
+    document's variant schema opens one ``<``), and a single chain of that
+    many steps expands objects into their keys and arrays into their
+    elements while leaves pass through.  A check then confirms no container
+    is left; arrays mixing element types can hide deeper levels from the
+    schema, and then the walk continues level by level from a checkpoint.
     """
     spark = df.sparkSession
     enable_json_last_key_wins(spark)
-    ensure_checkpoint_dir(spark)
-    level = df.select(
-        F.col(id_col).alias("id"), F.lit("").alias("path"), js.parse(json_col).alias("_v")
-    ).filter(F.col("_v").isNotNull())
-    leaves = []
-    while True:
-        as_object = F.try_variant_get("_v", "$", "map<string,variant>")
-        as_array = F.try_variant_get("_v", "$", "array<variant>")
-        typed = level.select("id", "path", "_v", as_object.alias("_o"), as_array.alias("_a")).checkpoint(eager=True)
-        leaves.append(
-            typed.filter(F.col("_o").isNull() & F.col("_a").isNull()).select(
-                "id", "path", F.to_json("_v").alias("value")
-            )
-        )
-        from_objects = typed.filter(F.col("_o").isNotNull()).select(
-            "id", "path", F.explode("_o").alias("_k", "_v")
-        ).select(
-            "id",
-            F.when(F.col("path") == "", F.col("_k")).otherwise(F.concat_ws(".", "path", "_k")).alias("path"),
-            "_v",
-        )
-        from_arrays = typed.filter(F.col("_a").isNotNull()).select("id", "path", F.explode("_a").alias("_v"))
-        level = from_objects.unionByName(from_arrays)
-        if typed.filter(F.col("_o").isNotNull() | F.col("_a").isNotNull()).isEmpty():
-            break
-    result = leaves[0]
-    for part in leaves[1:]:
-        result = result.unionByName(part)
-    return result.distinct()
+    level = df.select(F.col(id_col).alias("id"), F.lit("").alias("path"), js.parse(json_col).alias("_v")).filter(
+        F.col("_v").isNotNull()
+    )
+    openings = F.size(F.split(F.schema_of_variant("_v"), "<")) - 1
+    depth = level.agg(F.max(openings)).first()[0] or 0
+    for _ in range(depth):
+        level = _expand_one_level(level)
+    while not level.filter(_is_container("_v")).isEmpty():
+        ensure_checkpoint_dir(spark)
+        level = _expand_one_level(level.checkpoint(eager=True))
+    return level.select("id", "path", F.to_json("_v").alias("value")).distinct()
 
 
 def json_postings(df: DataFrame, table: str, id_col: str = "id", json_col: str = "metadata") -> DataFrame:
