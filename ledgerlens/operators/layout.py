@@ -85,26 +85,28 @@ def _is_container(v: str) -> Column:
 def json_leaves(df: DataFrame, id_col: str, json_col: str) -> DataFrame:
     """Distinct (id, path, value) leaves of JSON text, array positions omitted.
 
-    The nesting depth is estimated with one aggregate (every container in a
-    document's variant schema opens one ``<``), and a single chain of that
-    many steps expands objects into their keys and arrays into their
-    elements while leaves pass through.  A check then confirms no container
-    is left; arrays mixing element types can hide deeper levels from the
-    schema, and then the walk continues level by level from a checkpoint.
+    The documents are expanded one nesting level per round: each round's
+    rows are checkpointed (id, path and value only), scalars among them are
+    emitted as compact JSON, and objects and arrays are expanded into the
+    next round.  The walk stops when a round holds no rows.
     """
     spark = df.sparkSession
     enable_json_last_key_wins(spark)
+    ensure_checkpoint_dir(spark)
     level = df.select(F.col(id_col).alias("id"), F.lit("").alias("path"), js.parse(json_col).alias("_v")).filter(
         F.col("_v").isNotNull()
-    )
-    openings = F.size(F.split(F.schema_of_variant("_v"), "<")) - 1
-    depth = level.agg(F.max(openings)).first()[0] or 0
-    for _ in range(depth):
-        level = _expand_one_level(level)
-    while not level.filter(_is_container("_v")).isEmpty():
-        ensure_checkpoint_dir(spark)
-        level = _expand_one_level(level.checkpoint(eager=True))
-    return level.select("id", "path", F.to_json("_v").alias("value")).distinct()
+    ).checkpoint(eager=True)
+    leaves = []
+    while not level.isEmpty():
+        container = _is_container("_v")
+        leaves.append(level.filter(~container).select("id", "path", F.to_json("_v").alias("value")))
+        level = _expand_one_level(level.filter(container)).checkpoint(eager=True)
+    if not leaves:
+        return spark.createDataFrame([], "id string, path string, value string")
+    result = leaves[0]
+    for part in leaves[1:]:
+        result = result.unionByName(part)
+    return result.distinct()
 
 
 def json_postings(df: DataFrame, table: str, id_col: str = "id", json_col: str = "metadata") -> DataFrame:

@@ -58,3 +58,44 @@ def test_report_runs_over_different_data_stay_apart(spark):
     assert odd["latest_transaction"] == reports.latest_transaction(txns).count()
     assert odd["negative_balances"] == reports.negative_balances(txns).count()
     assert small["latest_transaction"] != odd["latest_transaction"]
+
+
+def test_report_run_after_a_stop_writes_only_the_rest(spark, monkeypatch):
+    from ledgerlens.plans import report_run as rr
+    from ledgerlens.plans import reports
+
+    location, as_of = data_dir("sf0.01"), "2025-12-31 00:00:00"
+    real = rr._report_builders
+    built = []
+
+    def failing(tables, moment):
+        builders = real(tables, moment)
+
+        def stop():
+            raise RuntimeError("stopped")
+
+        out = {}
+        for i, (name, build) in enumerate(builders.items()):
+            out[name] = stop if i == 5 else build
+        return out
+
+    monkeypatch.setattr(rr, "_report_builders", failing)
+    try:
+        rr.run_reports(spark, location, as_of)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(rr, "_report_builders", lambda t, m: {n: _recording(b, n, built) for n, b in real(t, m).items()})
+    result = {r["report"]: r["rows"] for r in rr.run_reports(spark, location, as_of).collect()}
+    assert set(result) == set(reports.REPORTS)
+    assert built == list(reports.REPORTS[5:])
+    txns = read_table(spark, location, "txns")
+    assert result["latest_transaction"] == reports.latest_transaction(txns).count()
+    assert spark.table("latest_transaction_20251231000000").count() == result["latest_transaction"]
+
+
+def _recording(build, name, built):
+    def run():
+        built.append(name)
+        return build()
+
+    return run
