@@ -30,6 +30,17 @@ def bucket_by_key(df: DataFrame, table: str, key: str = "account_id", buckets: i
     return save_table(df, table, bucket_by=key, buckets=buckets)
 
 
+def bucketed_lookup(spark, table: str, key: str, value) -> DataFrame:
+    """Rows of a bucketed table with ``key`` equal to ``value``, reading only that value's bucket.
+
+    Spark prunes buckets for a plain filter only when it does not choose
+    automatically whether to scan by bucket, so that choice is turned off
+    for the session.
+    """
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    return spark.table(table).filter(F.col(key) == F.lit(value))
+
+
 def cluster_by_key_and_time(
     df: DataFrame, name: str, key: str = "account_id", time: str = "created_at", files: int | None = None
 ) -> tuple[DataFrame, str]:

@@ -23,8 +23,7 @@ def test_bucketed_lookup_reads_one_bucket(spark):
     table = jobs.layout_by_key(spark, location)
     assert _bag(table) == _bag(txns)
     account = metadata.most_frequent(txns, "account_id")
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
-    lookup = spark.table("txns_by_account").filter(F.col("account_id") == account)
+    lookup = layout.bucketed_lookup(spark, "txns_by_account", "account_id", account)
     plan = lookup._jdf.queryExecution().executedPlan().toString()
     assert "SelectedBucketsCount: 1 out of 64" in plan
     assert _bag(lookup) == _bag(txns.filter(F.col("account_id") == account))
