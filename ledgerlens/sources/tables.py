@@ -99,13 +99,24 @@ def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFra
     return [read_table(spark, location, name) for name in names]
 
 
+def _filesystem(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _is_single_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _filesystem(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path`` (empty when it does not exist)."""
+    hadoop_path, fs = _filesystem(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
 def read_stream(
     spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -32,10 +32,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from ledgerlens.functions.columns import CREDIT, DEBIT, amount_if, signed_amount
-from ledgerlens.session import shared_checkpoint_base
-from ledgerlens.sources.tables import read_stream, table_path
+from ledgerlens.session import run_id, shared_checkpoint_base
+from ledgerlens.sources.tables import list_folder, read_stream, table_path
 
 BATCH = "_batch"
+SNAPSHOT_EVERY = 20
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -55,7 +56,7 @@ def use_disk_backed_state(spark: SparkSession) -> None:
 def stream_home(spark: SparkSession, name: str, source: str) -> str:
     """Folder of one stream's checkpoint and change log, stable across restarts."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_checkpoint_base(spark)}/ledgerlens-streams/{name}-{tag}"
+    return f"{shared_checkpoint_base(spark)}/ledgerlens-stream-tables/{name}-{tag}"
 
 
 def run_upsert_stream(
@@ -72,7 +73,8 @@ def run_upsert_stream(
     changes = f"{home}/changes"
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(changes)
+        tagged = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        tagged.write.mode("append").partitionBy(BATCH).parquet(changes)
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -86,20 +88,6 @@ def run_upsert_stream(
     return changes
 
 
-def current_table(spark: SparkSession, changes: str, schema, keys: Sequence[str]) -> DataFrame:
-    """The change log reduced to the row of the latest batch for each key."""
-    values = [f.name for f in schema.fields if f.name not in keys]
-    log_schema = StructType([*schema.fields, StructField(BATCH, LongType())])
-    try:
-        log = spark.read.schema(log_schema).parquet(changes)
-    except Exception as err:  # no batch has written yet
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-    latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_row")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col("_row." + v).alias(v) for v in values])
-
-
 def _txns_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None) -> DataFrame:
     return read_stream(spark, location, "txns", max_files_per_trigger)
 
@@ -116,7 +104,7 @@ def account_balances(
         F.count(F.lit(1)).alias("tx_count"),
     )
     changes = run_upsert_stream(updates, "account_balances", table_path(location, "txns"), ["account_id"])
-    table = current_table(spark, changes, updates.schema, ["account_id"])
+    table = _stream_table(spark, changes, updates.schema, ["account_id"], "latest")
     zero = F.lit(0)
     return table.select(
         "account_id",
@@ -138,7 +126,7 @@ def latest_per_account(
         F.max(F.struct("created_at", "id", "amount", "type")).alias("_newest")
     )
     changes = run_upsert_stream(updates, "latest_transaction", table_path(location, "txns"), ["account_id"])
-    table = current_table(spark, changes, updates.schema, ["account_id"])
+    table = _stream_table(spark, changes, updates.schema, ["account_id"], "latest")
     return table.select(
         "account_id", "_newest.id", "_newest.amount", "_newest.created_at", "_newest.type"
     )
@@ -156,7 +144,7 @@ def run_delta_stream(
 
     No state is kept between batches, so any lateness is accepted and the
     cost of a batch depends only on its own rows.  The table is the sum of
-    the logged figures per key (see ``summed_table``).
+    the logged figures per key (see ``read_stream_table``).
     """
     spark = stream.sparkSession
     home = stream_home(spark, name, source)
@@ -164,7 +152,7 @@ def run_delta_stream(
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         figures = additive(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        figures.write.mode("append").parquet(changes)
+        figures.write.mode("append").partitionBy(BATCH).parquet(changes)
 
     writer = (
         stream.writeStream.foreachBatch(append_batch)
@@ -177,22 +165,81 @@ def run_delta_stream(
     return changes
 
 
-def summed_table(spark: SparkSession, changes: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """Per key, the sum of each logged figure over batches, each batch counted once.
+def _logged_batches(spark: SparkSession, changes: str) -> list[int]:
+    prefix = f"{BATCH}="
+    return sorted(int(n[len(prefix):]) for n in list_folder(spark, changes) if n.startswith(prefix))
+
+
+def _latest_snapshot(spark: SparkSession, home: str) -> tuple[int, str] | None:
+    """(last batch folded in, folder) of the newest complete snapshot, if any."""
+    done = [
+        (int(n[len("upto="):].split("_")[0]), n) for n in list_folder(spark, f"{home}/snapshots")
+        if n.startswith("upto=") and "_SUCCESS" in list_folder(spark, f"{home}/snapshots/{n}")
+    ]
+    return max(done) if done else None
+
+
+def _reduce(rows: DataFrame, keys: Sequence[str], values: Sequence[str], how: str) -> DataFrame:
+    if how == "latest":
+        latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_row")
+        return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col("_row." + v).alias(v) for v in values])
+    once = rows.groupBy(BATCH, *keys).agg(*[F.max(v).alias(v) for v in values])
+    return once.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def read_stream_table(
+    spark: SparkSession, home: str, schema: StructType, keys: Sequence[str], how: str
+) -> DataFrame:
+    """The table a stream keeps, from its newest snapshot and the batches logged after it.
 
-    A batch replayed after a failure logs the same figures under the same
-    batch id; they are reduced to one row per (batch, key) before summing.
+    ``how`` is ``"latest"`` (each key's row from its latest batch) or
+    ``"sum"`` (each key's figures summed over batches, a replayed batch
+    counted once).  The change log is partitioned by batch id, so batches
+    already folded into the snapshot are never read.
     """
     values = [f.name for f in schema.fields if f.name not in keys]
-    log_schema = StructType([*schema.fields, StructField(BATCH, LongType())])
-    try:
-        log = spark.read.schema(log_schema).parquet(changes)
-    except Exception as err:  # no batch has written yet
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    tagged = StructType([*schema.fields, StructField(BATCH, LongType())])
+    newest = _latest_snapshot(spark, home)
+    upto = newest[0] if newest else None
+    parts = []
+    if newest is not None:
+        snap = spark.read.schema(schema).parquet(f"{home}/snapshots/{newest[1]}")
+        parts.append(snap.withColumn(BATCH, F.lit(upto).cast("long")))
+    batches = _logged_batches(spark, f"{home}/changes")
+    if any(upto is None or b > upto for b in batches):
+        log = spark.read.schema(tagged).parquet(f"{home}/changes")
+        parts.append(log.filter(F.col(BATCH) > F.lit(-1 if upto is None else upto)))
+    if not parts:
         return spark.createDataFrame([], schema)
-    once = log.groupBy(BATCH, *keys).agg(*[F.max(v).alias(v) for v in values])
-    return once.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _reduce(rows, keys, values, how)
+
+
+def compact_stream_table(
+    spark: SparkSession, home: str, schema: StructType, keys: Sequence[str], how: str, every: int | None = None
+) -> None:
+    """Fold logged batches into a new snapshot once ``every`` batches follow the newest one.
+
+    Run it while the stream is stopped (the jobs here call it after their
+    run).  The snapshot goes to a new folder named for the last batch it
+    holds; nothing is deleted, and reads skip the folded batches.
+    """
+    newest = _latest_snapshot(spark, home)
+    upto = newest[0] if newest else None
+    batches = [b for b in _logged_batches(spark, f"{home}/changes") if upto is None or b > upto]
+    if len(batches) < (every or SNAPSHOT_EVERY):
+        return
+    table = read_stream_table(spark, home, schema, keys, how)
+    typed = table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed.write.parquet(f"{home}/snapshots/upto={max(batches)}_{run_id()}")
+
+
+def _stream_table(
+    spark: SparkSession, changes: str, schema: StructType, keys: Sequence[str], how: str
+) -> DataFrame:
+    home = changes.rsplit("/", 1)[0]
+    compact_stream_table(spark, home, schema, keys, how)
+    return read_stream_table(spark, home, schema, keys, how)
 
 
 def _day_figures(batch: DataFrame) -> DataFrame:
@@ -211,7 +258,7 @@ def daily_totals(spark: SparkSession, location: str, max_files_per_trigger: int
         StructField("tx_count", LongType()), StructField("_total", DecimalType(28, 2)),
     ])
     changes = run_delta_stream(stream, "daily_totals", table_path(location, "txns"), ["account_id", "day"], _day_figures)
-    table = summed_table(spark, changes, schema, ["account_id", "day"])
+    table = _stream_table(spark, changes, schema, ["account_id", "day"], "sum")
     return table.select(
         "account_id", "day", F.col("tx_count").cast("bigint").alias("tx_count"),
         F.coalesce("_total", F.lit(0)).cast("decimal(38,2)").alias("total"),
@@ -241,7 +288,7 @@ def duplicate_alerts(
     ])
     keys = ["account_id", "amount", "day"]
     changes = run_delta_stream(stream, "duplicate_groups", table_path(location, "txns"), keys, _repeat_figures)
-    table = summed_table(spark, changes, schema, keys)
+    table = _stream_table(spark, changes, schema, keys, "sum")
     return table.filter(F.col("repetitions") >= min_count).select(
         "account_id", "amount", "day", F.col("repetitions").cast("bigint").alias("repetitions")
     )

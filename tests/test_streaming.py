@@ -38,8 +38,10 @@ def _split_txns(target: str, parts: int) -> pa.Table:
     return table
 
 
+@pytest.mark.parametrize("snapshot_every", [1000, 2])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_stream_equals_batch_and_survives_restart(spark, name):
+def test_stream_equals_batch_and_survives_restart(spark, name, snapshot_every, monkeypatch):
+    monkeypatch.setattr(ledger_streams, "SNAPSHOT_EVERY", snapshot_every)
     location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = _split_txns(location, 4)
     sql = oracle_queries()[name]
