@@ -51,7 +51,7 @@ def cluster_by_key_and_time(
     spread over several files instead of one.  Returns the folder read back
     and its path.
     """
-    n = files or default_blocks(df.sparkSession)
+    n = files or default_blocks(df.sparkSession, df)
     order = [F.col(key).asc_nulls_first(), F.col(time).desc_nulls_first()]
     laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     return save_folder(laid_out, name)

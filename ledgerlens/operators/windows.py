@@ -34,10 +34,29 @@ POS = "_pos"
 INDEX = "_g"
 
 
-def default_blocks(spark: SparkSession) -> int:
-    """Number of range blocks: at least the cluster's parallelism."""
+BLOCK_BYTES_KEY = "ledgerlens.block.bytes"
+DEFAULT_BLOCK_BYTES = 128 * 1024 * 1024
+MAX_BLOCKS = 100_000
+
+
+def default_blocks(spark: SparkSession, df: DataFrame | None = None) -> int:
+    """Number of range blocks: the cluster's parallelism, or more when the input is large.
+
+    With a DataFrame, its estimated size (from the file sizes Spark already
+    knows) is divided by ``ledgerlens.block.bytes`` (128 MiB by default), so
+    each block stays a size one task sorts comfortably.  The count is capped
+    at 100,000 blocks, which keeps the one-row-per-block tables small.
+    """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle)
+    base = max(spark.sparkContext.defaultParallelism, shuffle)
+    if df is None:
+        return base
+    try:
+        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # statistics unavailable for this plan
+        return base
+    per_block = int(spark.conf.get(BLOCK_BYTES_KEY, str(DEFAULT_BLOCK_BYTES)))
+    return max(base, min(-(-estimate // per_block), MAX_BLOCKS))
 
 
 def ordered_blocks(df: DataFrame, order: Sequence[Column], blocks: int | None = None) -> DataFrame:
@@ -48,7 +67,7 @@ def ordered_blocks(df: DataFrame, order: Sequence[Column], blocks: int | None =
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = blocks or default_blocks(spark)
+    n = blocks or default_blocks(spark, df)
     stable = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     part = F.spark_partition_id()
     position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
