@@ -47,13 +47,14 @@ def cluster_by_key_and_time(
     """Write ``df`` range-partitioned by ``key`` and sorted by key, then newest first, in each file.
 
     One key's rows occupy a contiguous key range across files.  The ranges
-    are cut on (key, time), so a key holding a large share of the rows is
-    spread over several files instead of one.  Returns the folder read back
-    and its path.
+    are cut on (key, time, row id), so a key holding a large share of the
+    rows, even as identical copies, is spread over several files instead of
+    one.  Returns the folder read back and its path.
     """
     n = files or default_blocks(df.sparkSession, df)
-    order = [F.col(key).asc_nulls_first(), F.col(time).desc_nulls_first()]
-    laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    order = [F.col(key).asc_nulls_first(), F.col(time).desc_nulls_first(), F.col("_tie")]
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    laid_out = tagged.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_tie")
     return save_folder(laid_out, name)
 
 

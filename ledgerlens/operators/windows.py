@@ -3,20 +3,20 @@
 Spark runs a window without ``PARTITION BY`` in a single task, and a window
 partitioned by a skewed key (one account may hold a third of all rows) in
 one task per key.  The operators here compute the same results from a global
-order that is cut into equal-sized blocks instead:
+order that is cut into blocks of similar size instead:
 
-1. ``repartitionByRange`` sorts the rows into ``blocks`` contiguous ranges
-   and the result is checkpointed, so block contents and the order inside
-   each block are fixed once.
+1. ``repartitionByRange`` sorts the rows into contiguous ranges and the
+   result is checkpointed, so block contents and the order inside each
+   block are fixed once.  A per-row id is the last sort key, so even rows
+   that tie on every key (a group of identical copies) split across blocks.
 2. Per-block row counts (one row per block) give each block's offset, which
    turns a row's position inside its block into its global row index.
 3. Neighbour values (lag, lead, moving frames) are an equi-join on the
-   shifted index; per-key running sums are computed inside each
-   (block, key) slice and carried over block borders with a table of at
-   most two rows per block.
+   shifted index.  Per-key running sums, ranks and first/last values are
+   computed inside each block and corrected across block borders with a
+   table of one or two rows per block.
 
-Every broadcast side is bounded by the number of blocks, a parameter, not
-by the data.
+Every broadcast side is bounded by the number of blocks, not by the data.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from ledgerlens.session import ensure_checkpoint_dir
 BLOCK = "_block"
 POS = "_pos"
 INDEX = "_g"
+TIE = "_tie"
 
 
 BLOCK_BYTES_KEY = "ledgerlens.block.bytes"
@@ -68,7 +69,10 @@ def ordered_blocks(df: DataFrame, order: Sequence[Column], blocks: int | None =
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = blocks or default_blocks(spark, df)
-    stable = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    full_order = [*order, F.col(TIE)]
+    tagged = df.withColumn(TIE, F.monotonically_increasing_id())
+    stable = tagged.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order).drop(TIE)
+    stable = stable.checkpoint(eager=True)
     part = F.spark_partition_id()
     position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
     return stable.select("*", part.alias(BLOCK), position.alias(POS))
