@@ -60,10 +60,6 @@ def money_sum_or_zero(c: str | Column) -> Column:
     return F.coalesce(F.sum(col(c)), F.lit(0)).cast(SUM_TYPE)
 
 
-def as_money(c: str | Column) -> Column:
-    return col(c).cast(SUM_TYPE)
-
-
 def percent_change(current: str | Column, previous: str | Column, places: int = 2) -> Column:
     """Percent change rounded half away from zero; null when the base is null or 0.
 
