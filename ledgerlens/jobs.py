@@ -95,6 +95,10 @@ def spend_percentiles(spark: SparkSession, location: str) -> DataFrame:
     return save_table(reports.spend_percentiles(_txns(spark, location)), "spend_percentiles")
 
 
+def account_first_last_transaction(spark: SparkSession, location: str) -> DataFrame:
+    return reports.first_and_last_transaction(_txns(spark, location))
+
+
 def report_run(spark: SparkSession, location: str) -> DataFrame:
     return run_reports(spark, location, AS_OF)
 

@@ -283,3 +283,22 @@ def spend_percentiles(txns: DataFrame, buckets: int = 100, blocks: int | None =
         (pct if rows > 1 else F.lit(0.0)).alias("percentile"),
         ntile_from_index("_g", rows, buckets).alias("bucket"),
     )
+
+
+def first_and_last_transaction(txns: DataFrame) -> DataFrame:
+    """Per ``account_id``: its first and its last transaction in time order (undated rows last).
+
+    A min and a max over (undated, time, id) structs, aggregated partially
+    per partition, so a hot account costs no more than any other.
+    """
+    def ends(fn):
+        return fn(F.struct(
+            F.col("created_at").isNull().alias("_undated"), F.col("created_at"), F.col("id"),
+            F.col("amount"), F.col("type"),
+        ))
+
+    return txns.groupBy("account_id").agg(ends(F.min).alias("_f"), ends(F.max).alias("_l")).select(
+        "account_id",
+        F.col("_f.id").alias("first_id"), F.col("_f.created_at").alias("first_at"), F.col("_f.amount").alias("first_amount"),
+        F.col("_l.id").alias("last_id"), F.col("_l.created_at").alias("last_at"), F.col("_l.amount").alias("last_amount"),
+    )
