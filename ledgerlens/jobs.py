@@ -178,6 +178,10 @@ def invoice_status_mismatch(spark: SparkSession, location: str) -> DataFrame:
     return save_table(result, "invoice_status_mismatch")
 
 
+def payment_delay_profile(spark: SparkSession, location: str) -> DataFrame:
+    return ledger.payment_delay_profile(read_table(spark, location, "invoices"), read_table(spark, location, "payments"))
+
+
 def duplicate_transaction_rows(spark: SparkSession, location: str) -> DataFrame:
     return ledger.duplicate_transaction_rows(_txns(spark, location))
 
@@ -281,6 +285,10 @@ def category_paths(spark: SparkSession, location: str) -> DataFrame:
     return hierarchy.category_paths(read_table(spark, location, "categories"))
 
 
+def category_subtree_sizes(spark: SparkSession, location: str) -> DataFrame:
+    return hierarchy.subtree_sizes(read_table(spark, location, "categories"))
+
+
 # ---------------------------------------------------------------- scalar expressions
 
 

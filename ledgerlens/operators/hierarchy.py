@@ -18,11 +18,12 @@ from ledgerlens.session import ensure_checkpoint_dir
 PATH_SEPARATOR = " > "
 
 
-def walk_levels(nodes: DataFrame, with_paths: bool = False) -> DataFrame:
-    """Reachable nodes with ``level`` (roots are 0) and ``root_id``; ``path`` of names when asked.
+def walk_levels(nodes: DataFrame, with_paths: bool = False, with_ancestors: bool = False) -> DataFrame:
+    """Reachable nodes with ``level`` (roots are 0) and ``root_id``; ``path`` and ``ancestors`` when asked.
 
     ``nodes`` has ``id``, ``name`` and ``parent_id``.  The path joins the
-    names from the root down, a null name counting as empty text.
+    names from the root down, a null name counting as empty text;
+    ``ancestors`` lists the ids above a node, root first.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -34,6 +35,7 @@ def walk_levels(nodes: DataFrame, with_paths: bool = False) -> DataFrame:
     frontier = nodes.filter(F.col("parent_id").isNull()).select(
         "id", "name", "parent_id", F.lit(0).alias("level"), F.col("id").alias("root_id"),
         *([label.alias("path")] if with_paths else []),
+        *([F.array().cast("array<string>").alias("ancestors")] if with_ancestors else []),
     ).checkpoint(eager=True)
     levels = [frontier]
     level = 0
@@ -43,11 +45,13 @@ def walk_levels(nodes: DataFrame, with_paths: bool = False) -> DataFrame:
         if level > deepest_possible:
             raise ValueError("node ids repeat: the walk revisits nodes and would not end")
         parents = frontier.select(
-            F.col("id").alias("_pid"), "root_id", *([F.col("path").alias("_ppath")] if with_paths else [])
+            F.col("id").alias("_pid"), "root_id", *([F.col("path").alias("_ppath")] if with_paths else []),
+            *([F.col("ancestors").alias("_panc")] if with_ancestors else []),
         )
         nxt = children.join(parents, children["parent_id"] == parents["_pid"]).select(
             "id", "name", "parent_id", F.lit(level).alias("level"), "root_id",
             *([F.concat(F.col("_ppath"), F.lit(PATH_SEPARATOR), label).alias("path")] if with_paths else []),
+            *([F.concat(F.col("_panc"), F.array(F.col("_pid"))).alias("ancestors")] if with_ancestors else []),
         )
         frontier = nxt.checkpoint(eager=True)
         levels.append(frontier)
@@ -71,3 +75,17 @@ def category_paths(categories: DataFrame) -> DataFrame:
     return walk_levels(categories, with_paths=True).select(
         "id", "root_id", F.col("level").cast("int").alias("level"), "path"
     )
+
+
+def subtree_sizes(categories: DataFrame) -> DataFrame:
+    """Per reachable category, how many categories lie below it at any depth (0 for a leaf).
+
+    Each node's ancestor ids are exploded and counted per ancestor; the count
+    is aggregated partially per partition, so a root above everything is no
+    hot key.
+    """
+    walked = walk_levels(categories, with_ancestors=True)
+    below = walked.select(F.explode("ancestors").alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+    return walked.select("id", "level").join(below, "id", "left").select(
+        "id", "level", F.coalesce("_n", F.lit(0)).cast("bigint").alias("descendants")
+    )

@@ -395,3 +395,21 @@ def invoice_status_mismatch(invoices: DataFrame, payments: DataFrame) -> DataFra
     return balance.withColumn("issue", issue).filter(F.col("issue").isNotNull()).select(
         "invoice_id", "user_id", "status", "amount", "paid", "outstanding", "issue"
     )
+
+
+def payment_delay_profile(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per user: payments made on their invoices, and the average and longest days from invoice to payment.
+
+    Payments without a matching invoice, and payments or invoices without a
+    time, are left out of the delays; a payment dated before its invoice
+    counts with a negative delay.
+    """
+    billed = invoices.select(F.col("id").alias("invoice_id"), "user_id", F.col("created_at").alias("_billed"))
+    delays = payments.join(billed, "invoice_id").select(
+        "user_id", F.datediff(F.to_date("created_at"), F.to_date("_billed")).alias("_days")
+    )
+    return delays.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("payment_count"),
+        F.round(F.avg("_days"), 2).cast("decimal(12,2)").alias("avg_days"),
+        F.max("_days").alias("max_days"),
+    )

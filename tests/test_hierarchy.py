@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.operators.hierarchy import category_paths, hierarchy_levels
+from ledgerlens.operators.hierarchy import category_paths, hierarchy_levels, subtree_sizes
 from ledgerlens.sources.tables import LEDGER_SCHEMAS
 
 
@@ -37,3 +37,12 @@ def test_walk_matches_python_on_odd_tree(spark):
     paths = {r["id"]: (r["level"], r["root_id"], r["path"]) for r in category_paths(df).collect()}
     assert paths == {k: (v[2], v[3], v[4]) for k, v in expected.items()}
     assert paths["c129"][0] == 130
+
+    sizes = {r["id"]: r["descendants"] for r in subtree_sizes(df).collect()}
+    below = {k: 0 for k in expected}
+    for k, v in expected.items():
+        parent = v[1]
+        while parent is not None:
+            below[parent] += 1
+            parent = expected[parent][1]
+    assert sizes == below and sizes["r1"] == 130
