@@ -25,22 +25,10 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``)."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = f"{output_root(spark)}/_checkpoints"
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir().rstrip("/")
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable, keeping a folder that is already set."""
-    checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_checkpoint_base(spark))
 
 
 def run_id() -> str:
@@ -60,16 +48,17 @@ def enable_json_last_key_wins(spark: SparkSession) -> None:
 
 
 def shared_checkpoint_base(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (not the per-application subfolder).
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, not its per-application subfolder.
 
     Streaming queries keep their offsets and state here, so a restarted
-    application finds them again.  When the setting is absent, a folder
-    under the output root is used and recorded for ``DataFrame.checkpoint``.
+    application finds them again.  Without the setting, the folder already
+    given to ``setCheckpointDir`` is used, and failing that a folder under
+    the output root.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    base = f"{output_root(spark)}/_checkpoints"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    return f"{output_root(spark)}/_checkpoints"
