@@ -48,8 +48,7 @@ def default_blocks(spark: SparkSession, df: DataFrame | None = None) -> int:
     each block stays a size one task sorts comfortably.  The count is capped
     at 100,000 blocks, which keeps the one-row-per-block tables small.
     """
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = max(spark.sparkContext.defaultParallelism, shuffle)
+    base = spark.sparkContext.defaultParallelism
     if df is None:
         return base
     try:
