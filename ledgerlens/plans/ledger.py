@@ -232,11 +232,17 @@ def names_with_amounts_full(accounts: DataFrame, txns: DataFrame) -> DataFrame:
 def user_account_amounts_since(
     users: DataFrame, accounts: DataFrame, txns: DataFrame, since: str | _dt.datetime
 ) -> DataFrame:
-    """Users with account numbers and transaction amounts at or after ``since``."""
+    """Users with account numbers and transaction amounts at or after ``since``.
+
+    Users and accounts are joined first (both one row per id), so the
+    transactions meet a single join; a hot account, whose owner is then a
+    hot user too, skews only that one.
+    """
     recent = txns.filter(F.col("created_at") >= ntz(since)).select("account_id", "amount")
     holdings = accounts.select(F.col("id").alias("account_id"), F.col("user_id"), "number")
     people = users.select(F.col("id").alias("user_id"), "name")
-    return recent.join(holdings, "account_id").join(people, "user_id").select("name", "number", "amount")
+    owned = holdings.join(people, "user_id").select("account_id", "name", "number")
+    return recent.join(owned, "account_id").select("name", "number", "amount")
 
 
 def user_portfolio_summary(users: DataFrame, accounts: DataFrame, txns: DataFrame) -> DataFrame:
