@@ -75,3 +75,26 @@ def test_hot_account_is_combined_before_shuffle(spark):
 
     plan = _plan(reports.latest_transaction(read_table(spark, data_dir("sf0.001"), "txns")))
     assert "partial_max" in plan
+
+
+def test_top_n_filters_before_the_shuffle(spark):
+    from ledgerlens.plans import reports
+    from ledgerlens.sources.tables import read_table
+
+    location = data_dir("sf0.001")
+    per_category = reports.top_customers_per_category(
+        read_table(spark, location, "txns"), read_table(spark, location, "customers")
+    )
+    for df in (jobs.top_n_with_ties(spark, location), per_category):
+        plan = _plan(df)
+        assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_top_accounts_limits_candidates_before_the_single_task(spark):
+    from ledgerlens.plans import reports
+    from ledgerlens.sources.tables import read_table
+
+    location = data_dir("sf0.001")
+    plan = _plan(reports.top_accounts_by_balance(read_table(spark, location, "accounts"), read_table(spark, location, "txns")))
+    partial = plan.index("WindowGroupLimit")
+    assert "Partial" in plan[partial:] and plan.count("WindowGroupLimit") >= 2
