@@ -1,6 +1,8 @@
 """Run all finance reports for one ``as_of`` and write each as its own table.
 
-Finished reports are recorded in a small run log (one Parquet file per
+Five reports share one per-account summary of the transactions, computed
+in a single pass and checkpointed, so the largest table is read fewer
+times.  Finished reports are recorded in a small run log (one Parquet file per
 report and ``as_of``) next to the report tables.  A rerun after a stop
 skips reports the log marks as written and writes only the rest, so each
 report ends with exactly one table per ``as_of``.
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import parse_time
 from ledgerlens.plans import reports as R
-from ledgerlens.session import fresh_folder, output_root
+from ledgerlens.session import ensure_checkpoint_dir, fresh_folder, output_root
 from ledgerlens.sources.tables import read_table
 
 LOG_SCHEMA = "report string, source string, as_of string, rows bigint, path string"
@@ -24,17 +26,26 @@ LOG_SCHEMA = "report string, source string, as_of string, rows bigint, path stri
 
 def _report_builders(tables: dict[str, DataFrame], as_of: _dt.datetime) -> dict[str, Callable[[], DataFrame]]:
     t = tables
+    shared: list[DataFrame] = []
+
+    def summary() -> DataFrame:
+        """Per-account figures, computed in one pass over the transactions and checkpointed once."""
+        if not shared:
+            ensure_checkpoint_dir(t["txns"].sparkSession)
+            shared.append(R.account_summary(t["txns"]).checkpoint(eager=True))
+        return shared[0]
+
     return {
-        "top_accounts_by_balance": lambda: R.top_accounts_by_balance(t["accounts"], t["txns"]),
+        "top_accounts_by_balance": lambda: R.top_accounts_by_balance(t["accounts"], t["txns"], summary=summary()),
         "overdue_invoices": lambda: R.overdue_invoices(t["users"], t["invoices"], as_of),
         "companies_at_risk": lambda: R.companies_at_risk(t["companies"], t["accounts"], t["txns"], as_of),
-        "overdrawn_active_accounts": lambda: R.overdrawn_active_accounts(t["accounts"], t["txns"]),
-        "latest_transaction": lambda: R.latest_transaction(t["txns"]),
-        "negative_balances": lambda: R.negative_balances(t["txns"]),
+        "overdrawn_active_accounts": lambda: R.overdrawn_active_accounts(t["accounts"], t["txns"], summary=summary()),
+        "latest_transaction": lambda: R.latest_transaction(t["txns"], summary=summary()),
+        "negative_balances": lambda: R.negative_balances(t["txns"], summary=summary()),
         "duplicate_transactions": lambda: R.duplicate_transactions(t["txns"]),
         "top_customers_per_category": lambda: R.top_customers_per_category(t["txns"], t["customers"]),
         "month_over_month": lambda: R.month_over_month(t["txns"]),
-        "dormant_accounts": lambda: R.dormant_accounts(t["accounts"], t["txns"], as_of),
+        "dormant_accounts": lambda: R.dormant_accounts(t["accounts"], t["txns"], as_of, summary=summary()),
         "spend_percentiles": lambda: R.spend_percentiles(t["txns"]),
     }
 

@@ -48,6 +48,31 @@ REPORTS = (
 )
 
 
+def account_summary(txns: DataFrame) -> DataFrame:
+    """Per ``account_id`` (null is one group), every per-account figure the reports use, in one pass.
+
+    ``total_credits`` and ``total_debits`` count other types as 0, ``balance``
+    is the signed sum, ``tx_count`` the rows, ``last_transaction`` the latest
+    time and ``_newest`` the newest row (a null time counting as newest, then
+    the highest id).  A report that uses only some columns computes only
+    those, since Spark prunes unused aggregates.
+    """
+    newest = F.max(
+        F.struct(
+            F.col("created_at").isNull().alias("_undated"), F.col("created_at"), F.col("id"),
+            F.col("amount"), F.col("type"),
+        )
+    )
+    return txns.groupBy("account_id").agg(
+        money_sum(amount_if_else_zero(CREDIT)).alias("total_credits"),
+        money_sum(amount_if_else_zero(DEBIT)).alias("total_debits"),
+        money_sum(signed_amount()).alias("balance"),
+        F.count(F.lit(1)).alias("tx_count"),
+        F.max("created_at").alias("last_transaction"),
+        newest.alias("_newest"),
+    )
+
+
 def signed_balances(txns: DataFrame) -> DataFrame:
     """Per ``account_id`` (null is one group): ``balance`` = sum of signed amounts, and ``tx_count``."""
     return txns.groupBy("account_id").agg(
@@ -56,7 +81,7 @@ def signed_balances(txns: DataFrame) -> DataFrame:
 
 
 def top_accounts_by_balance(
-    accounts: DataFrame, txns: DataFrame, n: int = 5, status: str = ACTIVE
+    accounts: DataFrame, txns: DataFrame, n: int = 5, status: str = ACTIVE, summary: DataFrame | None = None
 ) -> DataFrame:
     """Accounts of one status whose credit-minus-debit balance is among the ``n`` highest distinct ones.
 
@@ -64,10 +89,8 @@ def top_accounts_by_balance(
     is applied per partition before the final single-task rank, so only
     candidate rows move.
     """
-    per_account = txns.groupBy("account_id").agg(
-        money_sum(amount_if_else_zero(CREDIT)).alias("total_credits"),
-        money_sum(amount_if_else_zero(DEBIT)).alias("total_debits"),
-        F.count(F.lit(1)).alias("tx_count"),
+    per_account = (summary if summary is not None else account_summary(txns)).select(
+        "account_id", "total_credits", "total_debits", "tx_count"
     )
     chosen = accounts.filter(F.col("status") == status).select(F.col("id").alias("account_id"), "name")
     joined = per_account.join(chosen, "account_id").withColumn(
@@ -155,11 +178,13 @@ def companies_at_risk(
     )
 
 
-def overdrawn_active_accounts(accounts: DataFrame, txns: DataFrame, status: str = ACTIVE) -> DataFrame:
+def overdrawn_active_accounts(
+    accounts: DataFrame, txns: DataFrame, status: str = ACTIVE, summary: DataFrame | None = None
+) -> DataFrame:
     """Accounts of one status with at least one transaction and a signed balance below 0, lowest first."""
     chosen = accounts.filter(F.col("status") == status).select(F.col("id").alias("account_id"), "name")
     return (
-        signed_balances(txns)
+        (summary if summary is not None else account_summary(txns))
         .filter(F.col("balance") < 0)
         .join(chosen, "account_id")
         .select("account_id", "name", "balance")
@@ -167,7 +192,7 @@ def overdrawn_active_accounts(accounts: DataFrame, txns: DataFrame, status: str
     )
 
 
-def latest_transaction(txns: DataFrame) -> DataFrame:
+def latest_transaction(txns: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Exactly one row per ``account_id``: its newest transaction.
 
     Newest means first by ``created_at`` descending (a null time counts as
@@ -175,23 +200,16 @@ def latest_transaction(txns: DataFrame) -> DataFrame:
     Spark aggregates partially on each partition before shuffling, so a hot
     account costs no more than any other.
     """
-    newest = F.max(
-        F.struct(
-            F.col("created_at").isNull().alias("_undated"),
-            F.col("created_at"),
-            F.col("id"),
-            F.col("amount"),
-            F.col("type"),
-        )
-    ).alias("_newest")
-    return txns.groupBy("account_id").agg(newest).select(
+    per_account = summary if summary is not None else account_summary(txns)
+    return per_account.select(
         "account_id", "_newest.id", "_newest.amount", "_newest.created_at", "_newest.type"
     )
 
 
-def negative_balances(txns: DataFrame) -> DataFrame:
+def negative_balances(txns: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Every transaction account id whose signed balance is below 0, known account or not."""
-    return signed_balances(txns).filter(F.col("balance") < 0).select("account_id", "balance")
+    per_account = summary if summary is not None else account_summary(txns)
+    return per_account.filter(F.col("balance") < 0).select("account_id", "balance")
 
 
 def duplicate_groups(txns: DataFrame, min_count: int = 2) -> DataFrame:
@@ -247,11 +265,13 @@ def month_over_month(txns: DataFrame, unit: str = "month") -> DataFrame:
 
 
 def dormant_accounts(
-    accounts: DataFrame, txns: DataFrame, as_of: str | _dt.datetime, days: int = 30
+    accounts: DataFrame, txns: DataFrame, as_of: str | _dt.datetime, days: int = 30,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Accounts whose last transaction is strictly before ``as_of - days``, or that have none."""
     cutoff = ntz(lookback(as_of, days, "days"))
-    last = txns.groupBy("account_id").agg(F.max("created_at").alias("last_transaction"))
+    per_account = summary if summary is not None else account_summary(txns)
+    last = per_account.select("account_id", "last_transaction")
     return (
         accounts.select("id", "name")
         .join(last, F.col("id") == F.col("account_id"), "left")
