@@ -25,9 +25,22 @@ from ledgerlens.session import enable_json_last_key_wins, ensure_checkpoint_dir
 from ledgerlens.sources.sinks import save_folder, save_table
 
 
+def group_by_bucket(df: DataFrame, key: str, buckets: int, slices: int = 16) -> DataFrame:
+    """Arrange rows so each task holds (mostly) one bucket of ``key``, a large bucket spread over several.
+
+    Rows are range-partitioned on (bucket id, row slice): a task then writes
+    one or a few bucket files instead of one per bucket, and a bucket holding
+    a hot key is cut into several tasks by the slice.
+    """
+    bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
+    tagged = df.withColumn("_bucket", bucket).withColumn("_slice", F.monotonically_increasing_id() % slices)
+    parts = max(default_blocks(df.sparkSession, df), buckets)
+    return tagged.repartitionByRange(parts, "_bucket", "_slice").drop("_bucket", "_slice")
+
+
 def bucket_by_key(df: DataFrame, table: str, key: str = "account_id", buckets: int = 64) -> DataFrame:
     """Write ``df`` as a table bucketed by ``key``; return the table as read back."""
-    return save_table(df, table, bucket_by=key, buckets=buckets)
+    return save_table(group_by_bucket(df, key, buckets), table, bucket_by=key, buckets=buckets)
 
 
 def bucketed_lookup(spark, table: str, key: str, value) -> DataFrame:
@@ -62,7 +75,8 @@ def filtered_subset(
     df: DataFrame, table: str, predicate: Column, key: str = "account_id", buckets: int = 64
 ) -> DataFrame:
     """Write only the rows meeting ``predicate``, bucketed by ``key``; return the table read back."""
-    return save_table(df.filter(predicate), table, bucket_by=key, buckets=buckets)
+    subset = group_by_bucket(df.filter(predicate), key, buckets)
+    return save_table(subset, table, bucket_by=key, buckets=buckets)
 
 
 def _expand_one_level(level: DataFrame) -> DataFrame:
