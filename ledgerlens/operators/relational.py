@@ -1,0 +1,56 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A hash join sends every row of a key to one task, so a key with a third of
+the rows makes that task a third of the job.  ``skew_aware_join`` finds such
+keys from a small sample of the large side, spreads their rows over several
+salt values, and copies the matching rows of the small side once per salt;
+all other keys join as usual.  The hot-key list is bounded by
+``1 / hot_share`` entries, whatever the data size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+
+
+def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01, sample_fraction: float = 0.01) -> list:
+    """Non-null values of ``key`` holding at least ``hot_share`` of a sample's rows."""
+    sample = df.select(key).sample(fraction=sample_fraction, seed=17).filter(F.col(key).isNotNull())
+    limit = int(1 / hot_share) + 1
+    counted = sample.groupBy(key).count()
+    top = counted.orderBy(F.col("count").desc()).limit(limit).collect()  # at most 1 / hot_share rows
+    total = sum(r["count"] for r in counted.agg(F.sum("count").alias("count")).collect() if r["count"])
+    return [r[key] for r in top if r["count"] >= 2 and r["count"] >= hot_share * total]
+
+
+def skew_aware_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "inner",
+    salts: int | None = None,
+    hot_share: float = 0.01,
+    sample_fraction: float = 0.01,
+) -> DataFrame:
+    """``big.join(small, key, how)`` with the rows of hot keys spread over ``salts`` tasks.
+
+    ``how`` is ``"inner"`` or ``"left"`` (``big`` is the left side).  The
+    result is the same as the plain join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_aware_join supports inner and left joins")
+    spark = big.sparkSession
+    hot = hot_keys(big, key, hot_share, sample_fraction)
+    if not hot:
+        return big.join(small, key, how)
+    n = salts or max(2, min(64, spark.sparkContext.defaultParallelism))
+    is_hot = F.col(key).isin(hot)
+    spread = big.withColumn(SALT, F.when(is_hot, F.monotonically_increasing_id() % n).otherwise(F.lit(0)))
+    copies = F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).otherwise(
+        F.array(F.lit(0).cast("long"))
+    )
+    copied = small.withColumn(SALT, F.explode(copies))
+    return spread.withColumn(SALT, F.col(SALT).cast("long")).join(copied, [key, SALT], how).drop(SALT)

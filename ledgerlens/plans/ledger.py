@@ -25,6 +25,7 @@ from ledgerlens.functions.columns import (
     truncate_time,
     weekday_sunday_zero,
 )
+from ledgerlens.operators.relational import skew_aware_join
 from ledgerlens.plans.reports import duplicate_groups
 
 # ---------------------------------------------------------------- aggregations
@@ -191,9 +192,8 @@ def enum_value_audit(accounts: DataFrame, txns: DataFrame, invoices: DataFrame)
 def account_transactions(accounts: DataFrame, txns: DataFrame) -> DataFrame:
     """Each account's name with the amount and time of every one of its transactions."""
     names = accounts.select(F.col("id").alias("account_id"), "name")
-    return txns.select("account_id", "amount", "created_at").join(names, "account_id").select(
-        "name", "amount", "created_at"
-    )
+    rows = txns.select("account_id", "amount", "created_at")
+    return skew_aware_join(rows, names, "account_id").select("name", "amount", "created_at")
 
 
 def transactions_per_account_name(accounts: DataFrame, txns: DataFrame) -> DataFrame:
@@ -216,12 +216,13 @@ def names_with_amounts_full(accounts: DataFrame, txns: DataFrame) -> DataFrame:
     Written as transactions left-joined to accounts (matches and orphan
     transactions) plus accounts that no transaction names (an anti join
     against the distinct account ids).  Both parts tolerate a hot account:
-    the left join can be split by adaptive skew handling, which a full outer
-    join cannot, and the anti join only sees one row per account.
+    the left join spreads it over salted tasks, which a full outer join
+    cannot, and the anti join only sees one row per account.
     """
     names = accounts.select(F.col("id").alias("_aid"), "name")
     amounts = txns.select("account_id", "amount")
-    matched = amounts.join(names, amounts["account_id"] == names["_aid"], "left").select("name", "amount")
+    by_account = names.withColumnRenamed("_aid", "account_id")
+    matched = skew_aware_join(amounts, by_account, "account_id", how="left").select("name", "amount")
     used = txns.select(F.col("account_id").alias("_used")).distinct()
     unused = names.join(used, names["_aid"] == used["_used"], "left_anti").select(
         "name", F.lit(None).cast("decimal(18,2)").alias("amount")
@@ -242,7 +243,7 @@ def user_account_amounts_since(
     holdings = accounts.select(F.col("id").alias("account_id"), F.col("user_id"), "number")
     people = users.select(F.col("id").alias("user_id"), "name")
     owned = holdings.join(people, "user_id").select("account_id", "name", "number")
-    return recent.join(owned, "account_id").select("name", "number", "amount")
+    return skew_aware_join(recent, owned, "account_id").select("name", "number", "amount")
 
 
 def user_portfolio_summary(users: DataFrame, accounts: DataFrame, txns: DataFrame) -> DataFrame:

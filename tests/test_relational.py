@@ -1,0 +1,36 @@
+"""The skew-aware join returns exactly the plain join, with hot keys spread over salts."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pytest
+
+from ledgerlens.operators.relational import hot_keys, skew_aware_join
+
+
+@pytest.fixture(scope="module")
+def sides(spark):
+    big = [("hot", i) for i in range(3000)] + [(f"k{i % 50}", i) for i in range(2000)] + [(None, 1), ("orphan", 2)]
+    small = [("hot", "H"), ("k1", "one"), ("k2", "two"), ("unused", "U"), (None, "N")]
+    return (
+        spark.createDataFrame(big, "key string, v int"),
+        spark.createDataFrame(small, "key string, label string"),
+    )
+
+
+def test_hot_keys_found_from_a_sample(sides):
+    big, _ = sides
+    assert hot_keys(big, "key", hot_share=0.2, sample_fraction=0.2) == ["hot"]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_same_rows_as_plain_join(sides, how):
+    big, small = sides
+    got = skew_aware_join(big, small, "key", how=how, salts=8, hot_share=0.2, sample_fraction=0.2)
+    plain = big.join(small, "key", how)
+    assert Counter(tuple(r) for r in got.select("key", "v", "label").collect()) == Counter(
+        tuple(r) for r in plain.select("key", "v", "label").collect()
+    )
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
