@@ -10,26 +10,51 @@ all other keys join as usual.  The hot-key list is bounded by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01, sample_fraction: float = 0.01) -> list:
-    """Non-null values of ``key`` holding at least ``hot_share`` of a sample's rows."""
-    sample = df.select(key).sample(fraction=sample_fraction, seed=17).filter(F.col(key).isNotNull())
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def hot_keys(
+    df: DataFrame, key: str | Sequence[str], hot_share: float = 0.01, sample_fraction: float = 0.01
+) -> list[tuple]:
+    """Key values (tuples, nulls excluded) holding at least ``hot_share`` of a sample's rows."""
+    cols = _keys(key)
+    present = F.lit(True)
+    for c in cols:
+        present = present & F.col(c).isNotNull()
+    sample = df.select(*cols).sample(fraction=sample_fraction, seed=17).filter(present)
     limit = int(1 / hot_share) + 1
-    counted = sample.groupBy(key).count()
+    counted = sample.groupBy(*cols).count()
     top = counted.orderBy(F.col("count").desc()).limit(limit).collect()  # at most 1 / hot_share rows
-    total = sum(r["count"] for r in counted.agg(F.sum("count").alias("count")).collect() if r["count"])
-    return [r[key] for r in top if r["count"] >= 2 and r["count"] >= hot_share * total]
+    total = counted.agg(F.sum("count")).first()[0] or 0
+    return [tuple(r[c] for c in cols) for r in top if r["count"] >= 2 and r["count"] >= hot_share * total]
+
+
+def _is_one_of(df: DataFrame, cols: list[str], values: list[tuple]) -> Column:
+    types = [df.schema[c].dataType for c in cols]
+    if len(cols) == 1:
+        return F.col(cols[0]).isin([F.lit(v[0]).cast(types[0]) for v in values])
+    match = F.lit(False)
+    for value in values:
+        both = F.lit(True)
+        for c, t, v in zip(cols, types, value):
+            both = both & (F.col(c) == F.lit(v).cast(t))
+        match = match | both
+    return match
 
 
 def skew_aware_join(
     big: DataFrame,
     small: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "inner",
     salts: int | None = None,
     hot_share: float = 0.01,
@@ -37,20 +62,23 @@ def skew_aware_join(
 ) -> DataFrame:
     """``big.join(small, key, how)`` with the rows of hot keys spread over ``salts`` tasks.
 
-    ``how`` is ``"inner"`` or ``"left"`` (``big`` is the left side).  The
-    result is the same as the plain join.
+    ``key`` is one column name or several; ``how`` is ``"inner"`` or
+    ``"left"`` (``big`` is the left side).  The result is the same as the
+    plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_aware_join supports inner and left joins")
+    cols = _keys(key)
     spark = big.sparkSession
-    hot = hot_keys(big, key, hot_share, sample_fraction)
+    hot = hot_keys(big, cols, hot_share, sample_fraction)
     if not hot:
-        return big.join(small, key, how)
+        return big.join(small, cols, how)
     n = salts or max(2, min(64, spark.sparkContext.defaultParallelism))
-    is_hot = F.col(key).isin(hot)
-    spread = big.withColumn(SALT, F.when(is_hot, F.monotonically_increasing_id() % n).otherwise(F.lit(0)))
-    copies = F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).otherwise(
-        F.array(F.lit(0).cast("long"))
+    spread = big.withColumn(
+        SALT, F.when(_is_one_of(big, cols, hot), F.monotonically_increasing_id() % n).otherwise(F.lit(0).cast("long"))
     )
+    copies = F.when(
+        _is_one_of(small, cols, hot), F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
+    ).otherwise(F.array(F.lit(0).cast("long")))
     copied = small.withColumn(SALT, F.explode(copies))
-    return spread.withColumn(SALT, F.col(SALT).cast("long")).join(copied, [key, SALT], how).drop(SALT)
+    return spread.join(copied, [*cols, SALT], how).drop(SALT)

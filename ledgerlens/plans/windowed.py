@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
 from ledgerlens.functions.columns import signed_amount
+from ledgerlens.operators.relational import skew_aware_join
 from ledgerlens.operators.windows import (
     global_lag,
     global_lead,
@@ -105,7 +106,8 @@ def earlier_amount_stats(txns: DataFrame, blocks: int | None = None) -> DataFram
 
     Rows are reduced to one per (account, time) first; a per-account running
     sum over those, minus the row's own time, gives the strictly-earlier
-    figures, which are joined back by (account, time).
+    figures, which are joined back by (account, time), a large group of
+    identical times spread over salted tasks.
     """
     dated = txns.filter(F.col("account_id").isNotNull() & F.col("created_at").isNotNull())
     per_time = dated.groupBy("account_id", "created_at").agg(
@@ -114,14 +116,13 @@ def earlier_amount_stats(txns: DataFrame, blocks: int | None = None) -> DataFram
     summed = running_sums(per_time, "account_id", [F.col("created_at").asc()], ["_n", "_k", "_s"], blocks)
     earlier_amounts = F.col("cum__k") - F.col("_k")
     earlier = summed.select(
-        F.col("account_id").alias("_acct"),
-        F.col("created_at").alias("_time"),
+        "account_id",
+        "created_at",
         (F.col("cum__n") - F.col("_n")).alias("earlier_count"),
         F.when(earlier_amounts > 0, F.col("cum__s") - F.coalesce(F.col("_s"), F.lit(0))).alias("earlier_total"),
     )
     rows = txns.select("id", "account_id", "created_at", "amount")
-    cond = (rows["account_id"] == earlier["_acct"]) & (rows["created_at"] == earlier["_time"])
-    joined = rows.join(earlier, cond, "left")
+    joined = skew_aware_join(rows, earlier, ["account_id", "created_at"], how="left")
     return joined.select(
         "id",
         "account_id",

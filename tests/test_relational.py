@@ -21,7 +21,7 @@ def sides(spark):
 
 def test_hot_keys_found_from_a_sample(sides):
     big, _ = sides
-    assert hot_keys(big, "key", hot_share=0.2, sample_fraction=0.2) == ["hot"]
+    assert hot_keys(big, "key", hot_share=0.2, sample_fraction=0.2) == [("hot",)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -34,3 +34,18 @@ def test_same_rows_as_plain_join(sides, how):
     )
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
+
+
+def test_two_column_keys(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 1, 1, 12)
+    big = spark.createDataFrame(
+        [("a", t0, i) for i in range(500)] + [("a", None, 1), (None, t0, 2), ("b", t0, 3)],
+        "account_id string, created_at timestamp_ntz, v int",
+    )
+    small = spark.createDataFrame([("a", t0, "x"), ("b", t0, "y")], "account_id string, created_at timestamp_ntz, w string")
+    assert hot_keys(big, ["account_id", "created_at"], hot_share=0.2, sample_fraction=0.5) == [("a", t0)]
+    got = skew_aware_join(big, small, ["account_id", "created_at"], how="left", salts=4, hot_share=0.2, sample_fraction=0.5)
+    plain = big.join(small, ["account_id", "created_at"], "left")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in plain.collect())
