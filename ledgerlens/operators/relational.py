@@ -82,3 +82,20 @@ def skew_aware_join(
     ).otherwise(F.array(F.lit(0).cast("long")))
     copied = small.withColumn(SALT, F.explode(copies))
     return spread.join(copied, [*cols, SALT], how).drop(SALT)
+
+
+def null_safe_key_columns(df: DataFrame, cols: Sequence[str], prefix: str = "_k") -> tuple[DataFrame, list[str]]:
+    """Add, per column, its value with nulls replaced and an is-null flag.
+
+    An equi-join on the added columns matches exactly the rows a null-safe
+    join (``<=>``) on ``cols`` matches, so such joins can be salted too.
+    """
+    added = []
+    for c in cols:
+        dtype = df.schema[c].dataType
+        fill = F.lit("").cast(dtype) if dtype.simpleString() == "string" else F.lit(0).cast(dtype)
+        if dtype.simpleString() == "date":
+            fill = F.lit("1970-01-01").cast("date")
+        df = df.withColumn(f"{prefix}_{c}", F.coalesce(F.col(c), fill)).withColumn(f"{prefix}_{c}_null", F.col(c).isNull())
+        added += [f"{prefix}_{c}", f"{prefix}_{c}_null"]
+    return df, added

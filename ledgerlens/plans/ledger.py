@@ -25,7 +25,7 @@ from ledgerlens.functions.columns import (
     truncate_time,
     weekday_sunday_zero,
 )
-from ledgerlens.operators.relational import skew_aware_join
+from ledgerlens.operators.relational import null_safe_key_columns, skew_aware_join
 from ledgerlens.plans.reports import duplicate_groups
 
 # ---------------------------------------------------------------- aggregations
@@ -309,18 +309,16 @@ def duplicate_transaction_rows(txns: DataFrame, min_count: int = 2) -> DataFrame
     """The individual rows of same-account, same-amount, same-day groups of at least ``min_count``.
 
     Groups are counted with a partial aggregation first; only the qualifying
-    groups are joined back to the rows (null keys match null keys).
+    groups are joined back to the rows, null keys matching null keys, with a
+    large group spread over salted tasks.
     """
-    groups = duplicate_groups(txns, min_count).select(
-        F.col("account_id").alias("_a"), F.col("amount").alias("_m"), F.col("day").alias("_d"), "repetitions"
+    keys = ["account_id", "amount", "day"]
+    groups, on = null_safe_key_columns(duplicate_groups(txns, min_count), keys)
+    rows, _ = null_safe_key_columns(
+        txns.select("id", "account_id", "amount", "type", "created_at", F.to_date("created_at").alias("day")), keys
     )
-    rows = txns.select("id", "account_id", "amount", "type", "created_at")
-    cond = (
-        rows["account_id"].eqNullSafe(groups["_a"])
-        & rows["amount"].eqNullSafe(groups["_m"])
-        & F.to_date(rows["created_at"]).eqNullSafe(groups["_d"])
-    )
-    return rows.join(groups, cond).select("id", "account_id", "amount", "type", "created_at", "repetitions")
+    joined = skew_aware_join(rows, groups.select(*on, "repetitions"), on)
+    return joined.select("id", "account_id", "amount", "type", "created_at", "repetitions")
 
 
 def spend_quantiles_approx(txns: DataFrame, relative_error: float = 0.001) -> DataFrame:

@@ -49,3 +49,14 @@ def test_two_column_keys(spark):
     got = skew_aware_join(big, small, ["account_id", "created_at"], how="left", salts=4, hot_share=0.2, sample_fraction=0.5)
     plain = big.join(small, ["account_id", "created_at"], "left")
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in plain.collect())
+
+
+def test_null_safe_keys_match_null_to_null(spark):
+    from ledgerlens.operators.relational import null_safe_key_columns
+
+    left = spark.createDataFrame([("a", None), (None, 1), (None, None), ("", 0)], "s string, n int")
+    right = spark.createDataFrame([("a", None, "x"), (None, None, "y"), ("", 0, "z")], "s string, n int, tag string")
+    lk, on = null_safe_key_columns(left, ["s", "n"])
+    rk, _ = null_safe_key_columns(right, ["s", "n"])
+    got = Counter(tuple(r) for r in lk.join(rk.select(*on, "tag"), on).select("s", "n", "tag").collect())
+    assert got == Counter([("a", None, "x"), (None, None, "y"), ("", 0, "z")])
