@@ -55,6 +55,19 @@ def field_text(v: Column, *keys: str) -> Column:
     )
 
 
+def compact_leaf(v: str | Column) -> Column:
+    """A scalar variant as compact JSON text, numbers without trailing zeros (``1e2`` prints ``100``)."""
+    c = F.col(v) if isinstance(v, str) else v
+    text = F.to_json(c)
+    floating = F.schema_of_variant(c).isin("DOUBLE", "FLOAT")
+    return F.when(floating, F.regexp_replace(text, r"\.0$", "")).otherwise(text)
+
+
+def _number_text(value: Any) -> str:
+    """A number in plain notation without trailing zeros, as postings print it."""
+    return format(Decimal(str(value)).normalize(), "f")
+
+
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -117,4 +130,6 @@ def pattern_leaves(pattern: Any, path: str = "") -> list[tuple[str, str]]:
         for sub in pattern:
             out.extend(pattern_leaves(sub, path))
         return out
+    if isinstance(pattern, (int, float, Decimal)) and not isinstance(pattern, bool):
+        return [(path, _number_text(pattern))]
     return [(path, json.dumps(pattern, separators=(",", ":")))]

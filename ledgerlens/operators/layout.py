@@ -125,7 +125,7 @@ def json_leaves(df: DataFrame, id_col: str, json_col: str) -> DataFrame:
     leaves = []
     while not level.isEmpty():
         container = _is_container("_v")
-        leaves.append(level.filter(~container).select("id", "path", F.to_json("_v").alias("value")))
+        leaves.append(level.filter(~container).select("id", "path", js.compact_leaf("_v").alias("value")))
         level = _expand_one_level(level.filter(container)).checkpoint(eager=True)
     if not leaves:
         return spark.createDataFrame([], "id string, path string, value string")

@@ -28,6 +28,7 @@ DOCS = [
     ("t8", '["priority","urgent"]'),
     ("t9", '{"risk":{"score":99.0,"level":{"a":[1,2,{"b":true}]}},"note":"x"}'),
     ("t10", '{"priority":"URGENT","tags":["INTL","intl","intl"],"extra":{}}'),
+    ("t11", '{"risk":{"score":1e2},"tags":[1.50,2]}'),
 ]
 
 
@@ -140,7 +141,7 @@ def test_field_json_and_text(spark):
 def test_priority_totals_groups_every_row(spark):
     out = metadata.priority_totals(_txns(spark, DOCS)).collect()
     counts = {r["priority"]: r["tx_count"] for r in out}
-    assert counts == {"urgent": 3, "high": 1, "URGENT": 1, None: 5}
+    assert counts == {"urgent": 3, "high": 1, "URGENT": 1, None: 6}
 
 
 def test_postings_hold_every_leaf_and_narrow_search(spark):
@@ -156,7 +157,10 @@ def test_postings_hold_every_leaf_and_narrow_search(spark):
             expected.add((i, path, value))
     normalised = {(i, p, json.loads(v, parse_float=Decimal)) for i, p, v in got}
     assert normalised == {(i, p, v) for i, p, v in expected}
-    for pattern in ({"priority": "urgent", "tags": ["intl"]}, {"risk": {"score": 99}}, {"tags": []}):
+    for pattern in (
+        {"priority": "urgent", "tags": ["intl"]}, {"risk": {"score": 99}}, {"tags": []},
+        {"risk": {"score": 100}}, {"tags": [1.5]}, {"risk": {"score": 100.0}},
+    ):
         via_index = {r["id"] for r in layout.contains_via_postings(df, postings, "metadata", pattern).collect()}
         scan = {r["id"] for r in metadata.containing(df, pattern).collect()}
         assert via_index == scan
