@@ -119,14 +119,13 @@ def json_leaves(df: DataFrame, id_col: str, json_col: str) -> DataFrame:
     spark = df.sparkSession
     enable_json_last_key_wins(spark)
     ensure_checkpoint_dir(spark)
-    level = df.select(F.col(id_col).alias("id"), F.lit("").alias("path"), js.parse(json_col).alias("_v")).filter(
-        F.col("_v").isNotNull()
-    ).checkpoint(eager=True)
+    parsed = df.select(F.col(id_col).alias("id"), F.lit("").alias("path"), js.parse(json_col).alias("_v"))
+    level = parsed.filter(F.col("_v").isNotNull()).withColumn("_nested", _is_container("_v")).checkpoint(eager=True)
     leaves = []
     while not level.isEmpty():
-        container = _is_container("_v")
-        leaves.append(level.filter(~container).select("id", "path", js.compact_leaf("_v").alias("value")))
-        level = _expand_one_level(level.filter(container)).checkpoint(eager=True)
+        leaves.append(level.filter(~F.col("_nested")).select("id", "path", js.compact_leaf("_v").alias("value")))
+        children = _expand_one_level(level.filter(F.col("_nested")))
+        level = children.withColumn("_nested", _is_container("_v")).checkpoint(eager=True)
     if not leaves:
         return spark.createDataFrame([], "id string, path string, value string")
     result = leaves[0]
