@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from ledgerlens import jobs
-from ledgerlens.oracles import oracle_queries
+from ledgerlens.statements import query_statements
 from tests.compare import assert_same_bag
 from tests.conftest import data_dir
 
-STATEMENTS = oracle_queries()
+STATEMENTS = query_statements()
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerlens.oracles import oracle_queries
+from ledgerlens.statements import query_statements
 from ledgerlens.streaming import ledger_streams
 from tests.compare import assert_same_bag
 from tests.conftest import data_dir
@@ -44,7 +44,7 @@ def test_stream_equals_batch_and_survives_restart(spark, name, snapshot_every, m
     monkeypatch.setattr(ledger_streams, "SNAPSHOT_EVERY", snapshot_every)
     location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = _split_txns(location, 4)
-    sql = oracle_queries()[name]
+    sql = query_statements()[name]
     assert_same_bag(JOBS[name](spark, location), location, sql)
 
     # A restart with one more file: the earlier batches are not read again,
