@@ -116,3 +116,25 @@ def test_joins_and_filtered_sums(book):
     filtered = {r["account_id"]: r["debits"] for r in ledger.credit_debit_filtered(book["txns"]).collect()}
     pivot = {r["account_id"]: r["total_debits"] for r in ledger.credit_debit_pivot(book["txns"]).collect()}
     assert filtered["A2"] is None and pivot["A2"] == D("0.00")
+
+
+def test_top_accounts_beyond_the_window_limit_threshold(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window as W
+
+    from ledgerlens.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    location = data_dir("odd")
+    accounts, txns = read_table(spark, location, "accounts"), read_table(spark, location, "txns")
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10")
+    try:
+        got = reports.top_accounts_by_balance(accounts, txns, n=50)
+        rows_got = sorted((r["account_id"], r["balance"]) for r in got.collect())
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    base = reports.top_accounts_by_balance(accounts, txns, n=10**6).withColumn(
+        "_p", F.dense_rank().over(W.orderBy(F.col("balance").desc_nulls_first()))
+    )
+    expected = sorted((r["account_id"], r["balance"]) for r in base.filter("_p <= 50").collect())
+    assert rows_got == expected and len(rows_got) >= 50
