@@ -140,6 +140,12 @@ def company_monthly_flows(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def company_balance_trend(spark: SparkSession, location: str) -> DataFrame:
+    return ledger.company_balance_trend(
+        read_table(spark, location, "companies"), read_table(spark, location, "accounts"), _txns(spark, location)
+    )
+
+
 def user_portfolio_summary(spark: SparkSession, location: str) -> DataFrame:
     return ledger.user_portfolio_summary(
         read_table(spark, location, "users"), read_table(spark, location, "accounts"), _txns(spark, location)

@@ -11,6 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window as W
 
 from ledgerlens.functions.columns import (
     CREDIT,
@@ -418,3 +419,29 @@ def payment_delay_profile(invoices: DataFrame, payments: DataFrame) -> DataFrame
         F.round(F.avg("_days"), 2).cast("decimal(12,2)").alias("avg_days"),
         F.max("_days").alias("max_days"),
     )
+
+
+def company_balance_trend(companies: DataFrame, accounts: DataFrame, txns: DataFrame) -> DataFrame:
+    """Per company and month: signed balance of its accounts' transactions and the change from the previous month.
+
+    The previous month is the company's previous month that has rows (no gap
+    filling); an undated group sorts last.  Transactions are reduced per
+    (account, month) before meeting the dimension tables, and the window
+    runs over one row per company and month.
+    """
+    per_account = txns.groupBy("account_id", truncate_time("month", "created_at").alias("month")).agg(
+        F.sum(signed_amount()).alias("_b")
+    )
+    owners = accounts.select(F.col("id").alias("account_id"), "company_id")
+    names = companies.select(F.col("id").alias("company_id"), "name")
+    monthly = (
+        per_account.join(owners, "account_id")
+        .join(names, "company_id")
+        .groupBy("company_id", "name", "month")
+        .agg(money_sum("_b").alias("balance"))
+    )
+    in_order = W.partitionBy("company_id").orderBy(F.col("month").asc_nulls_last())
+    previous = F.lag("balance").over(in_order).cast("decimal(38,2)")
+    return monthly.withColumn("previous_balance", previous).withColumn(
+        "change", (F.col("balance") - F.col("previous_balance")).cast("decimal(38,2)")
+    )
