@@ -138,3 +138,17 @@ def test_top_accounts_beyond_the_window_limit_threshold(spark):
     )
     expected = sorted((r["account_id"], r["balance"]) for r in base.filter("_p <= 50").collect())
     assert rows_got == expected and len(rows_got) >= 50
+
+
+def test_keep_top_distinct_ranks_null_highest_on_both_paths(spark):
+    from decimal import Decimal as Dec
+
+    rows = [("a", None), ("b", Dec("5")), ("c", Dec("5")), ("d", Dec("3")), ("e", Dec("1")), ("f", None)]
+    df = spark.createDataFrame(rows, "k string, v decimal(18,2)")
+    for threshold in ("1000", "1"):
+        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", threshold)
+        try:
+            kept = sorted(r["k"] for r in reports.keep_top_distinct(df, "v", 2).collect())
+        finally:
+            spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+        assert kept == ["a", "b", "c", "f"]
