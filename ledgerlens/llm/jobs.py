@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.llm import byte_bpe
 from ledgerlens.llm.decontaminate import find_contaminated
 from ledgerlens.llm.line_dedup import remove_repeated_passages
 from ledgerlens.sources.tables import table_path
@@ -21,3 +25,20 @@ def benchmark_matches(spark: SparkSession, location: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """Every document without its later copies of passages that repeat across the corpus."""
     return remove_repeated_passages(_table(spark, location, "documents"))
+
+
+def tokenizer_ranks() -> dict[bytes, int]:
+    """The multilingual byte-level ranks in the folder that ``TOKENIZER_DIR`` names."""
+    return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def token_round_trip(spark: SparkSession, location: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
+    ranks = tokenizer_ranks()
+    ids = _table(spark, location, "documents").select("doc_id", byte_bpe.encoder(ranks)("text").alias("ids"))
+    return ids.select("doc_id", "ids", byte_bpe.decoder(ranks)("ids").alias("decoded")).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
