@@ -12,6 +12,7 @@ from ledgerlens.llm.decontaminate import find_contaminated
 from ledgerlens.llm.line_dedup import remove_repeated_passages
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.neighbours import nearest_neighbours
+from ledgerlens.llm.repeats import remove_repeats
 from ledgerlens.session import fresh_folder
 from ledgerlens.sources.tables import table_path
 
@@ -123,3 +124,9 @@ def document_copies(spark: SparkSession, location: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, location: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return nearest_neighbours(_table(spark, location, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_strings(spark: SparkSession, location: str) -> DataFrame:
+    """How much of every document repeats elsewhere in long strings, and the digest of the rest."""
+    cut = remove_repeats(_table(spark, location, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
