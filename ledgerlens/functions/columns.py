@@ -63,11 +63,12 @@ def money_sum_or_zero(c: str | Column) -> Column:
 def percent_change(current: str | Column, previous: str | Column, places: int = 2) -> Column:
     """Percent change rounded half away from zero; null when the base is null or 0.
 
-    The difference is multiplied by 100 before dividing, so the six decimal
-    places Spark keeps in a wide decimal division are all significant.
+    The exact fraction is rounded once, by dividing whole cents.
     """
-    base = F.nullif(col(previous), F.lit(0))
-    return F.round((col(current) - col(previous)) * 100 / base, places).cast(SUM_TYPE)
+    cents = lambda amount: F.abs(amount * 100).cast("decimal(26,0)")
+    base, change = F.nullif(col(previous), F.lit(0)), col(current) - col(previous)
+    steps = F.call_function("div", cents(change) * (2 * 10 ** (places + 2)) + cents(base), cents(base) * 2)
+    return (steps * F.when((change < 0) != (base < 0), -1).otherwise(1) / F.lit(10**places).cast("decimal(10,0)")).cast(SUM_TYPE)
 
 
 def safe_divide(numerator: str | Column, divisor: str | Column) -> Column:
@@ -164,7 +165,7 @@ def text_to_bigint(s: str | Column) -> Column:
     failing the job.
     """
     trimmed = trim_spaces(s)
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("bigint"))
 
 
 def decimal_text(c: str | Column, places: int = 2) -> Column:

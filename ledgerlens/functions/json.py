@@ -20,14 +20,22 @@ NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def parse(doc: str | Column) -> Column:
-    """Parse JSON text into a variant; null for null or unparsable text."""
+    """Parse JSON text into a variant; null for null or unparsable text.
+
+    The parser stops at the end of a document, so the text is parsed as the
+    first of two array elements: then text behind it is an error too.
+    """
     c = F.col(doc) if isinstance(doc, str) else doc
-    return F.try_parse_json(c)
+    both = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
+    element = lambda i: F.try_variant_get(both, f"$[{i}]", "variant")
+    return F.when(element(1).isNotNull() & element(2).isNull(), element(0))
 
 
 def key_path(*keys: str) -> str:
-    """A variant path selecting nested object keys, quoting each key."""
-    return "$" + "".join("[" + json.dumps(k) + "]" for k in keys) if keys else "$"
+    """A variant path selecting nested object keys; keys stand in it as they are, in the quotes they don't hold."""
+    if any('"' in k and "'" in k for k in keys):
+        raise ValueError("a key with both kinds of quotes can't stand in a path")
+    return "$" + "".join(f"['{k}']" if '"' in k else f'["{k}"]' for k in keys)
 
 
 def field(v: Column, *keys: str) -> Column:
@@ -60,7 +68,8 @@ def compact_leaf(v: str | Column) -> Column:
     c = F.col(v) if isinstance(v, str) else v
     text = F.to_json(c)
     floating = F.schema_of_variant(c).isin("DOUBLE", "FLOAT")
-    return F.when(floating, F.regexp_replace(text, r"\.0$", "")).otherwise(text)
+    plain = F.regexp_replace(F.try_variant_get(c, "$", "decimal(38,10)").cast("string"), r"\.?0+$", "")
+    return F.when(floating, F.coalesce(plain, text)).otherwise(text)
 
 
 def _number_text(value: Any) -> str:
@@ -132,4 +141,4 @@ def pattern_leaves(pattern: Any, path: str = "") -> list[tuple[str, str]]:
         return out
     if isinstance(pattern, (int, float, Decimal)) and not isinstance(pattern, bool):
         return [(path, _number_text(pattern))]
-    return [(path, json.dumps(pattern, separators=(",", ":")))]
+    return [(path, json.dumps(pattern, separators=(",", ":"), ensure_ascii=False))]

@@ -37,17 +37,17 @@ def top_accounts_by_balance(spark: SparkSession, location: str) -> DataFrame:
     return save_table(result, "top_accounts_by_balance", order=[F.col("balance").desc_nulls_first()])
 
 
-def overdue_invoices(spark: SparkSession, location: str) -> DataFrame:
+def overdue_invoices(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
     result = reports.overdue_invoices(
-        read_table(spark, location, "users"), read_table(spark, location, "invoices"), AS_OF
+        read_table(spark, location, "users"), read_table(spark, location, "invoices"), as_of
     )
     return save_table(result, "overdue_invoices", order=[F.col("pending_total").desc_nulls_first()])
 
 
-def companies_at_risk(spark: SparkSession, location: str) -> DataFrame:
+def companies_at_risk(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
     result = reports.companies_at_risk(
         read_table(spark, location, "companies"), read_table(spark, location, "accounts"),
-        _txns(spark, location), AS_OF,
+        _txns(spark, location), as_of,
     )
     return save_table(result, "companies_at_risk", order=[F.col("negative_accounts").desc_nulls_first()])
 
@@ -86,8 +86,8 @@ def month_over_month(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def dormant_accounts(spark: SparkSession, location: str) -> DataFrame:
-    result = reports.dormant_accounts(read_table(spark, location, "accounts"), _txns(spark, location), AS_OF)
+def dormant_accounts(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
+    result = reports.dormant_accounts(read_table(spark, location, "accounts"), _txns(spark, location), as_of)
     return save_table(result, "dormant_accounts")
 
 
@@ -99,8 +99,8 @@ def account_first_last_transaction(spark: SparkSession, location: str) -> DataFr
     return reports.first_and_last_transaction(_txns(spark, location))
 
 
-def report_run(spark: SparkSession, location: str) -> DataFrame:
-    return run_reports(spark, location, AS_OF)
+def report_run(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
+    return run_reports(spark, location, as_of)
 
 
 # ---------------------------------------------------------------- aggregations
@@ -152,8 +152,8 @@ def user_portfolio_summary(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def activity_lookback_counts(spark: SparkSession, location: str) -> DataFrame:
-    return ledger.activity_lookback_counts(_txns(spark, location), AS_OF)
+def activity_lookback_counts(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
+    return ledger.activity_lookback_counts(_txns(spark, location), as_of)
 
 
 def enum_value_audit(spark: SparkSession, location: str) -> DataFrame:
@@ -173,8 +173,8 @@ def invoice_outstanding(spark: SparkSession, location: str) -> DataFrame:
     return save_table(result, "invoice_outstanding")
 
 
-def invoice_aging_buckets(spark: SparkSession, location: str) -> DataFrame:
-    return ledger.invoice_aging_buckets(read_table(spark, location, "invoices"), AS_OF)
+def invoice_aging_buckets(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
+    return ledger.invoice_aging_buckets(read_table(spark, location, "invoices"), as_of)
 
 
 def invoice_status_mismatch(spark: SparkSession, location: str) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH aged AS (
-    SELECT user_id, amount, date_diff('day', CAST(created_at AS DATE), DATE '2026-04-01') AS age
+    SELECT user_id, amount, date_sub('day', created_at, TIMESTAMP '2026-04-01 00:00:00') AS age
     FROM invoices
     WHERE status = 'pending' AND created_at <= TIMESTAMP '2026-04-01 00:00:00'
 )

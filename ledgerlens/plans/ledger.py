@@ -373,7 +373,7 @@ def invoice_aging_buckets(
     invoices without a time or dated after ``as_of`` are left out.
     """
     moment = ntz(as_of)
-    age = F.datediff(F.to_date(moment), F.to_date("created_at"))
+    age = F.timestamp_diff("DAY", F.col("created_at"), moment)
     band = F.when(age <= AGING_BANDS[0][0], F.lit(AGING_BANDS[0][1]))
     for upper, label in AGING_BANDS[1:]:
         band = band.when(age <= upper, F.lit(label))

@@ -1,28 +1,25 @@
 """Run all finance reports for one ``as_of`` and write each as its own table.
 
 Five reports share one per-account summary of the transactions, computed
-in a single pass and checkpointed, so the largest table is read fewer
-times.  Finished reports are recorded in a small run log (one Parquet file per
-report and ``as_of``) next to the report tables.  A rerun after a stop
-skips reports the log marks as written and writes only the rest, so each
-report ends with exactly one table per ``as_of``.
+in a single pass and checkpointed.  Every run works from the tables as they
+are; each report's table is replaced once its new rows are written, so a run
+that stops leaves whole reports, and the next one replaces them all.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import parse_time
 from ledgerlens.plans import reports as R
-from ledgerlens.session import ensure_checkpoint_dir, fresh_folder, output_root
+from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.sources.sinks import save_table
 from ledgerlens.sources.tables import read_table
 
-LOG_SCHEMA = "report string, source string, as_of string, rows bigint, path string"
-
 
 def _report_builders(tables: dict[str, DataFrame], as_of: _dt.datetime) -> dict[str, Callable[[], DataFrame]]:
     t = tables
@@ -50,49 +47,21 @@ def _report_builders(tables: dict[str, DataFrame], as_of: _dt.datetime) -> dict[
     }
 
 
-def _read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-    except Exception as err:  # nothing logged yet
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
+def report_table(report: str, location: str, as_of: str | _dt.datetime) -> str:
+    """Name of the table that holds ``report`` over the tables under ``location`` for ``as_of``."""
+    source = hashlib.sha256(location.rstrip("/").encode()).hexdigest()[:8]
+    return f"{report}_{parse_time(as_of):%Y%m%d%H%M%S}_{source}"
 
 
 def run_reports(spark: SparkSession, location: str, as_of: str | _dt.datetime) -> DataFrame:
-    """Write every finance report for ``as_of`` as table ``<report>_<yyyymmddhhmmss>``.
+    """Write every finance report for ``as_of`` to its own table, named by ``report_table``.
 
-    Each input table is read once.  The run log is kept per source folder and
-    ``as_of``, so runs over different data never reuse each other's reports.
     Returns one row per report: its name and its row count.
     """
-    moment = parse_time(as_of)
-    stamp = moment.strftime("%Y%m%d%H%M%S")
     names = ("accounts", "txns", "users", "invoices", "companies", "customers")
     tables = {n: read_table(spark, location, n) for n in names}
-    log_dir = f"{output_root(spark)}/ledgerlens/report_run_log"
-    log = _read_log(spark, log_dir)
-    done: dict[str, tuple[int, str]] = {}
-    if log is not None:
-        mine = (F.col("as_of") == stamp) & (F.col("source") == location)
-        for row in log.filter(mine).collect():  # at most one row per report
-            done[row["report"]] = (row["rows"], row["path"])
-    for report, build in _report_builders(tables, moment).items():
-        table = f"{report}_{stamp}"
-        if report in done:
-            rows, path = done[report]
-            spark.sql(f"CREATE TABLE IF NOT EXISTS `{table}` USING parquet LOCATION '{path}'")
-            continue
-        path = fresh_folder(spark, "reports", table)
-        build().write.format("parquet").option("path", path).mode("overwrite").saveAsTable(table)
-        rows = spark.table(table).count()
-        spark.createDataFrame([(report, location, stamp, rows, path)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            log_dir
-        )
-    final = _read_log(spark, log_dir)
-    return (
-        final.filter((F.col("as_of") == stamp) & (F.col("source") == location))
-        .groupBy("report")
-        .agg(F.max_by("rows", "path").alias("rows"))
-        .select("report", F.col("rows").cast("bigint").alias("rows"))
-    )
+    counts = [
+        (report, save_table(build(), report_table(report, location, as_of)).count())
+        for report, build in _report_builders(tables, parse_time(as_of)).items()
+    ]
+    return spark.createDataFrame(counts, "report string, rows bigint")

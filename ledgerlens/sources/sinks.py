@@ -29,10 +29,14 @@ def save_table(
     """
     spark = df.sparkSession
     path = fresh_folder(spark, "tables", name)
+    written = f"{name}__{path.rsplit('-', 1)[-1]}"
     writer = df.write.format("parquet").option("path", path)
     if bucket_by:
         writer = writer.bucketBy(buckets or 64, bucket_by)
-    writer.mode("overwrite").saveAsTable(name)
+    # The earlier table stays in place until the new one is written.
+    writer.saveAsTable(written)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.sql(f"ALTER TABLE `{written}` RENAME TO `{name}`")
     table = spark.table(name)
     return table.orderBy(*order) if order else table
 

@@ -124,12 +124,14 @@ def read_stream(
 
     A folder is watched for new files.  A table stored as one file is read
     through a glob that matches exactly that file, because the file source
-    watches folders.
+    watches folders.  A file counts whatever its age: by default Spark would
+    ignore files a week older than the newest, for good.  The price is that the
+    stream's log keeps the name of every file.
     """
     path = table_path(location, name)
     if _is_single_file(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(LEDGER_SCHEMAS[name])
+    reader = spark.readStream.schema(LEDGER_SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -1,13 +1,16 @@
-"""Approximate quantiles stay within their rank error; a report run restarts without duplicates."""
+"""Approximate quantiles stay within their rank error; report runs keep their tables apart and current."""
 
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.plans import reports
 from ledgerlens.plans.ledger import spend_quantiles_approx
-from ledgerlens.plans.report_run import run_reports
+from ledgerlens.plans.report_run import report_table, run_reports
 from ledgerlens.plans.reports import REPORTS
+from ledgerlens.sources.sinks import save_table
 from ledgerlens.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -35,67 +38,51 @@ def test_quantile_rank_error_within_one_percent(spark):
         previous = r["value"]
 
 
-def test_report_run_writes_each_report_once_and_resumes(spark):
-    location = data_dir("sf0.001")
-    first = {r["report"]: r["rows"] for r in run_reports(spark, location, "2026-04-01 00:00:00").collect()}
-    assert set(first) == set(REPORTS)
-    again = {r["report"]: r["rows"] for r in run_reports(spark, location, "2026-04-01 00:00:00").collect()}
-    assert again == first
-    for report, rows in first.items():
-        assert spark.table(f"{report}_20260401000000").count() == rows
-    other = run_reports(spark, location, "2026-03-01 00:00:00").filter(F.col("report") == "dormant_accounts")
-    assert other.count() == 1
-
-
-def test_report_runs_over_different_data_stay_apart(spark):
-    as_of = "2026-04-01 00:00:00"
-    small = {r["report"]: r["rows"] for r in run_reports(spark, data_dir("sf0.001"), as_of).collect()}
-    odd_location = data_dir("odd")
-    odd = {r["report"]: r["rows"] for r in run_reports(spark, odd_location, as_of).collect()}
-    from ledgerlens.plans import reports
-
-    txns = read_table(spark, odd_location, "txns")
-    assert odd["latest_transaction"] == reports.latest_transaction(txns).count()
-    assert odd["negative_balances"] == reports.negative_balances(txns).count()
-    assert small["latest_transaction"] != odd["latest_transaction"]
-
-
-def test_report_run_after_a_stop_writes_only_the_rest(spark, monkeypatch):
-    from ledgerlens.plans import report_run as rr
-    from ledgerlens.plans import reports
-
-    location, as_of = data_dir("sf0.01"), "2025-12-31 00:00:00"
-    real = rr._report_builders
-    built = []
-
-    def failing(tables, moment):
-        builders = real(tables, moment)
-
-        def stop():
-            raise RuntimeError("stopped")
-
-        out = {}
-        for i, (name, build) in enumerate(builders.items()):
-            out[name] = stop if i == 5 else build
-        return out
-
-    monkeypatch.setattr(rr, "_report_builders", failing)
-    try:
-        rr.run_reports(spark, location, as_of)
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(rr, "_report_builders", lambda t, m: {n: _recording(b, n, built) for n, b in real(t, m).items()})
-    result = {r["report"]: r["rows"] for r in rr.run_reports(spark, location, as_of).collect()}
-    assert set(result) == set(reports.REPORTS)
-    assert built == list(reports.REPORTS[5:])
-    txns = read_table(spark, location, "txns")
-    assert result["latest_transaction"] == reports.latest_transaction(txns).count()
-    assert spark.table("latest_transaction_20251231000000").count() == result["latest_transaction"]
-
-
-def _recording(build, name, built):
-    def run():
-        built.append(name)
-        return build()
-
-    return run
+AS_OF = "2026-04-01 00:00:00"
+
+
+REPORT_PLANS = {
+    "latest_transaction": reports.latest_transaction,
+    "negative_balances": reports.negative_balances,
+    "duplicate_transactions": reports.duplicate_transactions,
+}
+
+
+def _table_matches(spark, location, report):
+    expected = REPORT_PLANS[report](read_table(spark, location, "txns"))
+    return compare_rows(spark.table(report_table(report, location, AS_OF)), expected)
+
+
+def compare_rows(a, b):
+    return sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+
+
+def test_report_runs_over_different_data_keep_their_own_tables(spark):
+    small, odd = data_dir("sf0.001"), data_dir("odd")
+    counts = {}
+    for location in (small, odd, small):
+        counts[location] = {r["report"]: r["rows"] for r in run_reports(spark, location, AS_OF).collect()}
+        assert set(counts[location]) == set(REPORTS)
+    for location in (small, odd):
+        for report in REPORT_PLANS:
+            assert _table_matches(spark, location, report)
+            assert spark.table(report_table(report, location, AS_OF)).count() == counts[location][report]
+
+
+def test_report_run_works_from_the_tables_as_they_are(spark, tmp_path):
+    location = str(tmp_path)
+    for name in ("accounts", "users", "invoices", "companies", "customers"):
+        read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{location}/{name}.parquet")
+    txns = read_table(spark, data_dir("sf0.001"), "txns")
+    txns.write.parquet(f"{location}/txns.parquet")
+    run_reports(spark, location, AS_OF)
+    txns.limit(50).write.mode("append").parquet(f"{location}/txns.parquet")
+    run_reports(spark, location, AS_OF)
+    assert _table_matches(spark, location, "negative_balances")
+
+
+def test_a_failed_write_leaves_the_earlier_table(spark):
+    save_table(spark.range(3), "kept_after_failure")
+    with pytest.raises(Exception, match="broken"):
+        save_table(spark.range(3).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), "kept_after_failure")
+    assert spark.table("kept_after_failure").count() == 3
