@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.expressions import bounded_sample
+
 UNDETERMINED = "und"
 
 #: Rows of the table of hashed feature weights.
@@ -174,18 +176,11 @@ def fit(texts: list[str], languages: list[str], rounds: int = 30, seed: int = 7)
 def labelled_sample(
     docs: DataFrame, id_col: str, text_col: str, label_col: str, max_texts: int, max_chars: int
 ) -> pd.DataFrame:
-    """Up to ``max_texts`` labelled texts, cut to ``max_chars``, drawn by a hash of the id."""
+    """About ``max_texts`` labelled texts, cut to ``max_chars``, drawn by a hash of the id."""
     rows = docs.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-    return (
-        rows.select(
-            F.xxhash64(F.col(id_col).cast("string")).alias("draw"),
-            F.substring(text_col, 1, max_chars).alias("text"),
-            F.col(label_col).alias("label"),
-        )
-        .orderBy("draw", "label", "text")
-        .limit(max_texts)
-        .toPandas()
-    )
+    drawn = bounded_sample(rows.select(id_col, text_col, label_col), id_col, max_texts)
+    sample = drawn.select(F.substring(text_col, 1, max_chars).alias("text"), F.col(label_col).alias("label")).toPandas()
+    return sample.sort_values(["text", "label"], ignore_index=True)
 
 
 def train(
@@ -196,7 +191,7 @@ def train(
     max_texts: int = 2_000,
     max_chars: int = 300,
 ) -> LanguageField:
-    """A field learned from the openings of at most ``max_texts`` labelled texts."""
+    """A field learned from the openings of about ``max_texts`` labelled texts."""
     sample = labelled_sample(docs, id_col, text_col, lang_col, max_texts, max_chars)
     return fit(list(sample["text"]), list(sample["label"]))
 

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.expressions import bounded_sample
 from ledgerlens.session import ensure_checkpoint_dir
 
 #: Vectors that the centroids are fitted on, vectors in a list on average, and the most centroids.
@@ -138,7 +139,7 @@ def nearest_neighbours(
     entries = (
         ids.groupBy("vector").agg(F.min("id").alias("entry"), F.sort_array(F.collect_list("id")).alias("ids")).checkpoint()
     )
-    drawn = entries.orderBy(F.xxhash64("entry")).limit(SAMPLE).select("vector").toPandas()["vector"]
+    drawn = bounded_sample(entries, "entry", SAMPLE).select("vector").toPandas()["vector"]
     graph = fit_centroids(_units(np.stack(drawn.to_numpy())), min(CENTROIDS, entries.count() // LIST))
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
 

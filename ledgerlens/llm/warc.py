@@ -20,6 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.expressions import bounded_sample
+
 DICTIONARY_MAGIC = (0x184D2A5D).to_bytes(4, "little")
 EMPTY_FRAME = (0x184D2A50).to_bytes(4, "little") + bytes(4)
 
@@ -49,15 +51,10 @@ def _whole(number: object) -> int | None:
     return None if pd.isna(number) else int(number)
 
 
-def train_dictionary(pages: DataFrame, html_col: str = "html", samples: int = 400, max_chars: int = 16_000) -> bytes:
+def train_dictionary(pages: DataFrame, id_col: str, html_col: str, samples: int = 400, max_chars: int = 16_000) -> bytes:
     """A compression dictionary from a bounded sample of pages; empty if there is too little to learn from."""
-    rows = (
-        pages.where(F.length(html_col) > 0)
-        .select(F.xxhash64(html_col).alias("draw"), F.substring(html_col, 1, max_chars).alias("html"))
-        .orderBy("draw")
-        .limit(samples)
-        .collect()
-    )
+    drawn = bounded_sample(pages.select(id_col, html_col), id_col, samples).where(F.length(html_col) > 0)
+    rows = drawn.select(F.substring(html_col, 1, max_chars).alias("html")).collect()
     try:
         return zstandard.train_dictionary(32 << 10, [row["html"].encode() for row in rows]).as_bytes()
     except zstandard.ZstdError:
@@ -78,7 +75,7 @@ def write_archives(
     A null payload is empty.  Rows that repeat an id and its payload are alike;
     rows without an id are stored in full.
     """
-    dictionary = train_dictionary(pages, html_col)
+    dictionary = train_dictionary(pages, id_col, html_col)
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
     keyed = pages.select(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload")
