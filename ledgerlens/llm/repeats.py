@@ -4,6 +4,9 @@ Anchors, short strings whose hash is the least in their surroundings, are picked
 so that every string of ``LENGTH`` bytes holds one, and equal strings hold it at
 the same place.  Only the surroundings of anchors that occur twice can repeat;
 they meet by anchor, and an index is built over each bounded batch of them.
+Copies of whole texts are settled first and searched as one.  An anchor too
+common for a batch is settled without an index: the strings that hold it are
+counted by their hash, which spreads over all tasks.
 
 In the transform of such a batch, suffixes in one run are preceded by the same
 byte, so their longest matches follow from those one byte earlier.  Matches are
@@ -20,34 +23,36 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import ensure_checkpoint_dir
+
 LENGTH, GRAM = 200, 16
 #: Bytes whose order is spelled out in one number.
 SPELLED = 4
 #: Bytes of surroundings that are indexed together, and bits that hold a place among them.
-BATCH, PLACE = 1 << 20, 21
+BATCH, PLACE = 1 << 18, 21
+#: Surroundings of more occurrences than this don't fit a batch beside others.
+COMMON = 2_500
 #: Bytes of text whose anchors are sought together.
-TEXT = 1 << 22
+TEXT = 1 << 17
 
 
-def _hash_grams(data: np.ndarray) -> np.ndarray:
-    """Hash of the ``GRAM`` bytes from each position; the last ones run into zeros."""
+def _hash_grams(data: np.ndarray, width: int = GRAM) -> np.ndarray:
+    """Hash of the ``width`` bytes (a power of two) from each position; the last ones run into zeros."""
     found, size = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), 1
-    while size < GRAM:
+    while size < width:
         ahead = np.concatenate([found[size:], np.zeros(min(size, len(found)), np.uint64)])
         found = (found ^ (found >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + ahead
         size *= 2
     return found ^ (found >> np.uint64(29))
 
 
-def _slide(values: np.ndarray, width: int, best: np.ufunc, fill: int) -> np.ndarray:
+def _slide(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     """``best`` over each ``width`` values in a row."""
-    padded = np.full(-(-(len(values) + width) // width) * width, fill, values.dtype)
-    padded[: len(values)] = values
-    blocks = padded.reshape(-1, width)
-    ahead = best.accumulate(blocks, axis=1).ravel()
-    behind = best.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    size = 1
     n = len(values) - width + 1
-    return best(behind[:n], ahead[width - 1 : width - 1 + n])
+    while 2 * size <= width:
+        values, size = best(values[:-size], values[size:]), 2 * size
+    return best(values[:n], values[width - size : width - size + n])
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,10 +61,10 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     grams = _hash_grams(data)[: len(data) - GRAM + 1]
-    least = _slide(grams, width, np.minimum, np.uint64(0xFFFFFFFFFFFFFFFF))
+    least = _slide(grams, width, np.minimum)
     # A gram is an anchor if it is the least of some window around it.
     around = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-    at = np.flatnonzero(_slide(around, width, np.maximum, np.uint64(0)) == grams)
+    at = np.flatnonzero(_slide(around, width, np.maximum) == grams)
     return at, grams[at]
 
 
@@ -157,58 +162,84 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _cut_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     reach = LENGTH - GRAM
+    columns = ["anchor", "id", "key", "start", "around"]
     for batch in batches:
         rows: list[tuple] = []
         for row in batch.itertuples(index=False):
             data = row.text.encode()
             for place in row.places:
                 start = max(0, place["at"] - reach)
-                around = data[start : place["at"] + LENGTH]
-                rows.append((place["anchor"], data[place["at"] : place["at"] + 64], row.id, row.key, place["at"], start, around))
+                rows.append((place["anchor"], row.id, row.key, start, data[start : place["at"] + LENGTH]))
             if len(rows) > 20_000:
-                yield pd.DataFrame(rows, columns=["anchor", "tail", "id", "key", "at", "start", "around"])
+                yield pd.DataFrame(rows, columns=columns)
                 rows = []
-        yield pd.DataFrame(rows, columns=["anchor", "tail", "id", "key", "at", "start", "around"])
+        yield pd.DataFrame(rows, columns=columns)
 
 
-def _joined(held: list[tuple]) -> list[tuple[int, int, int, bytes]]:
-    """Surroundings as (id, key, start, bytes), those that overlap in one text as one, so that none matches itself.
+def _hash_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hash and start of each ``LENGTH``-byte string that holds one of the given anchors."""
+    half = 1 << (LENGTH.bit_length() - 1)
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            data = np.frombuffer(row.text.encode(), np.uint8)
+            n = len(data) - LENGTH + 1
+            turns = np.zeros(n + 1, np.int64)
+            for place in row.places:
+                turns[max(0, place["at"] + GRAM - LENGTH)] += 1
+                turns[min(place["at"] + 1, n)] -= 1
+            starts = np.flatnonzero(np.cumsum(turns[:-1]))
+            halves = _hash_grams(data, half)
+            found = halves[starts] * np.uint64(0x9E3779B97F4A7C15) + halves[starts + LENGTH - half]
+            yield pd.DataFrame({"string": found.view(np.int64), "id": row.id, "key": row.key, "start": starts.astype(np.int32)})
 
-    The same surroundings twice come from repeated rows and stay apart.
-    """
+
+def _joined(held: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int, bytes]]:
+    """Surroundings as (id, key, start, bytes), those that overlap in one text as one, so that none matches itself."""
     out: list[list] = []
-    last = None
-    for row in sorted(held, key=lambda x: (x.id, x.key, x.at)):
-        place = row.id, row.key, row.at
-        if place == last:
-            out.insert(-1, [row.id, row.key, row.start, row.around])
-        elif last and place[:2] == last[:2] and row.start <= out[-1][2] + len(out[-1][3]):
-            out[-1][3] += row.around[out[-1][2] + len(out[-1][3]) - row.start :]
+    for id_, key, start, around in sorted(held):
+        if out and out[-1][:2] == [id_, key] and start <= out[-1][2] + len(out[-1][3]):
+            out[-1][3] += around[out[-1][2] + len(out[-1][3]) - start :]
         else:
-            out.append([row.id, row.key, row.start, row.around])
-        last = place
+            out.append([id_, key, start, around])
     return [tuple(x) for x in out]
 
 
 def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    held: list[tuple] = []
-    size = 0
+    """Repeated spans among surroundings that arrive sorted by anchor."""
+    alike: dict[bytes, set[tuple[int, int, int]]] = {}
+    held: set[tuple[int, int, int, bytes]] = set()
+    rows: list[tuple[int, int, int, int]] = []
+    anchor, size = None, 0
+
+    def settle() -> int:
+        """Equal surroundings of the last anchor repeat as a whole; one of each kind is held if there are others."""
+        for around, places in alike.items():
+            if len(places) > 1:
+                rows.extend((id_, key, start, start + len(around)) for id_, key, start in places)
+        added = [(*min(places), around) for around, places in alike.items()] if len(alike) > 1 else []
+        held.update(added)
+        alike.clear()
+        return sum(len(x[3]) for x in added)
 
     def spans() -> pd.DataFrame:
-        strings = _joined(held)
+        strings = _joined(list(held))
         found = repeated_spans([string for *_, string in strings]) if held else []
-        rows = [(id_, key, start + a, start + b) for (id_, key, start, _), own in zip(strings, found, strict=True) for a, b in own]
-        return pd.DataFrame(rows, columns=["id", "key", "start", "stop"])
+        rows.extend((id_, key, start + a, start + b) for (id_, key, start, _), own in zip(strings, found, strict=True) for a, b in own)
+        out = pd.DataFrame(rows, columns=["id", "key", "start", "stop"])
+        held.clear()
+        rows.clear()
+        return out
 
     for batch in batches:
         for row in batch.itertuples(index=False):
-            # An anchor's surroundings stay together; only those of a very common one fill batches of their own.
-            if size > BATCH and (row.anchor != held[-1].anchor or size > BATCH * 3 // 2):
-                yield spans()
-                held = held[-50:] if row.anchor == held[-1].anchor else []
-                size = sum(len(x.around) for x in held)
-            held.append(row)
-            size += len(row.around)
+            if row.anchor != anchor:
+                size += settle()
+                anchor = row.anchor
+                if size > BATCH:
+                    yield spans()
+                    size = 0
+            alike.setdefault(row.around, set()).add((row.id, row.key, row.start))
+    settle()
     yield spans()
 
 
@@ -221,23 +252,33 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     and ``kept`` (the bytes left).  Null texts are empty.  Repeated rows are
     copies of each other, so their texts go if they are long enough.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(
-        F.col(id_col).alias("own"), F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"), F.xxhash64(text).alias("key"), text.alias("text")
-    )
+    ensure_checkpoint_dir(docs.sparkSession)
+    text, no_id = F.coalesce(F.col(text_col), F.lit("")), F.lit(-(2**63))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))
+    sizes = rows.select("id", "key", F.octet_length("text").alias("size")).where(F.col("size") >= LENGTH)
+    texts = sizes.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    copied = sizes.join(texts.where(F.col("n") > 1).select("key"), "key").select("id", "key", F.lit(0).alias("start"), F.col("size").alias("stop"))
+
     found = rows.select("id", "key", "text").mapInPandas(_find_anchors, "anchor long, id long, key long, at int")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("anchor")
-    places = found.join(repeated, "anchor").groupBy("id", "key").agg(F.collect_set(F.struct("anchor", "at")).alias("places"))
-    spans = (
-        rows.join(places, ["id", "key"])
-        .select("id", "key", "text", "places")
-        .mapInPandas(_cut_surroundings, "anchor long, tail binary, id long, key long, at int, start int, around binary")
+    found = found.join(texts, ["id", "key"], "left_semi").checkpoint()
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+
+    def suspects(anchors: DataFrame) -> DataFrame:
+        """Texts that hold some of the anchors, and where."""
+        places = found.join(anchors.select("anchor"), "anchor").groupBy("id", "key").agg(F.collect_set(F.struct("anchor", "at")).alias("places"))
+        return rows.join(places, ["id", "key"]).select("id", "key", "text", "places")
+
+    indexed = (
+        suspects(repeated.where(F.col("n") <= COMMON))
+        .mapInPandas(_cut_surroundings, "anchor long, id long, key long, start int, around binary")
         .repartition("anchor")
-        .sortWithinPartitions("anchor", "tail")
+        .sortWithinPartitions("anchor")
         .mapInPandas(_search, "id long, key long, start int, stop int")
-        .groupBy("id", "key")
-        .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     )
+    strings = suspects(repeated.where(F.col("n") > COMMON)).mapInPandas(_hash_strings, "string long, id long, key long, start int")
+    again = strings.groupBy("string").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    counted = strings.join(again, "string", "left_semi").select("id", "key", "start", (F.col("start") + LENGTH).alias("stop"))
+    spans = indexed.union(counted).union(copied).groupBy("id", "key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -252,5 +293,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             out.append((len(data), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum()), data[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = rows.join(spans, ["id", "key"], "left").select(F.col("own").alias(id_col), cut("text", "spans").alias("cut"))
-    return joined.select(id_col, "cut.*")
+    joined = rows.join(spans, ["id", "key"], "left").select("id", cut("text", "spans").alias("cut"))
+    return joined.select(F.nullif("id", no_id).cast(docs.schema[id_col].dataType).alias(id_col), "cut.*")

@@ -149,7 +149,9 @@ def test_tokens_equal_those_of_the_library(spark):
         assert bytes(row["back"]) == text.encode()
 
 
-def test_long_repeated_strings_go_everywhere(spark):
+@pytest.mark.parametrize("common", [repeats.COMMON, 2])
+def test_long_repeated_strings_go_everywhere(spark, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
     passages = [prose(60, 70 + i) for i in range(3)]
     rows = [(i, prose(20, i) + passages[i % 3] + prose(i, i + 50)) for i in range(9)]
     rows += [(20, None), (21, ""), (22, "ab" * 300), (23, "é" * 99), (24, prose(80, 99)), (24, prose(80, 99)), (None, prose(50, 98))]
