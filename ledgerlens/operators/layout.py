@@ -25,17 +25,18 @@ from ledgerlens.session import enable_json_last_key_wins, ensure_checkpoint_dir
 from ledgerlens.sources.sinks import save_folder, save_table
 
 
-def group_by_bucket(df: DataFrame, key: str, buckets: int, slices: int = 16) -> DataFrame:
+def group_by_bucket(df: DataFrame, key: str, buckets: int, tasks: int | None = None) -> DataFrame:
     """Arrange rows so each task holds (mostly) one bucket of ``key``, a large bucket spread over several.
 
-    Rows are range-partitioned on (bucket id, row slice): a task then writes
-    one or a few bucket files instead of one per bucket, and a bucket holding
-    a hot key is cut into several tasks by the slice.
+    Rows are range-partitioned on (bucket id, row id): a task then writes one
+    or a few bucket files instead of one per bucket, and a bucket is cut into
+    as many tasks as its size asks for.  ``tasks`` defaults to the data's size
+    in blocks, and is at least the number of buckets.
     """
     bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
-    tagged = df.withColumn("_bucket", bucket).withColumn("_slice", F.monotonically_increasing_id() % slices)
-    parts = max(default_blocks(df.sparkSession, df), buckets)
-    return tagged.repartitionByRange(parts, "_bucket", "_slice").drop("_bucket", "_slice")
+    tagged = df.withColumn("_bucket", bucket).withColumn("_row", F.monotonically_increasing_id())
+    parts = max(tasks or default_blocks(df.sparkSession, df), buckets)
+    return tagged.repartitionByRange(parts, "_bucket", "_row").drop("_bucket", "_row")
 
 
 def bucket_by_key(df: DataFrame, table: str, key: str = "account_id", buckets: int = 64) -> DataFrame:

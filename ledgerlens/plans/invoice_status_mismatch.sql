@@ -7,7 +7,7 @@ balance AS (
     FROM invoices i LEFT JOIN paid p ON p.invoice_id = i.id
 ), flagged AS (
     SELECT *, CASE WHEN status = 'paid' AND outstanding > 0 THEN 'paid_short'
-                   WHEN status = 'pending' AND outstanding <= 0 THEN 'pending_settled'
+                   WHEN status = 'pending' AND outstanding <= 0 AND payment_count > 0 THEN 'pending_settled'
                    WHEN status = 'cancelled' AND payment_count > 0 THEN 'cancelled_with_payments' END AS issue
     FROM balance
 )

@@ -389,13 +389,14 @@ def invoice_status_mismatch(invoices: DataFrame, payments: DataFrame) -> DataFra
     """Invoices whose stored status contradicts their payments, with the reason.
 
     ``paid_short``: status 'paid' but less than the amount was paid;
-    ``pending_settled``: status 'pending' but the amount is fully paid;
+    ``pending_settled``: status 'pending' but payments cover the amount (an
+    invoice of amount 0 without payments is merely pending);
     ``cancelled_with_payments``: status 'cancelled' yet payments exist.
     """
     balance = invoice_outstanding(invoices, payments)
     issue = (
         F.when((F.col("status") == "paid") & (F.col("outstanding") > 0), F.lit("paid_short"))
-        .when((F.col("status") == "pending") & (F.col("outstanding") <= 0), F.lit("pending_settled"))
+        .when((F.col("status") == "pending") & (F.col("outstanding") <= 0) & (F.col("payment_count") > 0), F.lit("pending_settled"))
         .when((F.col("status") == "cancelled") & (F.col("payment_count") > 0), F.lit("cancelled_with_payments"))
     )
     return balance.withColumn("issue", issue).filter(F.col("issue").isNotNull()).select(

@@ -68,3 +68,9 @@ def test_history_lookup_pushes_filters_and_handles_absent_account(spark):
     plan = lookup._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(account_id), IsNotNull(created_at), EqualTo(account_id,no-such-account)" in plan
     assert lookup.count() == 0
+
+
+def test_one_bucket_spreads_over_as_many_tasks_as_asked(spark):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("'hot' AS account_id", "id")
+    sizes = layout.group_by_bucket(rows, "account_id", 1, tasks=50).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 40 and sum(r["count"] for r in sizes) == 40_000
