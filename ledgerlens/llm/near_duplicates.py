@@ -5,14 +5,14 @@ it follows a path of minwise tokens: the token of its set that a random order
 puts first, then the first one of the next order, and so on.  Documents on one
 path form a node.  A small node is searched exhaustively, a large one branches
 by the next token; similar documents share most tokens, so they part late.  A
-pair of similarity 0.8 meets in a small node of one tree with a chance of 0.5
-or more, and almost surely in one of ten trees.
+path goes on through the tokens of the other trees, so even among many pages
+that share most of their text it ends in a small node.
 
 In Spark, all (tree, path) rows are sorted by range, so nodes of any depth are
 neighbouring rows, and a node of any size spreads over tasks.  Sketches of 60
-tokens select the pairs worth a look.  These only gather documents into
-clusters; the links themselves are confirmed on the full shingle sets within
-each cluster.
+tokens select the pairs worth a look.  Documents of a node that such pairs
+connect form a group, and all pairs of a group are then confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -30,12 +30,10 @@ from ledgerlens.session import ensure_checkpoint_dir
 
 TREES, DEPTH = 10, 6
 #: Documents in a node that is searched exhaustively.
-NODE = 32
-#: Documents of a cluster whose full sets are all compared with one another.
-CLUSTER = 256
-#: Clusters above that size are dealt into parts of about so many documents, this many times.
-PART, DEALS = 4_000, 3
-#: The clusters' members are broadcast up to this many (two ids each).
+NODE = 128
+#: Rows that are compared at once.  Only ids that repeat with other texts make a group larger.
+ROWS = 1_024
+#: The groups' members are broadcast up to this many (an id and up to some ten groups each).
 BROADCAST_MEMBERS = 500_000
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -115,60 +113,81 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def node_links(tree: np.ndarray, path: np.ndarray, brief: np.ndarray, least: float) -> np.ndarray:
-    """For rows sorted by tree and path, the first row that each one is linked with.
+def node_groups(tree: np.ndarray, path: np.ndarray, brief: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """(row, group) of rows that look alike within their node; a group has two rows or more.
 
-    ``path`` and ``brief`` have a token or byte in each column.  Rows are
-    compared within nodes of up to ``NODE`` rows.  Where even whole paths are
-    shared by more, neighbours are compared in blocks, and all with the first.
+    Rows are sorted by tree, ``path`` and ``brief``, which have a token or byte
+    in each column.  All rows of a node of up to ``NODE`` are compared.  Rows
+    that share every token are alike as they are: where these are more, they
+    form groups of ``NODE``, each of which has its last row in common with the next.
     """
     n = len(tree)
     change = np.ones(n, bool)
     change[1:] = tree[1:] != tree[:-1]
-    leaf, open_ = np.zeros(n, np.int64), np.ones(n, bool)
-    for depth in range(path.shape[1]):
-        change[1:] |= path[1:, depth] != path[:-1, depth]
-        run = np.cumsum(change) - 1
-        small = open_ & (np.bincount(run)[run] <= NODE)
-        leaf[small] = run[small] * 10 + depth + 1
-        open_ &= ~small
-    first = np.flatnonzero(change)[run]
-    leaf[open_] = -1 - (first + (np.arange(n) - first) // NODE * NODE)[open_]
+    leaf, open_, nodes = np.zeros(n, np.int64), np.ones(n, bool), 0
+    for tokens in (path, brief):
+        for depth in range(tokens.shape[1]):
+            if not open_.any():
+                break
+            change[1:] |= tokens[1:, depth] != tokens[:-1, depth]
+            run = np.cumsum(change) - 1
+            small = open_ & (np.bincount(run)[run] <= NODE)
+            leaf[small] = nodes + run[small]
+            nodes += n
+            open_ &= ~small
+    leaf[open_] = -1 - np.flatnonzero(open_)
     need = least * brief.shape[1]
-    found = []
+    found = [(np.zeros(0, np.int64),) * 2]
     for step in range(1, NODE):
         a = np.flatnonzero(leaf[step:] == leaf[:-step])
         if not len(a):
             break
         alike = (brief[a] == brief[a + step]).sum(axis=1) >= need
         found.append((a[alike], a[alike] + step))
-    a = np.flatnonzero(open_ & (first != np.arange(n)))
-    alike = (brief[a] == brief[first[a]]).sum(axis=1) >= need
-    found.append((first[a[alike]], a[alike]))
-    return _roots(n, *map(np.concatenate, zip(*found, strict=True)))
+    root = _roots(n, *map(np.concatenate, zip(*found, strict=True)))
+    row = np.flatnonzero(np.bincount(root, minlength=n)[root] > 1)
+    same = np.flatnonzero(open_)
+    first = np.flatnonzero(change)[run[same]] if len(same) else same
+    block = first + (same - first) // (NODE - 1) * (NODE - 1)
+    shared = (same == block) & (same != first)
+    rows = np.concatenate([row, same, same[shared]])
+    return rows, np.concatenate([root[row], block, block[shared] - (NODE - 1)])
 
 
 def _matrix(column: pd.Series, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind).reshape(len(column), -1)
 
 
-def _clusters(classes: DataFrame, least: float) -> DataFrame:
-    """``id`` and ``component`` of all ids whose sketches look alike, in steps too."""
+def _groups(classes: DataFrame, least: float) -> DataFrame:
+    """``id`` and ``places``, the groups of all ids whose sketches look alike in some node."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = None
         for batch in batches:
+            # A node may go on from one batch to the next.
+            batch = pd.concat([before, batch], ignore_index=True) if before is not None else batch
+            before = batch.tail(NODE - 1)
             if len(batch):
                 ids = batch["id"].to_numpy()
-                root = node_links(batch["tree"].to_numpy(), _matrix(batch["path"], ">u4"), _matrix(batch["brief"], "u1"), least)
-                linked = root != np.arange(len(root))
-                yield pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
+                path, brief = _matrix(batch["path"], ">u4"), _matrix(batch["brief"], "u1")
+                row, group = node_groups(batch["tree"].to_numpy(), path, brief, least)
+                order = np.argsort(group, kind="stable")
+                own, (_, start, size) = ids[row[order]], np.unique(group[order], return_index=True, return_counts=True)
+                # Named by its members, so that a group found in several trees is one.
+                name = np.add.reduceat(_mixed(_mixed(own.astype(np.uint64)) * _SEEDS[0]), start) if len(own) else own
+                yield pd.DataFrame({"id": own, "place": np.repeat(name, size).astype(np.int64)})
 
     width = 4 * DEPTH
     rows = classes.select("id", "brief", "path", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
-        "tree", F.expr(f"substring(path, tree * {width} + 1, {width})").alias("path"), "id", "brief"
+        "tree",
+        F.expr(f"substring(path, tree * {width} + 1, {width})").alias("path"),
+        # From the tree's own tokens on, and round to them.
+        F.expr(f"concat(substring(brief, tree * {DEPTH} + 1), substring(brief, 1, tree * {DEPTH}))").alias("brief"),
+        "id",
     )
-    order = ["tree", "path", "id"]
-    return components(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(search, "a long, b long"))
+    order = ["tree", "path", "brief", "id"]
+    found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(search, "id long, place long")
+    return found.groupBy("id").agg(F.collect_set("place").alias("places"))
 
 
 def set_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -188,28 +207,9 @@ def set_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndar
     return np.nonzero(np.triu(100 * shared >= percent * (sizes[:, None] + sizes - shared), 1))
 
 
-def _confirmed(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links confirmed on full sets between the members of each cluster.
-
-    Clusters of up to ``CLUSTER`` documents are compared completely.  Larger
-    ones consist of many copies of a kind, and any links that connect them will
-    do: they are dealt at random into parts, several times, and compared
-    within neighbourhoods of each part's order by size and smallest token.
-    """
-    sizes = members.groupBy("component").agg(F.count("*").alias("n"))
-    parts = F.when(F.col("n") > CLUSTER, F.ceil(F.col("n") / PART)).otherwise(0)
-    deals = F.when(F.col("n") > CLUSTER, F.sequence(F.lit(1), F.lit(DEALS))).otherwise(F.array(F.lit(0)))
-    dealt = (
-        members.join(sizes, "component")
-        .select("id", "component", parts.alias("parts"), F.explode(deals).alias("deal"))
-        .select(
-            "id",
-            "component",
-            "deal",
-            F.when(F.col("deal") > 0, F.expr("pmod(xxhash64(id, deal), parts)")).otherwise(0).alias("part"),
-        )
-    )
-    held = dealt.groupBy("id").agg(F.collect_list(F.struct("component", "deal", "part")).alias("places")).checkpoint()
+def _confirmed(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between the members of each group, confirmed on full sets."""
+    held = groups.checkpoint()
     if held.count() <= BROADCAST_MEMBERS:
         held = F.broadcast(held)
 
@@ -221,7 +221,6 @@ def _confirmed(docs: DataFrame, members: DataFrame, words: int, percent: int) ->
                 {
                     "id": batch["id"],
                     "places": batch["places"],
-                    "least": [int(x[0] >> np.uint64(1)) if len(x) else 0 for x in sets],
                     "shingles": [x.tobytes() for x in sets],
                 }
             )
@@ -237,22 +236,19 @@ def _confirmed(docs: DataFrame, members: DataFrame, words: int, percent: int) ->
 
         for batch in batches:
             for row in batch.itertuples(index=False):
-                here = row.component, row.deal, row.part
-                if here != place or len(sets) == CLUSTER:
+                if row.place != place or len(sets) == ROWS:
                     yield links()
-                    # A part's first document stays, so that its blocks are linked through it.
-                    ids, sets = (ids[:1], sets[:1]) if here == place else ([], [])
-                    place = here
+                    ids, sets = (ids[:1], sets[:1]) if row.place == place else ([], [])
+                    place = row.place
                 ids.append(row.id)
                 sets.append(np.frombuffer(row.shingles, np.uint64))
         yield links()
 
-    places = "places array<struct<component:long,deal:int,part:long>>"
-    sets = docs.join(held, "id").mapInPandas(to_sets, f"id long, {places}, least long, shingles binary")
+    sets = docs.join(held, "id").mapInPandas(to_sets, "id long, places array<long>, shingles binary")
     return (
-        sets.select("id", "least", "shingles", F.inline("places"))
-        .repartition("component", "deal", "part")
-        .sortWithinPartitions("component", "deal", "part", "least", "id")
+        sets.select("id", "shingles", F.explode("places").alias("place"))
+        .repartition("place")
+        .sortWithinPartitions("place", "id")
         .mapInPandas(compare, "a long, b long")
     )
 
@@ -280,8 +276,8 @@ def near_duplicates(
         .select("key", "first.*", "n")
     )
     # Of 60 bytes, pairs at the threshold share fewer than this once in some ten thousand cases.
-    clusters = _clusters(classes, percent / 100 - 0.2)
-    linked = components(_confirmed(docs, clusters, words, percent))
+    groups = _groups(classes, percent / 100 - 0.2)
+    linked = components(_confirmed(docs, groups, words, percent))
     of_class = (
         classes.select("key", F.col("id").alias("class"))
         .join(linked.withColumnRenamed("id", "class"), "class", "left")

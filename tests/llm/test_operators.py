@@ -93,6 +93,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert group_copies(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_are_found_among_pages_of_one_site(spark):
+    # Made-up pages: 150 words are the same on all 800 of them, 50 are shared by two each but for one word.
+    frame, rows = prose(150, 500), []
+    for pair in range(400):
+        own = prose(50, 2000 + pair).split()
+        rows.append((pair, f"{frame} {' '.join(own)}"))
+        own[25] = "changed"
+        rows.append((pair + 1000, f"{frame} {' '.join(own)}"))
+    got = {r["doc_id"]: r["component_id"] for r in group_copies(documents(spark, rows), words=2).collect()}
+    assert got == {i: i % 1000 for i, _ in rows}
+
+
 def test_web_archives_round_trip(spark, tmp_path):
     long = "<p>é</p>" * 40
     rows = [(1, "http://a.example/ x", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", ""), (7, "u", long + "!")]
