@@ -84,8 +84,8 @@ def license_notices(spark: SparkSession, location: str) -> DataFrame:
         F.array_min("places.word").alias("first_word"),
         F.array_max("places.word").alias("last_word"),
         joined(F.col("places.label")).alias("base_labels"),
-        joined(F.concat("places.label", "blocks.label")).alias("labels"),
-        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.share"), F.lit(0.0))).alias("score"),
+        joined(F.concat("places.label", "runs.label")).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("runs.share"), F.lit(0.0))).alias("score"),
     )
 
 

@@ -5,14 +5,16 @@ holds at least the threshold share of the template's words.  Words are ordered
 by how many blocks of the whole corpus hold them, rarest first.  Only blocks
 with one of a template's rarest words (its prefix) can reach the threshold, and
 of these only blocks with enough words, and enough of them behind the first
-shared one; the remaining blocks are counted out exactly.  Given phrases are
-also found wherever their words stand in a row, across lines too.
+shared one; the remaining blocks are counted out exactly.  Notices are often
+wrapped, so each line with the words behind it that a notice can reach is a
+block too.  Given phrases are also found wherever their words stand in a row,
+across lines too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -87,6 +89,18 @@ def _held(words: Words, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.nd
     return np.divmod(pairs, len(vocabulary) + 1)
 
 
+def _with_next(words: Words, reach: int) -> Words:
+    """Each line with the words behind it that are in ``reach`` words from its last one on."""
+    code, line = [words.code], [words.line]
+    last = np.flatnonzero(np.diff(words.line))
+    for step in range(1, reach):
+        last = last[last + step < len(words.code)]
+        last = last[words.line_text[words.line[last]] == words.line_text[words.line[last + step]]]
+        code.append(words.code[last + step])
+        line.append(words.line[last])
+    return replace(words, code=np.concatenate(code), line=np.concatenate(line))
+
+
 def _in_parts(texts: pd.Series) -> list[list[str | None]]:
     part = np.cumsum([len(text or "") for text in texts]) // CHARS_AT_ONCE
     return [list(own) for own in np.split(texts.to_numpy(), np.flatnonzero(np.diff(part)) + 1)]
@@ -110,10 +124,10 @@ def word_order(docs: DataFrame, text_col: str, templates: dict[str, str]) -> dic
 
 
 def matching_blocks(
-    words: Words, order: dict[bytes, int], template: list[int], threshold: float
+    held: tuple[np.ndarray, np.ndarray], order: dict[bytes, int], template: list[int], threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Lines that hold at least ``threshold`` of a template, given as its words' sorted numbers, and the share held."""
-    line, word = _held(words, order)
+    line, word = held
     need = int(np.ceil(threshold * len(template) - 1e-9))
     place = np.full(len(order), -1)
     place[template] = np.arange(len(template))
@@ -149,28 +163,33 @@ def scanner(
     """A column function that finds license notices in whole texts; ``order`` comes from ``word_order``.
 
     Gives ``n_words``, ``places`` (label and word of each phrase found, in
-    order) and ``blocks`` (label, line and share held of each template found).
+    order), ``blocks`` (label, line and share held of each template found) and
+    ``runs`` (the same for lines together with the words behind them).
     Lines and words are counted from 0.  Null and empty texts have none.
     """
     sets = {label: sorted(order[word] for word in _set_of(text)) for label, text in templates.items()}
+    reach = max((len(list(chain.from_iterable(block_words(text)))) for text in templates.values()), default=1)
 
     def scan(texts: list[str | None]) -> pd.DataFrame:
         words = _numbered(texts)
         places: list[list[tuple]] = [[] for _ in texts]
         blocks: list[list[tuple]] = [[] for _ in texts]
+        runs: list[list[tuple]] = [[] for _ in texts]
         for phrase, label in phrases.items():
             for text, word in zip(*phrase_places(words, phrase), strict=True):
                 places[text].append((label, int(word)))
         first_line = np.searchsorted(words.line_text, np.arange(len(texts)))
-        for label, template in sets.items():
-            for line, share in zip(*matching_blocks(words, order, template, threshold), strict=True):
-                text = words.line_text[line]
-                blocks[text].append((label, int(line - first_line[text]), float(share)))
-        return pd.DataFrame({"n_words": words.sizes, "places": places, "blocks": blocks})
+        for found, held in ((blocks, _held(words, order)), (runs, _held(_with_next(words, reach), order))):
+            for label, template in sets.items():
+                for line, share in zip(*matching_blocks(held, order, template, threshold), strict=True):
+                    text = words.line_text[line]
+                    found[text].append((label, int(line - first_line[text]), float(share)))
+        return pd.DataFrame({"n_words": words.sizes, "places": places, "blocks": blocks, "runs": runs})
 
     @F.pandas_udf(
         "n_words long, places array<struct<label:string,word:long>>, "
-        "blocks array<struct<label:string,line:long,share:double>>"
+        "blocks array<struct<label:string,line:long,share:double>>, "
+        "runs array<struct<label:string,line:long,share:double>>"
     )
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:

@@ -235,3 +235,16 @@ def test_license_blocks_match_all_pairs(spark, threshold):
         assert {(b["label"], b["line"]) for b in row["x"]["blocks"]} == want
         phrases = {(label, i) for phrase, label in licenses.PHRASES.items() for i in range(len(words)) if words[i : i + phrase.count(" ") + 1] == phrase.encode().split()}
         assert {(p["label"], p["word"]) for p in row["x"]["places"]} == phrases and row["x"]["n_words"] == len(words)
+
+
+def test_wrapped_license_notices_are_found(spark):
+    texts = {
+        "bsd": "Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+        "gpl-notice": "you can redistribute it and/or modify\n\nit under the terms of the GNU General Public License as published",
+        "mit": "Released\nunder\nthe\nMIT\nLicense",
+    }
+    docs = documents(spark, [*enumerate(texts.values()), (8, "Released under"), (9, "the MIT License"), (10, None)])
+    scan = licenses.scanner(licenses.word_order(docs, "text", licenses.TEMPLATES))
+    got = {r["doc_id"]: {x["label"] for x in r["x"]["runs"]} for r in docs.select("doc_id", scan("text").alias("x")).collect()}
+    assert got == {i: {label} for i, label in enumerate(texts)} | {8: set(), 9: set(), 10: set()}
