@@ -9,6 +9,10 @@ place.  It counts when enough words agree and the slots are consistent: one
 value in the question always stands for one value in the document, and the
 other way round.
 
+Names can't be told in a text written in capitals or in lower case throughout.
+So windows of the plain words in lower case are matched too, and where more
+plain words agree than template words, these decide.
+
 Everything is DataFrame functions.  The benchmark's windows are broadcast when
 they are counted and few, so the document windows are matched where they are
 made; otherwise both sides are shuffled by window.
@@ -72,6 +76,17 @@ def _windows(words: Column, stride: int) -> Column:
     )
 
 
+def _plain(text: Column) -> Column:
+    """The words of a text in lower case."""
+    return F.transform(raw_words(text), F.lower)
+
+
+def _either(windows: Column, plain: Column) -> Column:
+    """Template windows, and the windows of plain words at the same places that differ from them."""
+    other = lambda x, i: x["window"] != F.get(windows, i)["window"]
+    return F.concat(windows, F.filter(plain, other))
+
+
 def _telling(words: Column, windows: Column) -> Column:
     """The windows of which at least half are plain words; placeholders alone say little about a question."""
     plain = lambda w: ~w.startswith(SLOT)
@@ -92,7 +107,12 @@ def _laid_over(text: Column, places: Column) -> Column:
             ),
         )
 
-        def judged(agreed: Column) -> Column:
+        same = lambda p: F.lower(p["asked"]) == F.lower(p["value"])
+
+        def judged(pairs: Column, agreed: Column) -> Column:
+            n_same = F.size(F.filter(pairs, same))
+            as_is = n_same > F.size(agreed)
+            other_value = F.exists(pairs, lambda p: p["template"].startswith(SLOT) & F.coalesce(~same(p), F.lit(False)))
             slots = F.array_distinct(
                 F.transform(
                     F.filter(agreed, lambda p: p["template"].startswith(SLOT)),
@@ -102,15 +122,17 @@ def _laid_over(text: Column, places: Column) -> Column:
             return F.struct(
                 place["item"].alias("item"),
                 F.size(place["words"]).alias("n_words"),
-                F.size(agreed).alias("n_agreed"),
-                F.exists(slots, lambda s: s["asked"] != s["value"]).alias("reworded"),
+                F.greatest(F.size(agreed), n_same).alias("n_agreed"),
+                F.when(as_is, other_value).otherwise(F.exists(slots, lambda s: s["asked"] != s["value"])).alias("reworded"),
                 (
-                    (F.size(F.array_distinct(slots["asked"])) == F.size(slots))
+                    as_is
+                    | (F.size(F.array_distinct(slots["asked"])) == F.size(slots))
                     & (F.size(F.array_distinct(slots["value"])) == F.size(slots))
                 ).alias("consistent"),
             )
 
-        return let(F.filter(pairs, lambda p: p["template"] == p["found"]), judged)
+        agreed = lambda pairs: F.filter(pairs, lambda p: p["template"] == p["found"])
+        return let(pairs, lambda pairs: let(agreed(pairs), lambda own: judged(pairs, own)))
 
     both = F.struct(template_words(text).alias("template"), raw_words(text).alias("words"))
     return let(both, lambda doc: F.transform(places, lambda place: at_place(doc, place)))
@@ -128,7 +150,7 @@ def find_contaminated(
     """One row per document and benchmark question found in it.
 
     Columns: ``id_col``, ``item_col``, ``n_words`` (of the question),
-    ``n_agreed`` (its template words found in place, ``min_words`` at least)
+    ``n_agreed`` (its template or plain words found in place, ``min_words`` at least)
     and ``reworded`` (some name, number or unit differs).  Questions with the
     same text count as the one with the smallest id.  Null and empty texts,
     and questions of fewer than ``min_words`` words, are never found.  Rows
@@ -143,8 +165,14 @@ def find_contaminated(
         .where(F.size("words") >= min_words)
     )
     asked = items.select(
-        "item", F.inline(let(F.col("template"), lambda words: _telling(words, _windows(words, 1)))).alias("window", "item_at")
-    )
+        "item",
+        F.inline(
+            F.concat(
+                let(F.col("template"), lambda words: _telling(words, _windows(words, 1))),
+                let(F.transform("words", F.lower), lambda words: _windows(words, 1)),
+            )
+        ).alias("window", "item_at"),
+    ).distinct()
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
@@ -152,7 +180,12 @@ def find_contaminated(
         keyed.select(
             "id",
             text_key(F.col("text")).alias("key"),
-            F.inline(let(template_words(F.col("text")), lambda words: _windows(words, STRIDE))),
+            F.inline(
+                let(
+                    let(template_words(F.col("text")), lambda words: _windows(words, STRIDE)),
+                    lambda windows: _either(windows, let(_plain(F.col("text")), lambda words: _windows(words, STRIDE))),
+                )
+            ),
         )
         .join(asked, "window")
         .select("id", "key", "item", (F.col("at") - F.col("item_at")).alias("shift"))

@@ -63,6 +63,15 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     assert find_contaminated(documents(spark, rows), items.limit(0)).count() == 0
 
 
+def test_benchmark_questions_are_found_in_capitals_and_lower_case(spark):
+    # A made-up question with so many names that hardly any eight words are without one.
+    asked = "On Monday the friends Anna Berta Carl and David met Emil near Fulda before Greta took Hans to Ilmenau with Jonas"
+    rows = [(1, f"{prose(20, 1)} {asked}".upper()), (2, asked.lower()), (3, prose(60, 3).upper()), (4, asked)]
+    items = spark.createDataFrame([(9, asked)], "item_id long, text string")
+    got = {r["doc_id"]: (r["n_agreed"], r["reworded"]) for r in find_contaminated(documents(spark, rows), items).collect()}
+    assert got == dict.fromkeys([1, 2, 4], (len(asked.split()), False))
+
+
 def test_components_reach_over_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 102), (102, 101), (7, 7), (None, 3)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
