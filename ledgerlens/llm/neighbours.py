@@ -2,8 +2,9 @@
 
 Centroids are fitted on a bounded sample.  Each vector goes to the list of its
 nearest centroid and, if it lies near a boundary, to those of others about as
-near.  A search walks an in-memory graph of the centroids to the nearest ones
-and reads only lists whose distance is within a ratio of the nearest.  Long
+near, found by a walk over an in-memory graph of the centroids.  A search reads
+the nearest lists, more of them the more there are, but only those whose
+distance is within a ratio of the nearest.  Long
 lists are cut into blocks that are searched apart, so no task holds a whole
 list however crowded it is.
 
@@ -26,12 +27,17 @@ from ledgerlens.session import ensure_checkpoint_dir
 
 #: Vectors that the centroids are fitted on, vectors in a list on average, and the most centroids.
 SAMPLE, LIST, CENTROIDS = 20_000, 100, 8_192
-#: Most lists that hold one vector, most lists that a search reads, and how much farther than the nearest they may be.
-COPIES, PROBES, COPY_RATIO, PROBE_RATIO = 4, 64, 1.1, 1.6
+#: Most lists that hold one vector, and how much farther than the nearest those that hold it or are read may be.
+COPIES, COPY_RATIO, PROBE_RATIO = 4, 1.1, 1.6
 #: Vectors of a list and searches in it that meet in one group.
 BLOCK = 4_000
 
 
+def lists_read(lists: int) -> int:
+    """Most lists that a search reads: for random vectors of 64 numbers these hold over 0.9 of the nearest ones."""
+    return max(64, int(4 * lists**0.5))
+
+
 @dataclass
 class CentroidGraph:
     """Unit centroids, and for each the numbers of its nearest ones."""
@@ -43,11 +49,12 @@ class CentroidGraph:
         """For each unit vector up to ``count`` near centroids, none farther than ``ratio`` times the nearest."""
         n, k = len(vectors), len(self.centroids)
         width = min(k, max(count, 8))
-        entries = np.linspace(0, k - 1, min(k, max(width, int(k**0.5)))).astype(int)
+        # The walk leads to a few nearest ones; for many, all are compared.
+        entries = np.arange(k) if count >= 64 else np.linspace(0, k - 1, min(k, max(width, int(k**0.5)))).astype(int)
         score = vectors @ self.centroids[entries].T
         top = np.argsort(-score, axis=1)[:, :width]
         found, score = entries[top], np.take_along_axis(score, top, axis=1)
-        going = np.arange(n)
+        going = np.arange(n if len(entries) < k else 0)
         while len(going):
             # Look at the neighbours of the best ones so far; stop where these bring nothing better.
             more = self.near[found[going, :8]].reshape(len(going), -1)
@@ -155,7 +162,7 @@ def nearest_neighbours(
         return F.explode(run("vector"))
 
     asked = rows.where("asks").select("id", "vector")
-    searches = asked.groupBy("vector").agg(F.min("id").alias("entry")).select("entry", "vector", lists(PROBES, PROBE_RATIO).alias("list"))
+    searches = asked.groupBy("vector").agg(F.min("id").alias("entry")).select("entry", "vector", lists(lists_read(len(graph.centroids)), PROBE_RATIO).alias("list"))
     posted = entries.select("entry", "vector", lists(COPIES, COPY_RATIO).alias("list")).checkpoint()
     searches = searches.checkpoint()
     # At most one row for each centroid on either side.

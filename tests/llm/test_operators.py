@@ -11,6 +11,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -211,6 +212,20 @@ def test_neighbours_match_brute_force(spark):
     assert nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_found_among_thousands_of_lists(spark, tmp_path):
+    vectors = np.random.default_rng(6).standard_normal((200_000, 64), dtype=np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    pd.DataFrame({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}).to_parquet(tmp_path / "vectors.parquet")
+    table = spark.read.parquet(str(tmp_path / "vectors.parquet")).repartition(16)
+    asked = np.arange(0, len(vectors), 1000)
+    score = vectors[asked] @ vectors.T
+    score[np.arange(len(asked)), asked] = -2
+    want = {(int(q), int(i)) for q, own in zip(asked, np.argpartition(-score, 5, axis=1)[:, :5]) for i in own}
+    got = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(table, F.col("vec_id") % 1000 == 0).collect()}
+    recall = len(got & want) / len(want)
+    assert recall >= 0.9, recall
+
+
 def test_toxicity_is_learned_from_texts_and_found_in_sentences():
     texts, labels = [], []
     for i in range(300):
