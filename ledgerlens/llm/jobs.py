@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import byte_bpe, language, licenses, toxicity, warc
 from ledgerlens.llm.decontaminate import find_contaminated
+from ledgerlens.llm.fingerprints import fingerprint_groups
 from ledgerlens.llm.line_dedup import remove_repeated_passages
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.neighbours import nearest_neighbours
@@ -130,3 +131,8 @@ def repeated_strings(spark: SparkSession, location: str) -> DataFrame:
     """How much of every document repeats elsewhere in long strings, and the digest of the rest."""
     cut = remove_repeats(_table(spark, location, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_fingerprints(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's fingerprint and its group of close ones."""
+    return fingerprint_groups(_table(spark, location, "documents"))
