@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "ledgerlens.output.dir"
+PYTHON_BATCH_KEY, PYTHON_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def output_root(spark: SparkSession) -> str:
@@ -62,3 +63,13 @@ def shared_checkpoint_base(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
     return f"{output_root(spark)}/_checkpoints"
+
+
+def limit_python_batches(spark: SparkSession) -> None:
+    """Send long texts to Python workers in small batches, which bounds the memory that each worker keeps.
+
+    Only lowers the limit; a session that already has a lower one keeps it.
+    """
+    current = int(spark.conf.get(PYTHON_BATCH_KEY).rstrip("b"))
+    if current > PYTHON_BATCH_BYTES:
+        spark.conf.set(PYTHON_BATCH_KEY, str(PYTHON_BATCH_BYTES))
