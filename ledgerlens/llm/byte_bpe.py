@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, tee
 
 import numpy as np
 import pandas as pd
@@ -232,24 +232,40 @@ def _encode_texts(texts: list[str], split: Callable[[str], list[str]], table: Pa
     return out
 
 
+def _encode_batches(batches: Iterator[pd.Series], ranks: dict[bytes, int]) -> Iterator[pd.Series]:
+    table, split = PairTable(ranks), splitter()
+    for texts in batches:
+        parts = [(row, part) for row, text in enumerate(texts) for part in _cut(text or "")]
+        out: list[list[bytes]] = [[] for _ in range(len(texts))]
+        start = size = 0
+        for end, (_, part) in enumerate(parts, 1):
+            size += len(part)
+            if size >= CHUNK or end == len(parts):
+                own = parts[start:end]
+                for (row, _), packed in zip(own, _encode_texts([x for _, x in own], split, table), strict=True):
+                    out[row].append(packed)
+                start, size = end, 0
+        yield pd.Series([b"".join(x) for x in out], dtype=object)
+
+
+def _decode_batches(batches: Iterator[pd.Series], ranks: dict[bytes, int]) -> Iterator[pd.Series]:
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    data = np.frombuffer(b"".join(tokens), np.uint8)
+    counts = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    starts = np.cumsum(counts) - counts
+    for batch in batches:
+        ids = (np.frombuffer(packed or b"", "<u4") for packed in batch)
+        yield pd.Series([gather(data, starts[own], counts[own]).tobytes() for own in ids], dtype=object)
+
+
 def encoder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     """A column function that encodes whole texts into packed token ids; null and empty texts have none."""
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table, split = PairTable(ranks), splitter()
-        for texts in batches:
-            parts = [(row, part) for row, text in enumerate(texts) for part in _cut(text or "")]
-            out: list[list[bytes]] = [[] for _ in range(len(texts))]
-            start = size = 0
-            for end, (_, part) in enumerate(parts, 1):
-                size += len(part)
-                if size >= CHUNK or end == len(parts):
-                    own = parts[start:end]
-                    for (row, _), packed in zip(own, _encode_texts([x for _, x in own], split, table), strict=True):
-                        out[row].append(packed)
-                    start, size = end, 0
-            yield pd.Series([b"".join(x) for x in out], dtype=object)
+        yield from _encode_batches(batches, ranks)
 
     return encode.asNondeterministic()
 
@@ -259,14 +275,22 @@ def decoder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        data = np.frombuffer(b"".join(tokens), np.uint8)
-        counts = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        starts = np.cumsum(counts) - counts
-        for batch in batches:
-            ids = (np.frombuffer(packed or b"", "<u4") for packed in batch)
-            yield pd.Series([gather(data, starts[own], counts[own]).tobytes() for own in ids], dtype=object)
+        yield from _decode_batches(batches, ranks)
 
     return decode.asNondeterministic()
+
+
+def round_trip(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
+    """A column function that gives a text's packed ``ids`` and the bytes they decode to, ``decoded``.
+
+    Both take place in one Python worker, which costs half the memory of an
+    encoder followed by a decoder.
+    """
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoded, again = tee(_encode_batches(batches, ranks))
+        for ids, decoded in zip(encoded, _decode_batches(again, ranks), strict=True):
+            yield pd.DataFrame({"ids": ids, "decoded": decoded})
+
+    return both.asNondeterministic()

@@ -14,7 +14,7 @@ from ledgerlens.llm.line_dedup import remove_repeated_passages
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.neighbours import nearest_neighbours
 from ledgerlens.llm.repeats import remove_repeats
-from ledgerlens.session import fresh_folder
+from ledgerlens.session import fresh_folder, limit_python_batches
 from ledgerlens.sources.tables import table_path
 
 
@@ -39,13 +39,13 @@ def tokenizer_ranks() -> dict[bytes, int]:
 
 def token_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
-    ranks = tokenizer_ranks()
-    ids = _table(spark, location, "documents").select("doc_id", byte_bpe.encoder(ranks)("text").alias("ids"))
-    return ids.select("doc_id", "ids", byte_bpe.decoder(ranks)("ids").alias("decoded")).select(
+    limit_python_batches(spark)
+    coded = byte_bpe.round_trip(tokenizer_ranks())("text").alias("coded")
+    return _table(spark, location, "documents").select("doc_id", coded).select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -77,7 +77,24 @@ class LanguageField:
         return np.exp(np.maximum(score - score.max(axis=1, keepdims=True), -30))
 
     def posteriors(self, potentials: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Language probabilities of every word by forward-backward.
+        """Language probabilities of every word by forward-backward."""
+        return self.expected(potentials, lengths, moves=False)[0]
+
+    def expected(self, potentials: np.ndarray, lengths: np.ndarray, moves: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities of every word, and how often each language is expected to follow each other one in a text."""
+        ahead, behind = self.messages(potentials, lengths)
+        found = ahead * behind
+        found /= found.sum(axis=1, keepdims=True)
+        if not moves:
+            return found, np.zeros_like(self.moves)
+        inner = np.ones(len(potentials), bool)
+        inner[np.cumsum(lengths) - lengths] = False
+        at = np.flatnonzero(inner)
+        pair = ahead[at - 1, :, None] * self.moves * (potentials[at] * behind[at])[:, None]
+        return found, (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+
+    def messages(self, potentials: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every word and language, the weight of all ways that lead up to it, and of those that go on from it.
 
         ``lengths`` has the words of each text.  Texts are cut into blocks that
         advance together; the products of whole blocks carry the state from one
@@ -109,15 +126,14 @@ class LanguageField:
         for i, n in reversed(list(enumerate(sizes))):
             own = first[by_length[:n]] + i
             leave[own] = scaled(np.einsum("nkl,nl->nk", whole[own + 1], leave[own + 1]))
-        ahead = np.empty_like(local)
+        ahead, behind = np.empty_like(local), np.empty_like(local)
         for t in range(BLOCK):
             enter = scaled((enter @ self.moves) * local[:, t])
             ahead[:, t] = enter
         for t in reversed(range(BLOCK)):
-            ahead[:, t] *= leave
+            behind[:, t] = leave
             leave = np.where(real[:, t, None], scaled((leave * local[:, t]) @ self.moves.T), leave)
-        found = ahead[real]
-        return found / found.sum(axis=1, keepdims=True)
+        return ahead[real], behind[real]
 
 
 def fit(texts: list[str], languages: list[str], rounds: int = 30, seed: int = 7) -> LanguageField:
@@ -154,17 +170,14 @@ def fit(texts: list[str], languages: list[str], rounds: int = 30, seed: int = 7)
         field.moves = np.exp(moves - moves.max())
         score = np.add.reduceat(weights[slot], starts, axis=0).astype(np.float64)
         potentials = np.exp(np.maximum(score - score.max(axis=1, keepdims=True), -30))[codes]
-        got = field.posteriors(potentials, lengths)
+        got, expected = field.expected(potentials, lengths)
         wrong = -got
         wrong[np.arange(len(truth)), truth] += 1
         by_word = np.stack([np.bincount(codes, wrong[:, c], len(lexicon)) for c in range(k)], axis=1)
         slope = np.stack([np.bincount(slot, by_word[owner, c], len(used)) for c in range(k)], axis=1) - 0.05 * weights
         seen_weight += slope**2
         weights += (0.5 * slope / np.sqrt(seen_weight)).astype(np.float32)
-        # Expected moves, from the probabilities of neighbouring words.
-        pair = (got[inner_at - 1, :, None] * field.moves) * got[inner_at, None, :]
-        pair /= pair.sum(axis=(1, 2), keepdims=True)
-        slope = moved - pair.sum(axis=0)
+        slope = moved - expected
         seen_move += slope**2
         moves += slope / np.sqrt(seen_move)
     field.moves = np.exp(moves - moves.max())
@@ -173,13 +186,11 @@ def fit(texts: list[str], languages: list[str], rounds: int = 30, seed: int = 7)
     return field
 
 
-def labelled_sample(
-    docs: DataFrame, id_col: str, text_col: str, label_col: str, max_texts: int, max_chars: int
-) -> pd.DataFrame:
-    """About ``max_texts`` labelled texts, cut to ``max_chars``, drawn by a hash of the id."""
+def labelled_sample(docs: DataFrame, id_col: str, text_col: str, label_col: str, max_texts: int) -> pd.DataFrame:
+    """About ``max_texts`` whole labelled texts, drawn by a hash of the id."""
     rows = docs.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
     drawn = bounded_sample(rows.select(id_col, text_col, label_col), id_col, max_texts)
-    sample = drawn.select(F.substring(text_col, 1, max_chars).alias("text"), F.col(label_col).alias("label")).toPandas()
+    sample = drawn.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).toPandas()
     return sample.sort_values(["text", "label"], ignore_index=True)
 
 
@@ -188,11 +199,10 @@ def train(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
-    max_texts: int = 2_000,
-    max_chars: int = 300,
+    max_texts: int = 300,
 ) -> LanguageField:
-    """A field learned from the openings of about ``max_texts`` labelled texts."""
-    sample = labelled_sample(docs, id_col, text_col, lang_col, max_texts, max_chars)
+    """A field learned from about ``max_texts`` labelled texts."""
+    sample = labelled_sample(docs, id_col, text_col, lang_col, max_texts)
     return fit(list(sample["text"]), list(sample["label"]))
 
 

@@ -128,12 +128,11 @@ def train(
     text_col: str = "text",
     label_col: str = "toxic",
     max_texts: int = 4_000,
-    max_chars: int = 10_000,
 ) -> ToxicityModel:
     """A model learned from about ``max_texts`` labelled texts, drawn by a hash of the id."""
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col), F.col(label_col).alias("_label"))
     joined = docs.select(F.col(id_col), F.col(text_col)).join(known, id_col)
-    sample = labelled_sample(joined, id_col, text_col, "_label", max_texts, max_chars)
+    sample = labelled_sample(joined, id_col, text_col, "_label", max_texts)
     return fit(list(sample["text"]), list(sample["label"]))
 
 
