@@ -17,19 +17,16 @@ from ledgerlens.llm.decontaminate import find_contaminated
 from ledgerlens.llm.jobs import tokenizer_ranks
 from ledgerlens.llm.line_dedup import remove_repeated_passages
 from ledgerlens.llm.near_duplicates import near_duplicates
-from ledgerlens.session import fresh_folder
+from ledgerlens.session import fresh_folder, limit_python_batches
 from ledgerlens.sources.tables import table_path
 
-#: A text stays if at least this share of its words is in its main language.
-LEAST_SHARE = 0.35
-
 
 def known_language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents whose text is in a language the labels know; texts without words or of no main language go."""
+    """Documents whose language can be told, mixed ones too; null texts and those without a word go."""
+    limit_python_batches(spark)
     field = language.train(docs)
     found = docs.withColumn("_found", language.identify(field)("text"))
-    kept = (F.col("_found.lang") != language.UNDETERMINED) & (F.col("_found.score") >= LEAST_SHARE)
-    return found.where(kept).select(*docs.columns)
+    return found.where(F.col("_found.lang") != language.UNDETERMINED).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -40,6 +37,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, location: st
 
 def one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    limit_python_batches(spark)
     copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
@@ -52,13 +50,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, location: str) -> Da
 
 def encoded(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    ranks = tokenizer_ranks()
-    ids = docs.select("doc_id", "text", byte_bpe.encoder(ranks)("text").alias("ids"))
-    return ids.withColumn("decoded", byte_bpe.decoder(ranks)("ids")).select(
+    limit_python_batches(spark)
+    coded = docs.select("doc_id", "text", byte_bpe.round_trip(tokenizer_ranks())("text").alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        "ids",
-        (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("exact"),
+        (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        "coded.ids",
+        (F.col("coded.decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("exact"),
     )
 
 
