@@ -4,9 +4,10 @@ Anchors, short strings whose hash is the least in their surroundings, are picked
 so that every string of ``LENGTH`` bytes holds one, and equal strings hold it at
 the same place.  Only the surroundings of anchors that occur twice can repeat;
 they meet by anchor, and an index is built over each bounded batch of them.
-Copies of whole texts are settled first and searched as one.  An anchor too
-common for a batch is settled without an index: the strings that hold it are
-counted by their hash, which spreads over all tasks.
+Copies of whole texts are settled first and searched as one.  Where an anchor is
+too common for a batch, equal surroundings repeat as a whole, and one of each
+kind is cut into shorter parts.  These meet by all the bytes that their strings
+have in common, until each group fits.
 
 In the transform of such a batch, suffixes in one run are preceded by the same
 byte, so their longest matches follow from those one byte earlier.  Matches are
@@ -16,10 +17,11 @@ text: from one byte to the next a match gets shorter by one at most.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ SPELLED = 4
 BATCH, PLACE = 1 << 18, 21
 #: Surroundings of more occurrences than this don't fit a batch beside others.
 COMMON = 2_500
+#: Strings in a part of the surroundings of a common anchor, from one round to the next.
+WIDTHS = (32, 8, 1)
 #: Bytes of text whose anchors are sought together.
 TEXT = 1 << 17
 
@@ -162,35 +166,42 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _cut_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     reach = LENGTH - GRAM
-    columns = ["anchor", "id", "key", "start", "around"]
+    columns = ["anchor", "id", "key", "at", "start", "around"]
     for batch in batches:
         rows: list[tuple] = []
         for row in batch.itertuples(index=False):
             data = row.text.encode()
             for place in row.places:
                 start = max(0, place["at"] - reach)
-                rows.append((place["anchor"], row.id, row.key, start, data[start : place["at"] + LENGTH]))
+                rows.append((place["anchor"], row.id, row.key, place["at"], start, data[start : place["at"] + LENGTH]))
             if len(rows) > 20_000:
                 yield pd.DataFrame(rows, columns=columns)
                 rows = []
         yield pd.DataFrame(rows, columns=columns)
 
 
-def _hash_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hash and start of each ``LENGTH``-byte string that holds one of the given anchors."""
-    half = 1 << (LENGTH.bit_length() - 1)
-    for batch in batches:
-        for row in batch.itertuples(index=False):
-            data = np.frombuffer(row.text.encode(), np.uint8)
-            n = len(data) - LENGTH + 1
-            turns = np.zeros(n + 1, np.int64)
-            for place in row.places:
-                turns[max(0, place["at"] + GRAM - LENGTH)] += 1
-                turns[min(place["at"] + 1, n)] -= 1
-            starts = np.flatnonzero(np.cumsum(turns[:-1]))
-            halves = _hash_grams(data, half)
-            found = halves[starts] * np.uint64(0x9E3779B97F4A7C15) + halves[starts + LENGTH - half]
-            yield pd.DataFrame({"string": found.view(np.int64), "id": row.id, "key": row.key, "start": starts.astype(np.int32)})
+def _cut_parts(width: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Cuts surroundings into parts of up to ``width`` strings, whose new anchor is what all of these hold.
+
+    Equal strings have the old anchor at the same place, so they stand in the
+    same part and hold the same bytes.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for row in batch.itertuples(index=False):
+                first = row.start - row.at + LENGTH - GRAM
+                last = first + len(row.around) - LENGTH
+                for part in range(first // width, last // width + 1):
+                    low, high = part * width, (part + 1) * width - 1
+                    shared = row.around[high - first : low + LENGTH - first]
+                    anchor = xxhash.xxh3_64_intdigest(shared, seed=(row.anchor + part) % (1 << 64)) - (1 << 63)
+                    start, stop = max(0, low - first), min(last, high) - first + LENGTH
+                    rows.append((anchor, row.id, row.key, row.at, row.start + start, row.around[start:stop]))
+            yield pd.DataFrame(rows, columns=list(batch.columns))
+
+    return run
 
 
 def _joined(held: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int, bytes]]:
@@ -268,17 +279,33 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         places = found.join(anchors.select("anchor"), "anchor").groupBy("id", "key").agg(F.collect_set(F.struct("anchor", "at")).alias("places"))
         return rows.join(places, ["id", "key"]).select("id", "key", "text", "places")
 
+    def surroundings(anchors: DataFrame) -> DataFrame:
+        return suspects(anchors).mapInPandas(_cut_surroundings, around)
+
+    around = "anchor long, id long, key long, at int, start int, around binary"
+    fitting = surroundings(repeated.where(F.col("n") <= COMMON))
+    common, spans = surroundings(repeated.where(F.col("n") > COMMON)).checkpoint(), copied
+    for width in (*WIDTHS, None):
+        if not common.head(1):
+            break
+        alike = common.withColumn("alike", F.md5("around"))
+        kinds = alike.groupBy("anchor", "alike").agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "at", "start", "around")).alias("one"))
+        kinds = kinds.checkpoint()
+        whole = alike.join(kinds.where(F.col("n") > 1).select("anchor", "alike"), ["anchor", "alike"])
+        spans = spans.union(whole.select("id", "key", "start", F.col("start") + F.length("around")))
+        if width:
+            parts = kinds.select("anchor", "one.*").mapInPandas(_cut_parts(width), around).checkpoint()
+            sizes = parts.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+            parts = parts.join(sizes, "anchor").checkpoint()
+            fitting = fitting.union(parts.where(F.col("n") <= COMMON).drop("n"))
+            common = parts.where(F.col("n") > COMMON).drop("n")
     indexed = (
-        suspects(repeated.where(F.col("n") <= COMMON))
-        .mapInPandas(_cut_surroundings, "anchor long, id long, key long, start int, around binary")
+        fitting.drop("at")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInPandas(_search, "id long, key long, start int, stop int")
     )
-    strings = suspects(repeated.where(F.col("n") > COMMON)).mapInPandas(_hash_strings, "string long, id long, key long, start int")
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    counted = strings.join(again, "string", "left_semi").select("id", "key", "start", (F.col("start") + LENGTH).alias("stop"))
-    spans = indexed.union(counted).union(copied).groupBy("id", "key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = indexed.union(spans).groupBy("id", "key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
