@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import hierarchy, layout
-from ledgerlens.plans import ledger, metadata, reports, scalars, windowed
+from ledgerlens.plans import activity, ledger, metadata, reports, scalars, versions, windowed
 from ledgerlens.plans.report_run import run_reports
 from ledgerlens.sources.sinks import save_table
 from ledgerlens.sources.tables import read_table
@@ -391,18 +391,39 @@ def account_history_lookup(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_account_balances(spark: SparkSession, location: str) -> DataFrame:
-    return ledger_streams.account_balances(spark, location)
+    return save_table(ledger_streams.account_balances(spark, location), "stream_account_balances")
 
 
 def stream_latest_transaction(spark: SparkSession, location: str) -> DataFrame:
-    return ledger_streams.latest_per_account(spark, location)
+    return save_table(ledger_streams.latest_per_account(spark, location), "stream_latest_transaction")
 
 
 def stream_daily_totals(spark: SparkSession, location: str) -> DataFrame:
-    return ledger_streams.daily_totals(spark, location)
+    return save_table(ledger_streams.daily_totals(spark, location), "stream_daily_totals")
 
 
 def stream_duplicate_alerts(spark: SparkSession, location: str) -> DataFrame:
-    return ledger_streams.duplicate_alerts(spark, location)
+    return save_table(ledger_streams.duplicate_alerts(spark, location), "stream_duplicate_alerts")
 
 
+def stream_invoice_settlement(spark: SparkSession, location: str) -> DataFrame:
+    return save_table(ledger_streams.invoice_settlement(spark, location), "stream_invoice_settlement")
+
+
+# ---------------------------------------------------------------- behaviour over time
+
+
+def unusual_amounts(spark: SparkSession, location: str) -> DataFrame:
+    return activity.unusual_amounts(_txns(spark, location))
+
+
+def monthly_balances(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
+    return activity.monthly_balances(_txns(spark, location), as_of)
+
+
+def account_retention(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
+    return activity.account_retention(_txns(spark, location), as_of)
+
+
+def current_transactions(spark: SparkSession, location: str) -> DataFrame:
+    return save_table(versions.current_versions(_txns(spark, location)), "current_transactions")

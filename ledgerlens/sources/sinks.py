@@ -1,19 +1,51 @@
 """Writing results as tables.
 
-Each write goes to a folder made fresh for the run and the catalog table is
-then pointed at it, so a rerun after a stop replaces the table with one
-complete copy and never deletes earlier output.
+Each write goes to a folder made fresh for the run, and the catalog table is
+then pointed at it in one step.  A stop at any moment leaves the earlier table
+readable, a rerun replaces it with one complete copy, and no earlier output is
+deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerlens.session import fresh_folder
 
 
+def _layout(spark: SparkSession, name: str) -> list[tuple]:
+    """Columns of a table with their types and whether it is bucketed by them."""
+    return [(column.name, column.dataType, column.isBucket) for column in spark.catalog.listColumns(name)]
+
+
+def point_table(spark: SparkSession, name: str, staged: str, path: str) -> None:
+    """Make ``name`` read the folder of the table ``staged``, whose entry in the catalog goes."""
+    if spark.catalog.tableExists(name) and _layout(spark, name) == _layout(spark, staged):
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        spark.sql(f"DROP TABLE `{staged}`")
+        return
+    # A table with other columns can't be switched, only replaced.
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.sql(f"ALTER TABLE `{staged}` RENAME TO `{name}`")
+
+
+def _write(df: DataFrame, name: str, bucket_by: str | None = None, buckets: int | None = None) -> str:
+    """Write ``df`` to a fresh folder, make table ``name`` read it and return the folder."""
+    spark = df.sparkSession
+    path, staged = fresh_folder(spark, "tables", name), f"{name}__staged"
+    # What a stopped run has left; the entry names a folder of its own, which stays.
+    spark.sql(f"DROP TABLE IF EXISTS `{staged}`")
+    writer = df.write.format("parquet").option("path", path)
+    if bucket_by:
+        writer = writer.bucketBy(buckets or 64, bucket_by)
+    writer.saveAsTable(staged)
+    point_table(spark, name, staged, path)
+    return path
+
+
 def save_table(
     df: DataFrame,
     name: str,
@@ -27,23 +59,12 @@ def save_table(
     column so equality lookups and joins on it read one bucket.  ``order``
     re-applies a report's row order to the returned DataFrame.
     """
-    spark = df.sparkSession
-    path = fresh_folder(spark, "tables", name)
-    written = f"{name}__{path.rsplit('-', 1)[-1]}"
-    writer = df.write.format("parquet").option("path", path)
-    if bucket_by:
-        writer = writer.bucketBy(buckets or 64, bucket_by)
-    # The earlier table stays in place until the new one is written.
-    writer.saveAsTable(written)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.sql(f"ALTER TABLE `{written}` RENAME TO `{name}`")
-    table = spark.table(name)
+    _write(df, name, bucket_by, buckets)
+    table = df.sparkSession.table(name)
     return table.orderBy(*order) if order else table
 
 
 def save_folder(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """Write ``df`` as Parquet files in a fresh folder; return it read back and the folder."""
-    spark = df.sparkSession
-    path = fresh_folder(spark, "folders", name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), path
+    """Like ``save_table``, also returning the folder, for readers that go by path."""
+    path = _write(df, name)
+    return df.sparkSession.table(name), path

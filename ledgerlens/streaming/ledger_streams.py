@@ -27,7 +27,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
@@ -292,3 +292,61 @@ def duplicate_alerts(
     return table.filter(F.col("repetitions") >= min_count).select(
         "account_id", "amount", "day", F.col("repetitions").cast("bigint").alias("repetitions")
     )
+
+
+def _settled_at() -> Column:
+    """The earliest payment time at which the dated payments so far cover the invoice amount."""
+    paid_by = F.struct(
+        F.lit(0).cast("decimal(38,2)").alias("total"),
+        F.lit(None).cast("timestamp_ntz").alias("last"),
+        F.lit(None).cast("timestamp_ntz").alias("settled"),
+    )
+
+    def settled(so_far: Column) -> Column:
+        return F.coalesce(so_far["settled"], F.when(so_far["total"] >= F.col("invoice.amount"), so_far["last"]))
+
+    def add(so_far: Column, payment: Column) -> Column:
+        # Payments of one time count together, so the total is judged when the time moves on.
+        moved = payment["created_at"] > so_far["last"]
+        return F.struct(
+            (so_far["total"] + payment["amount"]).cast("decimal(38,2)").alias("total"),
+            payment["created_at"].alias("last"),
+            F.when(moved, settled(so_far)).otherwise(so_far["settled"]).alias("settled"),
+        )
+
+    return F.aggregate(F.array_sort("payments"), paid_by, add, settled)
+
+
+def invoice_settlement(
+    spark: SparkSession, location: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Per invoice: what was paid and when that covered its amount, kept current from invoices and payments.
+
+    Both streams feed one state per invoice id, which waits for whichever side
+    comes later and never expires: the invoice's own row, its paid total and
+    its dated payments.  An id appears once its invoice has arrived.
+    """
+    nothing = F.lit(None)
+    payment = F.struct("created_at", "amount").alias("payment")
+    invoices = read_stream(spark, location, "invoices", max_files_per_trigger)
+    payments = read_stream(spark, location, "payments", max_files_per_trigger).filter(F.col("invoice_id").isNotNull())
+    paid = payments.select("invoice_id", nothing.cast("struct<amount:decimal(18,2),user_id:string,status:string>").alias("invoice"), payment)
+    sent = invoices.select(
+        F.col("id").alias("invoice_id"),
+        F.struct("amount", "user_id", "status").alias("invoice"),
+        nothing.cast(paid.schema["payment"].dataType).alias("payment"),
+    )
+    counts = F.col("payment.created_at").isNotNull() & F.col("payment.amount").isNotNull()
+    updates = (
+        sent.union(paid)
+        .groupBy("invoice_id")
+        .agg(
+            F.max("invoice").alias("invoice"),
+            F.coalesce(F.sum("payment.amount"), F.lit(0)).cast("decimal(38,2)").alias("paid"),
+            F.collect_list(F.when(counts, F.col("payment"))).alias("payments"),
+        )
+        .filter(F.col("invoice").isNotNull())
+        .select("invoice_id", "invoice.user_id", "invoice.status", "invoice.amount", "paid", _settled_at().alias("settled_at"))
+    )
+    changes = run_upsert_stream(updates, "invoice_settlement", table_path(location, "invoices"), ["invoice_id"])
+    return _stream_table(spark, changes, updates.schema, ["invoice_id"], "latest")
