@@ -8,20 +8,27 @@ table first and return the table as read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import hierarchy, layout
-from ledgerlens.plans import activity, ledger, metadata, reports, scalars, versions, windowed
+from ledgerlens.plans import activity, forecast, ledger, loading, metadata, reports, scalars, versions, windowed
+from ledgerlens.plans import risk_history as history
 from ledgerlens.plans.report_run import run_reports
 from ledgerlens.sources.sinks import save_table
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import LEDGER_SCHEMAS, read_table, read_tables
 from ledgerlens.streaming import ledger_streams
 
 # The moment the reports treat as "now", and the lower date bound of the
 # recent-activity queries.
 AS_OF = "2026-04-01 00:00:00"
 SINCE = "2026-01-01 00:00:00"
+# The moment up to which the payment forecast knows the ledger, and the dates of the risk history.
+FORECAST_AS_OF = "2026-01-01 00:00:00"
+HISTORY_DATES = history.month_starts((2023, 2), (2026, 4))
 CONTAINS_PATTERN = {"priority": "urgent", "tags": ["intl"]}
 
 
@@ -427,3 +434,22 @@ def account_retention(spark: SparkSession, location: str, as_of: str = AS_OF) ->
 
 def current_transactions(spark: SparkSession, location: str) -> DataFrame:
     return save_table(versions.current_versions(_txns(spark, location)), "current_transactions")
+
+
+def payment_forecast(spark: SparkSession, location: str, as_of: str = FORECAST_AS_OF) -> DataFrame:
+    return forecast.payment_forecast(*read_tables(spark, location, "invoices", "payments"), as_of)
+
+
+def risk_history(spark: SparkSession, location: str, dates: Sequence[str | datetime] = HISTORY_DATES) -> DataFrame:
+    """Put the risks at ``dates`` into the history table and return their rows."""
+    tables = read_tables(spark, location, "users", "invoices", "companies", "accounts", "txns")
+    found = history.risk_history(*tables, dates)
+    return history.keep_history(spark, found).join(found.select("as_of"), "as_of", "left_semi")
+
+
+def ledger_load(spark: SparkSession, location: str) -> DataFrame:
+    """Publish all ledger tables, set rows with broken links aside and return the count of each link."""
+    tables = loading.publish({name: read_table(spark, location, name) for name in LEDGER_SCHEMAS})
+    counts, review = loading.check_links(tables)
+    save_table(review, "ledger_review")
+    return save_table(counts, "ledger_links")
