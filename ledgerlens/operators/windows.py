@@ -11,10 +11,9 @@ order that is cut into blocks of similar size instead:
    that tie on every key (a group of identical copies) split across blocks.
 2. Per-block row counts (one row per block) give each block's offset, which
    turns a row's position inside its block into its global row index.
-3. Neighbour values (lag, lead, moving frames) are an equi-join on the
-   shifted index.  Per-key running sums, ranks and first/last values are
-   computed inside each block and corrected across block borders with a
-   table of one or two rows per block.
+3. Neighbour values (lag, lead, moving frames), per-key running sums, ranks
+   and first/last values are computed inside each block and corrected across
+   block borders with a table of a few values per block.
 
 Every broadcast side is bounded by the number of blocks, not by the data.
 """
@@ -96,8 +95,20 @@ def with_row_index(
     return indexed, running
 
 
-def _shifted(indexed: DataFrame, value: str, by: int, alias: str) -> DataFrame:
-    return indexed.select((F.col(INDEX) + by).alias(INDEX), F.col(value).alias(alias), F.lit(True).alias(alias + "_hit"))
+def _with_values_before(b: DataFrame, value: str, k: int) -> DataFrame:
+    """Add ``_before`` to each block's rows: the last ``k`` values of the rows before the block, in order."""
+    spark = b.sparkSession
+    sizes = b.groupBy(BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+    ends = b.join(F.broadcast(sizes), BLOCK).filter(F.col(POS) >= F.col("_n") - k)
+    held: dict[int, list] = {}
+    for row in sorted(ends.select(BLOCK, POS, value).collect(), key=lambda r: (r[BLOCK], r[POS])):  # k rows per block
+        held.setdefault(row[BLOCK], []).append(row[value])
+    carry, before = [], []
+    for block, values in held.items():
+        before.append((block, carry))
+        carry = [*carry, *values][-k:]
+    table = spark.createDataFrame(before, f"{BLOCK} int, _before array<{b.schema[value].dataType.simpleString()}>")
+    return b.join(F.broadcast(table), BLOCK)
 
 
 def global_lag(
@@ -105,21 +116,24 @@ def global_lag(
     out: str = "previous_value", blocks: int | None = None,
 ) -> DataFrame:
     """Value of the previous row in one global order; ``default`` only on the first row."""
-    indexed, _ = with_row_index(df, order, blocks)
-    prev = _shifted(indexed, value, 1, out)
-    joined = indexed.join(prev, INDEX, "left")
-    fill = default if default is not None else F.lit(None)
-    result = F.when(F.col(out + "_hit").isNull(), fill.cast(df.schema[value].dataType)).otherwise(F.col(out))
-    return joined.withColumn(out, result).drop(out + "_hit")
+    b = _with_values_before(ordered_blocks(df, order, blocks), value, 1)
+    fill = (default if default is not None else F.lit(None)).cast(df.schema[value].dataType)
+    in_block = F.lag(value).over(W.partitionBy(BLOCK).orderBy(POS))
+    previous = F.when(F.col(POS) > 0, in_block).when(F.size("_before") > 0, F.get("_before", F.lit(0))).otherwise(fill)
+    return b.withColumn(out, previous).drop("_before", BLOCK, POS)
 
 
 def global_lead(
     df: DataFrame, order: Sequence[Column], value: str, out: str = "next_value", blocks: int | None = None
 ) -> DataFrame:
     """Value of the next row in one global order; null on the last row."""
-    indexed, _ = with_row_index(df, order, blocks)
-    nxt = _shifted(indexed, value, -1, out)
-    return indexed.join(nxt, INDEX, "left").drop(out + "_hit")
+    b = ordered_blocks(df, order, blocks)
+    firsts = sorted(tuple(row) for row in b.filter(F.col(POS) == 0).select(BLOCK, F.struct(value)).collect())  # one row per block
+    after = [(block, then[1][0]) for (block, _), then in zip(firsts, firsts[1:])]
+    table = df.sparkSession.createDataFrame(after, f"{BLOCK} int, _after {df.schema[value].dataType.simpleString()}")
+    in_block = W.partitionBy(BLOCK).orderBy(POS)
+    following = F.when(F.lead(F.lit(True)).over(in_block), F.lead(value).over(in_block)).otherwise(F.col("_after"))
+    return b.join(F.broadcast(table), BLOCK, "left").withColumn(out, following).drop("_after", BLOCK, POS)
 
 
 def global_moving_mean(
@@ -127,15 +141,19 @@ def global_moving_mean(
     out: str = "moving_avg", blocks: int | None = None,
 ) -> DataFrame:
     """Mean of the non-null values of this row and the ``preceding`` rows before it."""
-    indexed, _ = with_row_index(df, order, blocks)
-    copies = None
-    for step in range(preceding + 1):
-        part = indexed.select((F.col(INDEX) + step).alias(INDEX), F.col(value).alias("_v"))
-        copies = part if copies is None else copies.unionByName(part)
-    frames = copies.groupBy(INDEX).agg(F.sum("_v").alias("_s"), F.count("_v").alias("_c"))
+    b = _with_values_before(ordered_blocks(df, order, blocks), value, max(preceding, 1))
+    frame = W.partitionBy(BLOCK).orderBy(POS).rowsBetween(-preceding, 0)
+    # The first rows of a block also take the last values before it.
+    taken = F.least(F.greatest(F.lit(preceding) - F.col(POS), F.lit(0)), F.size("_before")).cast("int")
+    earlier = F.filter(F.slice("_before", F.size("_before") - taken + 1, taken), lambda x: x.isNotNull())
+    total = F.coalesce(F.sum(value).over(frame), F.lit(0)) + F.aggregate(
+        earlier, F.lit(0).cast("decimal(38,2)"), lambda so_far, x: (so_far + x).cast("decimal(38,2)")
+    )
+    count = F.count(value).over(frame) + F.size(earlier)
     # Sum of cents over the count in cents: the mean as one correctly rounded double.
     mean = (F.col("_s") * 100).cast("double") / (F.col("_c") * 100).cast("double")
-    return indexed.join(frames, INDEX).withColumn(out, F.when(F.col("_c") > 0, mean)).drop("_s", "_c")
+    summed = b.withColumns({"_s": total, "_c": count})
+    return summed.withColumn(out, F.when(F.col("_c") > 0, mean)).drop("_s", "_c", "_before", BLOCK, POS)
 
 
 def ntile_from_index(index: str | Column, rows: int, buckets: int) -> Column:

@@ -26,7 +26,6 @@ from ledgerlens.functions.columns import (
     truncate_time,
     weekday_sunday_zero,
 )
-from ledgerlens.operators.relational import null_safe_key_columns, skew_aware_join
 from ledgerlens.plans.reports import duplicate_groups
 
 # ---------------------------------------------------------------- aggregations
@@ -194,7 +193,7 @@ def account_transactions(accounts: DataFrame, txns: DataFrame) -> DataFrame:
     """Each account's name with the amount and time of every one of its transactions."""
     names = accounts.select(F.col("id").alias("account_id"), "name")
     rows = txns.select("account_id", "amount", "created_at")
-    return skew_aware_join(rows, names, "account_id").select("name", "amount", "created_at")
+    return rows.join(names, "account_id").select("name", "amount", "created_at")
 
 
 def transactions_per_account_name(accounts: DataFrame, txns: DataFrame) -> DataFrame:
@@ -217,13 +216,13 @@ def names_with_amounts_full(accounts: DataFrame, txns: DataFrame) -> DataFrame:
     Written as transactions left-joined to accounts (matches and orphan
     transactions) plus accounts that no transaction names (an anti join
     against the distinct account ids).  Both parts tolerate a hot account:
-    the left join spreads it over salted tasks, which a full outer join
-    cannot, and the anti join only sees one row per account.
+    Spark splits it in a left join, not in a full outer one, and the anti join
+    only sees one row per account.
     """
     names = accounts.select(F.col("id").alias("_aid"), "name")
     amounts = txns.select("account_id", "amount")
     by_account = names.withColumnRenamed("_aid", "account_id")
-    matched = skew_aware_join(amounts, by_account, "account_id", how="left").select("name", "amount")
+    matched = amounts.join(by_account, "account_id", "left").select("name", "amount")
     used = txns.select(F.col("account_id").alias("_used")).distinct()
     unused = names.join(used, names["_aid"] == used["_used"], "left_anti").select(
         "name", F.lit(None).cast("decimal(18,2)").alias("amount")
@@ -244,7 +243,7 @@ def user_account_amounts_since(
     holdings = accounts.select(F.col("id").alias("account_id"), F.col("user_id"), "number")
     people = users.select(F.col("id").alias("user_id"), "name")
     owned = holdings.join(people, "user_id").select("account_id", "name", "number")
-    return skew_aware_join(recent, owned, "account_id").select("name", "number", "amount")
+    return recent.join(owned, "account_id").select("name", "number", "amount")
 
 
 def user_portfolio_summary(users: DataFrame, accounts: DataFrame, txns: DataFrame) -> DataFrame:
@@ -310,15 +309,12 @@ def duplicate_transaction_rows(txns: DataFrame, min_count: int = 2) -> DataFrame
     """The individual rows of same-account, same-amount, same-day groups of at least ``min_count``.
 
     Groups are counted with a partial aggregation first; only the qualifying
-    groups are joined back to the rows, null keys matching null keys, with a
-    large group spread over salted tasks.
+    groups are joined back to the rows, null keys matching null keys.
     """
     keys = ["account_id", "amount", "day"]
-    groups, on = null_safe_key_columns(duplicate_groups(txns, min_count), keys)
-    rows, _ = null_safe_key_columns(
-        txns.select("id", "account_id", "amount", "type", "created_at", F.to_date("created_at").alias("day")), keys
-    )
-    joined = skew_aware_join(rows, groups.select(*on, "repetitions"), on)
+    groups = duplicate_groups(txns, min_count).select(*[F.col(key).alias(f"_{key}") for key in keys], "repetitions")
+    rows = txns.select("id", "account_id", "amount", "type", "created_at", F.to_date("created_at").alias("day"))
+    joined = rows.join(groups, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
     return joined.select("id", "account_id", "amount", "type", "created_at", "repetitions")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
 from ledgerlens.functions.columns import signed_amount
-from ledgerlens.operators.relational import skew_aware_join
 from ledgerlens.operators.windows import (
     global_lag,
     global_lead,
@@ -106,8 +105,7 @@ def earlier_amount_stats(txns: DataFrame, blocks: int | None = None) -> DataFram
 
     Rows are reduced to one per (account, time) first; a per-account running
     sum over those, minus the row's own time, gives the strictly-earlier
-    figures, which are joined back by (account, time), a large group of
-    identical times spread over salted tasks.
+    figures, which are joined back by (account, time).
     """
     dated = txns.filter(F.col("account_id").isNotNull() & F.col("created_at").isNotNull())
     per_time = dated.groupBy("account_id", "created_at").agg(
@@ -122,7 +120,7 @@ def earlier_amount_stats(txns: DataFrame, blocks: int | None = None) -> DataFram
         F.when(earlier_amounts > 0, F.col("cum__s") - F.coalesce(F.col("_s"), F.lit(0))).alias("earlier_total"),
     )
     rows = txns.select("id", "account_id", "created_at", "amount")
-    joined = skew_aware_join(rows, earlier, ["account_id", "created_at"], how="left")
+    joined = rows.join(earlier, ["account_id", "created_at"], "left")
     return joined.select(
         "id",
         "account_id",
@@ -136,7 +134,7 @@ def earlier_amount_stats(txns: DataFrame, blocks: int | None = None) -> DataFram
 def customer_rank(txns: DataFrame, dense: bool = False, blocks: int | None = None) -> DataFrame:
     """Customers by total amount, highest first; ``rank`` leaves gaps after ties, ``dense_rank`` does not."""
     totals = customer_totals(txns, "total")
-    ranked, _ = value_ranks(totals, "total", descending=True, blocks=blocks)
+    ranked, _ = value_ranks(totals, "total", descending=True, tiebreak=[F.col("customer_id")], blocks=blocks)
     name = "dense_rank" if dense else "rank"
     return ranked.select("customer_id", "total", F.col("_dense_rank" if dense else "_rank").alias(name))
 
@@ -154,7 +152,7 @@ def customer_quartiles(txns: DataFrame, buckets: int = 4, blocks: int | None = N
 def customer_percent_rank(txns: DataFrame, blocks: int | None = None) -> DataFrame:
     """Customers by total amount ascending: (rank - 1) / (customers - 1), 0 for a single customer."""
     totals = customer_totals(txns, "total")
-    ranked, rows = value_ranks(totals, "total", descending=False, blocks=blocks)
+    ranked, rows = value_ranks(totals, "total", descending=False, tiebreak=[F.col("customer_id")], blocks=blocks)
     pct = (F.col("_rank") - 1).cast("double") / F.lit(float(max(rows - 1, 1)))
     return ranked.select("customer_id", "total", (pct if rows > 1 else F.lit(0.0)).alias("percent_rank"))
 

@@ -98,3 +98,9 @@ def test_top_accounts_limits_candidates_before_the_single_task(spark):
     plan = _plan(reports.top_accounts_by_balance(read_table(spark, location, "accounts"), read_table(spark, location, "txns")))
     partial = plan.index("WindowGroupLimit")
     assert "Partial" in plan[partial:] and plan.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("name", ["window_moving_average", "window_lag_delta", "window_lead"])
+def test_neighbours_need_no_join_of_the_rows_with_themselves(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
