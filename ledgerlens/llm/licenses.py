@@ -1,7 +1,8 @@
 """License notices in texts by an exact set-similarity join.
 
 Each line of a text is a block, and a block matches a license template when it
-holds at least the threshold share of the template's words.  Words are ordered
+holds at least the threshold share of the template's words, with all of those
+that tell it from similar ones, such as a version.  Words are ordered
 by how many blocks of the whole corpus hold them, rarest first.  Only blocks
 with one of a template's rarest words (its prefix) can reach the threshold, and
 of these only blocks with enough words, and enough of them behind the first
@@ -43,6 +44,27 @@ TEMPLATES = {
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
     "cc-by-sa": "Creative Commons Attribution-ShareAlike 4.0 International License",
     "public-domain": "This work has been dedicated to the public domain",
+    "gpl-2.0": "licensed under the GNU General Public License, version 2",
+    "lgpl": "under the terms of the GNU Lesser General Public License",
+    "agpl": "under the terms of the GNU Affero General Public License",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+}
+
+#: Words that a block must hold to have a template's label.
+TELLING = {
+    "apache-2.0": "apache 2",
+    "mit": "mit",
+    "gpl-3.0": "gnu 3",
+    "gpl-2.0": "gnu 2",
+    "gpl-notice": "gnu",
+    "lgpl": "lesser",
+    "agpl": "affero",
+    "mpl-2.0": "mozilla 2",
+    "cc-by-nc": "by nc",
+    "cc-by-sa": "sharealike",
+    "public-domain": "public domain",
+    "unlicense": "unencumbered",
 }
 
 #: Bytes as words hold them: A-Z in lower case, and everything but digits, letters and non-ASCII as a space.
@@ -124,9 +146,12 @@ def word_order(docs: DataFrame, text_col: str, templates: dict[str, str]) -> dic
 
 
 def matching_blocks(
-    held: tuple[np.ndarray, np.ndarray], order: dict[bytes, int], template: list[int], threshold: float
+    held: tuple[np.ndarray, np.ndarray], order: dict[bytes, int], template: list[int], threshold: float, telling: list[int]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Lines that hold at least ``threshold`` of a template, given as its words' sorted numbers, and the share held."""
+    """Lines that hold at least ``threshold`` of a template and all its ``telling`` words, and the share held.
+
+    Words are given by their numbers, a template's in order.
+    """
     line, word = held
     need = int(np.ceil(threshold * len(template) - 1e-9))
     place = np.full(len(order), -1)
@@ -138,7 +163,10 @@ def matching_blocks(
     in_prefix = (at >= 0) & (at <= len(template) - need)
     candidates = np.unique(line[in_prefix & (size >= need) & (behind >= need)])
     shared = np.bincount(np.searchsorted(candidates, line[(at >= 0) & np.isin(line, candidates)]), minlength=len(candidates))
-    return candidates[shared >= need], shared[shared >= need] / len(template)
+    found = shared >= need
+    for own in telling:
+        found &= np.isin(candidates, line[word == own])
+    return candidates[found], shared[found] / len(template)
 
 
 def phrase_places(words: Words, phrase: str) -> tuple[np.ndarray, np.ndarray]:
@@ -159,6 +187,7 @@ def scanner(
     templates: dict[str, str] = TEMPLATES,
     phrases: dict[str, str] = PHRASES,
     threshold: float = 0.8,
+    telling: dict[str, str] = TELLING,
 ) -> Callable[[Column], Column]:
     """A column function that finds license notices in whole texts; ``order`` comes from ``word_order``.
 
@@ -168,6 +197,7 @@ def scanner(
     Lines and words are counted from 0.  Null and empty texts have none.
     """
     sets = {label: sorted(order[word] for word in _set_of(text)) for label, text in templates.items()}
+    must = {label: [order[word] for word in _set_of(telling.get(label, ""))] for label in templates}
     reach = max((len(list(chain.from_iterable(block_words(text)))) for text in templates.values()), default=1)
 
     def scan(texts: list[str | None]) -> pd.DataFrame:
@@ -181,7 +211,7 @@ def scanner(
         first_line = np.searchsorted(words.line_text, np.arange(len(texts)))
         for found, held in ((blocks, _held(words, order)), (runs, _held(_with_next(words, reach), order))):
             for label, template in sets.items():
-                for line, share in zip(*matching_blocks(held, order, template, threshold), strict=True):
+                for line, share in zip(*matching_blocks(held, order, template, threshold, must[label]), strict=True):
                     text = words.line_text[line]
                     found[text].append((label, int(line - first_line[text]), float(share)))
         return pd.DataFrame({"n_words": words.sizes, "places": places, "blocks": blocks, "runs": runs})

@@ -29,6 +29,8 @@ from ledgerlens.session import ensure_checkpoint_dir
 SAMPLE, LIST, CENTROIDS = 20_000, 100, 8_192
 #: Most lists that hold one vector, and how much farther than the nearest those that hold it or are read may be.
 COPIES, COPY_RATIO, PROBE_RATIO = 4, 1.1, 1.6
+#: Vectors in the lists that a search reads however far they are: one beside a centroid has no use for ratios to its distance.
+ENOUGH = 4 * LIST
 #: Vectors of a list and searches in it that meet in one group.
 BLOCK = 4_000
 
@@ -45,8 +47,11 @@ class CentroidGraph:
     centroids: np.ndarray
     near: np.ndarray
 
-    def nearest(self, vectors: np.ndarray, count: int, ratio: float) -> list[np.ndarray]:
-        """For each unit vector up to ``count`` near centroids, none farther than ``ratio`` times the nearest."""
+    def nearest(self, vectors: np.ndarray, count: int, ratio: float, sizes: np.ndarray | None = None) -> list[np.ndarray]:
+        """For each unit vector up to ``count`` near centroids, none farther than ``ratio`` times the nearest.
+
+        With the ``sizes`` of their lists, farther ones too until these hold ``ENOUGH`` vectors.
+        """
         n, k = len(vectors), len(self.centroids)
         width = min(k, max(count, 8))
         # The walk leads to a few nearest ones; for many, all are compared.
@@ -69,7 +74,11 @@ class CentroidGraph:
             found[going], score[going] = new, np.take_along_axis(values, top, axis=1)
             going = going[changed]
         far = np.sqrt(np.maximum(0, 2 - 2 * score[:, :count]))
-        return [own[own_far <= ratio * own_far[0] + 1e-6] for own, own_far in zip(found[:, :count], far, strict=True)]
+        found = found[:, :count]
+        kept = far <= ratio * far[:, :1] + 1e-6
+        if sizes is not None:
+            kept |= np.cumsum(sizes[found], axis=1) - sizes[found] < ENOUGH
+        return [own[own_kept] for own, own_kept in zip(found, kept, strict=True)]
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -150,20 +159,24 @@ def nearest_neighbours(
     graph = fit_centroids(_units(np.stack(drawn.to_numpy())), min(CENTROIDS, entries.count() // LIST))
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
 
-    def lists(most: int, ratio: float) -> Column:
+    def lists(most: int, ratio: float, sizes: np.ndarray | None = None) -> Column:
         @F.pandas_udf("array<int>")
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for batch in batches:
                 out: list[np.ndarray] = []
                 for start in range(0, len(batch), 1000):
-                    out += shared.value.nearest(_units(np.stack(batch.iloc[start : start + 1000].to_numpy())), most, ratio)
+                    out += shared.value.nearest(_units(np.stack(batch.iloc[start : start + 1000].to_numpy())), most, ratio, sizes)
                 yield pd.Series(out)
 
         return F.explode(run("vector"))
 
-    asked = rows.where("asks").select("id", "vector")
-    searches = asked.groupBy("vector").agg(F.min("id").alias("entry")).select("entry", "vector", lists(lists_read(len(graph.centroids)), PROBE_RATIO).alias("list"))
     posted = entries.select("entry", "vector", lists(COPIES, COPY_RATIO).alias("list")).checkpoint()
+    sizes = np.zeros(len(graph.centroids), np.int64)
+    for row in posted.groupBy("list").count().collect():  # at most one row for each centroid
+        sizes[row["list"]] = row["count"]
+    asked = rows.where("asks").select("id", "vector")
+    near = lists(lists_read(len(sizes)), PROBE_RATIO, sizes).alias("list")
+    searches = asked.groupBy("vector").agg(F.min("id").alias("entry")).select("entry", "vector", near)
     searches = searches.checkpoint()
     # At most one row for each centroid on either side.
     blocks = lambda table, name: table.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))

@@ -255,7 +255,8 @@ def test_license_blocks_match_all_pairs(spark, threshold):
         blocks = licenses.block_words(texts[row["doc_id"]])
         words = [word for block in blocks for word in block]
         sets = {label: set(sum(licenses.block_words(text), [])) for label, text in licenses.TEMPLATES.items()}
-        want = {(label, i) for label, own in sets.items() for i, block in enumerate(blocks) if len(own & set(block)) >= threshold * len(own) - 1e-9}
+        must = {label: set(licenses.TELLING.get(label, "").encode().split()) for label in sets}
+        want = {(label, i) for label, own in sets.items() for i, block in enumerate(blocks) if len(own & set(block)) >= threshold * len(own) - 1e-9 and must[label] <= set(block)}
         assert {(b["label"], b["line"]) for b in row["x"]["blocks"]} == want
         phrases = {(label, i) for phrase, label in licenses.PHRASES.items() for i in range(len(words)) if words[i : i + phrase.count(" ") + 1] == phrase.encode().split()}
         assert {(p["label"], p["word"]) for p in row["x"]["places"]} == phrases and row["x"]["n_words"] == len(words)
@@ -272,3 +273,31 @@ def test_wrapped_license_notices_are_found(spark):
     scan = licenses.scanner(licenses.word_order(docs, "text", licenses.TEMPLATES))
     got = {r["doc_id"]: {x["label"] for x in r["x"]["runs"]} for r in docs.select("doc_id", scan("text").alias("x")).collect()}
     assert got == {i: {label} for i, label in enumerate(texts)} | {8: set(), 9: set(), 10: set()}
+
+
+def test_similar_licenses_are_told_apart(spark):
+    texts = {
+        "Licensed under CC BY 4.0": set(),
+        "Licensed under CC BY-NC 4.0": {"cc-by-nc"},
+        "Creative Commons Attribution 4.0 International License": set(),
+        "licensed under the GNU General Public License, version 2": {"gpl-2.0"},
+        "licensed under the GNU General Public License, version 3": {"gpl-3.0"},
+        "Released under the BSD License": set(),
+        "under the terms of the GNU Lesser General Public License": {"lgpl"},
+    }
+    docs = documents(spark, list(enumerate(texts)))
+    scan = licenses.scanner(licenses.word_order(docs, "text", licenses.TEMPLATES))
+    got = {r["doc_id"]: {x["label"] for x in r["x"]["runs"]} for r in docs.select("doc_id", scan("text").alias("x")).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
+def test_a_search_on_a_centroid_finds_enough(spark):
+    rng = np.random.default_rng(8)
+    # Tight groups of three far apart: the nearest list alone holds too few.
+    centers = rng.normal(size=(400, 16))
+    vectors = np.repeat(centers, 3, axis=0)
+    vectors[1::3] += 1e-4
+    vectors[2::3] -= 1e-4
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    counts = nearest_neighbours(table, F.col("vec_id") % 3 == 0).groupBy("query_id").count().collect()
+    assert len(counts) == 400 and {row["count"] for row in counts} == {5}
