@@ -190,7 +190,9 @@ def nearest_neighbours(
         left.groupBy(*group)
         .cogroup(right.toDF("entry", "vector", *group).groupBy(*group))
         .applyInPandas(lambda a, b: _search(a, b, count + 1), "query long, entry long, score double")
-        .distinct()
+        # A vector found in several lists can differ in its score's last digit.
+        .groupBy("query", "entry")
+        .agg(F.max("score").alias("score"))
     )
     best = Window.partitionBy("query").orderBy(F.desc("score"), "entry")
     found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= count + 1)

@@ -299,5 +299,6 @@ def test_a_search_on_a_centroid_finds_enough(spark):
     vectors[1::3] += 1e-4
     vectors[2::3] -= 1e-4
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
-    counts = nearest_neighbours(table, F.col("vec_id") % 3 == 0).groupBy("query_id").count().collect()
-    assert len(counts) == 400 and {row["count"] for row in counts} == {5}
+    found = nearest_neighbours(table, F.col("vec_id") % 3 == 0).groupBy("query_id").agg(F.count_distinct("vec_id").alias("n"))
+    counts = found.collect()
+    assert len(counts) == 400 and {row["n"] for row in counts} == {5}
