@@ -4,7 +4,8 @@ Metadata is parsed once per row with ``try_parse_json``; unparsable text
 gives null instead of failing the job.  Repeated object keys keep their last
 value, which needs ``spark.sql.variant.allowDuplicateKeys`` (see
 ``ledgerlens.session.enable_json_last_key_wins``).  Containment patterns are
-compiled into one ``Column`` predicate, evaluated inside the JVM.
+compiled into one ``Column`` predicate, evaluated inside the JVM.  Numbers are
+compared and indexed by one plain notation, whatever their size and spelling.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import let
+
 NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -26,9 +29,11 @@ def parse(doc: str | Column) -> Column:
     first of two array elements: then text behind it is an error too.
     """
     c = F.col(doc) if isinstance(doc, str) else doc
-    both = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
-    element = lambda i: F.try_variant_get(both, f"$[{i}]", "variant")
-    return F.when(element(1).isNotNull() & element(2).isNull(), element(0))
+    element = lambda both, i: F.try_variant_get(both, f"$[{i}]", "variant")
+    return let(
+        F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]"))),
+        lambda both: F.when(element(both, 1).isNotNull() & element(both, 2).isNull(), element(both, 0)),
+    )
 
 
 def key_path(*keys: str) -> str:
@@ -63,18 +68,25 @@ def field_text(v: Column, *keys: str) -> Column:
     )
 
 
-def compact_leaf(v: str | Column) -> Column:
-    """A scalar variant as compact JSON text, numbers without trailing zeros (``1e2`` prints ``100``)."""
-    c = F.col(v) if isinstance(v, str) else v
-    text = F.to_json(c)
-    floating = F.schema_of_variant(c).isin("DOUBLE", "FLOAT")
-    plain = F.regexp_replace(F.try_variant_get(c, "$", "decimal(38,10)").cast("string"), r"\.?0+$", "")
-    return F.when(floating, F.coalesce(plain, text)).otherwise(text)
+def _plain_number(text: Column) -> Column:
+    """A double's text (``-1.5E-11``, ``120.0``) in plain notation without trailing zeros."""
+    digits = F.regexp_replace(text, r"^-|\.|E.*$", "")
+    power = F.coalesce(F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int"), F.lit(0))
+    point = F.length(F.regexp_extract(text, r"^-?(\d+)", 1)) + power
+    placed = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.concat(F.rpad(digits, point, "0"), F.lit(".")))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits))))
+    )
+    short = F.rtrim(F.rtrim(placed, F.lit("0")), F.lit("."))
+    return F.when(text.startswith("-") & (short != "0"), F.concat(F.lit("-"), short)).otherwise(short)
 
 
-def _number_text(value: Any) -> str:
-    """A number in plain notation without trailing zeros, as postings print it."""
-    return format(Decimal(str(value)).normalize(), "f")
+def compact_leaf(v: str | Column) -> Column:
+    """A scalar variant as compact JSON text, numbers without trailing zeros (``1e2`` prints ``100``)."""
+    text = F.to_json(F.col(v) if isinstance(v, str) else v)
+    # Only doubles print an exponent or end in ".0"; strings start with a quote.
+    return let(text, lambda t: F.when(t.rlike(r"^-?\d.*(E|\.0$)"), _plain_number(t)).otherwise(t))
 
 
 def _kind(v: Column) -> Column:
@@ -111,8 +123,7 @@ def contains(v: Column, pattern: Any) -> Column:
     elif isinstance(pattern, bool):
         cond = (_kind(v) == "BOOLEAN") & (F.try_variant_get(v, "$", "boolean") == F.lit(pattern))
     elif isinstance(pattern, (int, float, Decimal)):
-        number = F.lit(Decimal(str(pattern))).cast("decimal(38,18)")
-        cond = _is_number(_kind(v)) & (F.try_variant_get(v, "$", "decimal(38,18)") == number)
+        cond = _is_number(_kind(v)) & (compact_leaf(v) == compact_leaf(F.parse_json(F.lit(str(pattern)))))
     elif isinstance(pattern, str):
         cond = (_kind(v) == "STRING") & (F.try_variant_get(v, "$", "string") == F.lit(pattern))
     else:
@@ -120,6 +131,11 @@ def contains(v: Column, pattern: Any) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def document_contains(doc: str | Column, pattern: Any) -> Column:
+    """``contains`` for JSON text, which is parsed once; false for null or unparsable text."""
+    return let(parse(doc), lambda v: contains(v, pattern))
+
+
 def _element_contains(sub: Any):
     def check(element: Column) -> Column:
         return contains(element, sub)
@@ -128,7 +144,7 @@ def _element_contains(sub: Any):
 
 
 def pattern_leaves(pattern: Any, path: str = "") -> list[tuple[str, str]]:
-    """The (path, compact JSON value) leaves of a pattern, array positions omitted."""
+    """The (path, JSON value) leaves of a pattern, array positions omitted and numbers as they are spelled."""
     if isinstance(pattern, dict):
         out = []
         for key, sub in pattern.items():
@@ -140,5 +156,5 @@ def pattern_leaves(pattern: Any, path: str = "") -> list[tuple[str, str]]:
             out.extend(pattern_leaves(sub, path))
         return out
     if isinstance(pattern, (int, float, Decimal)) and not isinstance(pattern, bool):
-        return [(path, _number_text(pattern))]
+        return [(path, str(pattern))]
     return [(path, json.dumps(pattern, separators=(",", ":"), ensure_ascii=False))]

@@ -19,7 +19,7 @@ from ledgerlens.plans import activity, forecast, ledger, loading, metadata, repo
 from ledgerlens.plans import risk_history as history
 from ledgerlens.plans.report_run import run_reports
 from ledgerlens.sources.sinks import save_table
-from ledgerlens.sources.tables import LEDGER_SCHEMAS, read_table, read_tables
+from ledgerlens.sources.tables import LEDGER_SCHEMAS, read_table, read_tables, table_version
 from ledgerlens.streaming import ledger_streams
 
 # The moment the reports treat as "now", and the lower date bound of the
@@ -357,9 +357,13 @@ def json_contains(spark: SparkSession, location: str) -> DataFrame:
 
 
 def json_contains_indexed(spark: SparkSession, location: str) -> DataFrame:
-    """Containment search narrowed through the metadata postings, rechecked exactly."""
+    """Containment search narrowed through the metadata postings, rechecked exactly.
+
+    The postings are written by the first search over the table's present files; later ones read them.
+    """
     txns = _txns(spark, location)
-    postings = layout.json_leaves(txns, "id", "metadata")
+    name = f"txns_metadata_postings_{table_version(spark, location, 'txns')}"
+    postings = spark.table(name) if spark.catalog.tableExists(name) else layout.json_postings(txns, name)
     return layout.contains_via_postings(txns, postings, "metadata", CONTAINS_PATTERN)
 
 

@@ -8,11 +8,14 @@ so a tree of depth ``d`` takes about ``log2(d) + 2`` rounds, each a join of
 the unplaced nodes with the node table.  A node whose chain reaches a
 missing parent is marked unreachable; when a round places and rules out
 nothing, the nodes left are in or under a cycle and are unreachable too.
-Every round's state is checkpointed, which keeps plans short.
+A round checkpoints only the nodes it worked on; those placed earlier stay
+where they were written.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +37,7 @@ def walk_levels(nodes: DataFrame, with_paths: bool = False, with_ancestors: bool
     label = F.coalesce(F.col("name"), F.lit(""))
     is_root = F.col("parent_id").isNull()
     no_text = F.lit(None).cast("array<string>")
-    state = nodes.select(
+    start = nodes.select(
         "id", "name", "parent_id",
         F.when(is_root, F.lit(PLACED)).otherwise(F.lit(PENDING)).alias("_state"),
         F.col("parent_id").alias("_up"),
@@ -47,21 +50,20 @@ def walk_levels(nodes: DataFrame, with_paths: bool = False, with_ancestors: bool
         (F.when(~is_root, F.array().cast("array<string>")) if with_ancestors else no_text).alias("_ids"),
         F.lit(False).alias("_changed"),
     ).checkpoint(eager=True)
-    rows = state.count()
-    while True:
-        up = state.select(
+    settled, pending = [start.filter(F.col("_state") != PENDING)], start.filter(F.col("_state") == PENDING)
+    left = pending.count()
+    while left:
+        up = reduce(DataFrame.unionByName, settled, pending).select(
             F.col("id").alias("_a"), F.col("_state").alias("_a_state"), F.col("_up").alias("_a_up"),
             F.col("_span").alias("_a_span"), F.col("level").alias("_a_level"), F.col("root_id").alias("_a_root"),
             F.col("path").alias("_a_path"), F.col("_names").alias("_a_names"),
             F.col("ancestors").alias("_a_ancestors"), F.col("_ids").alias("_a_ids"),
         )
-        pending = state.filter(F.col("_state") == PENDING)
-        settled = state.filter(F.col("_state") != PENDING).withColumn("_changed", F.lit(False))
         joined = pending.join(up, pending["_up"] == up["_a"], "left")
         placed = F.col("_a_state") == PLACED
         lost = F.col("_a").isNull() | (F.col("_a_state") == UNREACHABLE)
         jumping = ~placed & ~lost
-        stepped = joined.select(
+        state = joined.select(
             "id", "name", "parent_id",
             F.when(lost, F.lit(UNREACHABLE)).when(placed, F.lit(PLACED)).otherwise(F.lit(PENDING)).alias("_state"),
             F.when(jumping, F.col("_a_up")).otherwise(F.col("_up")).alias("_up"),
@@ -74,16 +76,17 @@ def walk_levels(nodes: DataFrame, with_paths: bool = False, with_ancestors: bool
             F.when(placed, F.concat(F.col("_a_ancestors"), F.array(F.col("_a")), F.col("_ids"))).alias("ancestors"),
             F.when(jumping, F.concat(F.col("_a_ids"), F.array(F.col("_a")), F.col("_ids"))).alias("_ids"),
             (~jumping).alias("_changed"),
-        )
-        state = settled.unionByName(stepped).checkpoint(eager=True)
+        ).checkpoint(eager=True)
         total, still_pending, changed = state.agg(
             F.count(F.lit(1)), F.count(F.when(F.col("_state") == PENDING, 1)), F.count(F.when(F.col("_changed"), 1))
         ).first()
-        if total != rows:
+        if total != left:
             raise ValueError("node ids repeat: every id must appear once")
-        if still_pending == 0 or changed == 0:
-            break  # done; with no change, what is left is in or under a cycle
-    return state.filter(F.col("_state") == PLACED).select(
+        settled.append(state.filter(F.col("_state") != PENDING))
+        pending, left = state.filter(F.col("_state") == PENDING), still_pending
+        if changed == 0:
+            break  # what is left is in or under a cycle
+    return reduce(DataFrame.unionByName, settled).filter(F.col("_state") == PLACED).select(
         "id", "name", "parent_id", F.col("level").cast("int").alias("level"), "root_id", "path", "ancestors"
     )
 

@@ -14,6 +14,7 @@ data is written:
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,8 @@ from ledgerlens.operators.windows import default_blocks
 from ledgerlens.session import enable_json_last_key_wins, ensure_checkpoint_dir
 from ledgerlens.sources.sinks import save_folder, save_table
 
+LEVELS_AT_ONCE = 3
+
 
 def group_by_bucket(df: DataFrame, key: str, buckets: int, tasks: int | None = None) -> DataFrame:
     """Arrange rows so each task holds (mostly) one bucket of ``key``, a large bucket spread over several.
@@ -81,58 +84,36 @@ def filtered_subset(
 
 
 def _expand_one_level(level: DataFrame) -> DataFrame:
-    """Objects become their (key, value) children, arrays their elements; leaves stay as they are."""
-    as_object = F.try_variant_get("_v", "$", "map<string,variant>")
-    as_array = F.try_variant_get("_v", "$", "array<variant>")
-
-    def child_path(key: Column) -> Column:
-        return F.when(F.col("path") == "", key).otherwise(F.concat(F.col("path"), F.lit("."), key))
-
-    children = (
-        F.when(
-            as_object.isNotNull(),
-            F.transform(
-                F.map_entries(as_object), lambda e: F.struct(child_path(e["key"]).alias("p"), e["value"].alias("v"))
-            ),
-        )
-        .when(as_array.isNotNull(), F.transform(as_array, lambda e: F.struct(F.col("path").alias("p"), e.alias("v"))))
-        .otherwise(F.array(F.struct(F.col("path").alias("p"), F.col("_v").alias("v"))))
-    )
-    return level.select("id", F.explode(children).alias("_c")).select(
-        "id", F.col("_c.p").alias("path"), F.col("_c.v").alias("_v")
+    """Objects and arrays become their children; scalars and what is empty stay as they are."""
+    child = level.sparkSession.tvf.variant_explode_outer(F.col("_v").outer())
+    path = F.when(F.col("path") == "", F.col("key")).otherwise(F.concat_ws(".", "path", "key"))
+    return level.lateralJoin(child).select(
+        "id", F.when(F.col("key").isNull(), F.col("path")).otherwise(path).alias("path"), F.coalesce("value", "_v").alias("_v")
     )
 
 
-def _is_container(v: str) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull() | F.try_variant_get(
-        v, "$", "array<variant>"
-    ).isNotNull()
-
-
 def json_leaves(df: DataFrame, id_col: str, json_col: str) -> DataFrame:
     """Distinct (id, path, value) leaves of JSON text, array positions omitted.
 
-    The documents are expanded one nesting level per round: each round's
-    rows are checkpointed (id, path and value only), scalars among them are
-    emitted as compact JSON, and objects and arrays are expanded into the
-    next round.  The walk stops when a round holds no rows.
+    The documents are expanded ``LEVELS_AT_ONCE`` nesting levels per round, so
+    most take one round.  A round's rows are checkpointed; scalars among them
+    are leaves, and the next round expands what is still nested.
     """
     spark = df.sparkSession
     enable_json_last_key_wins(spark)
     ensure_checkpoint_dir(spark)
-    parsed = df.select(F.col(id_col).alias("id"), F.lit("").alias("path"), js.parse(json_col).alias("_v"))
-    level = parsed.filter(F.col("_v").isNotNull()).withColumn("_nested", _is_container("_v")).checkpoint(eager=True)
+    level = df.select(F.col(id_col).alias("id"), F.lit("").alias("path"), js.parse(json_col).alias("_v")).filter(F.col("_v").isNotNull())
     leaves = []
-    while not level.isEmpty():
-        leaves.append(level.filter(~F.col("_nested")).select("id", "path", js.compact_leaf("_v").alias("value")))
-        children = _expand_one_level(level.filter(F.col("_nested")))
-        level = children.withColumn("_nested", _is_container("_v")).checkpoint(eager=True)
-    if not leaves:
-        return spark.createDataFrame([], "id string, path string, value string")
-    result = leaves[0]
-    for part in leaves[1:]:
-        result = result.unionByName(part)
-    return result.distinct()
+    while True:
+        for _ in range(LEVELS_AT_ONCE):
+            level = _expand_one_level(level)
+        level = level.withColumn("value", js.compact_leaf("_v"))
+        nested = F.substring("value", 1, 1).isin("{", "[") & (F.length("value") > 2)
+        level = level.withColumn("_v", F.when(nested, F.col("_v"))).checkpoint(eager=True)
+        leaves.append(level.filter(F.col("_v").isNull() & ~F.col("value").isin("{}", "[]")).select("id", "path", "value"))
+        level = level.filter(F.col("_v").isNotNull()).select("id", "path", "_v")
+        if level.isEmpty():
+            return reduce(DataFrame.unionByName, leaves).distinct()
 
 
 def json_postings(df: DataFrame, table: str, id_col: str = "id", json_col: str = "metadata") -> DataFrame:
@@ -150,15 +131,16 @@ def contains_via_postings(
     A pattern without leaves falls back to a full scan.
     """
     enable_json_last_key_wins(df.sparkSession)
-    predicate = js.contains(js.parse(json_col), pattern)
+    predicate = js.document_contains(json_col, pattern)
     leaves = sorted(set(js.pattern_leaves(pattern)))
     if not leaves:
         return df.filter(predicate)
-    wanted = postings.sparkSession.createDataFrame(leaves, "path string, value string")
+    wanted = postings.sparkSession.createDataFrame(leaves, "path string, leaf string")
+    wanted = wanted.withColumn("value", js.compact_leaf(F.parse_json("leaf")))
     candidates = (
         postings.join(F.broadcast(wanted), ["path", "value"])
         .groupBy("id")
-        .agg(F.countDistinct("path", "value").alias("_hits"))
+        .agg(F.countDistinct("path", "leaf").alias("_hits"))
         .filter(F.col("_hits") == len(leaves))
         .select(F.col("id").alias("_cid"))
     )

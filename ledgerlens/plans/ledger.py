@@ -71,27 +71,19 @@ def busy_accounts(txns: DataFrame, min_count: int = 10, min_total: float = 50000
 def totals_by_account_month_all(txns: DataFrame) -> DataFrame:
     """Totals per (account, month), per account and overall in one result.
 
-    One ``rollup`` aggregation (its grouping sets are exactly these three),
-    labelled with ``grouping_level`` so a subtotal is never confused with a
-    null key.  The overall row is produced even for an empty input.
+    ``grouping_level`` tells a subtotal from a null key.  The upper levels add
+    up the monthly totals, which Spark works out once for all three.  The
+    overall row is produced even for an empty input.
     """
-    with_month = txns.select("account_id", truncate_time("month", "created_at").alias("month"), "amount")
-    rolled = with_month.rollup("account_id", "month").agg(
-        money_sum("amount").alias("total"), F.grouping_id().alias("_gid")
-    )
-    level = (
-        F.when(F.col("_gid") == 0, F.lit("account_month"))
-        .when(F.col("_gid") == 1, F.lit("account"))
-        .otherwise(F.lit("all"))
-    )
-    detail = rolled.filter(F.col("_gid") < 3).select(level.alias("grouping_level"), "account_id", "month", "total")
-    overall = txns.agg(money_sum("amount").alias("total")).select(
-        F.lit("all").alias("grouping_level"),
-        F.lit(None).cast("string").alias("account_id"),
-        F.lit(None).cast("timestamp_ntz").alias("month"),
-        "total",
+    monthly = txns.groupBy("account_id", truncate_time("month", "created_at").alias("month")).agg(money_sum("amount").alias("total"))
+    no_account, no_month = F.lit(None).cast("string").alias("account_id"), F.lit(None).cast("timestamp_ntz").alias("month")
+    per_account = monthly.groupBy("account_id").agg(money_sum("total").alias("total"))
+    overall = monthly.agg(money_sum("total").alias("total"))
+    return (
+        monthly.select(F.lit("account_month").alias("grouping_level"), "account_id", "month", "total")
+        .union(per_account.select(F.lit("account"), "account_id", no_month, "total"))
+        .union(overall.select(F.lit("all"), no_account, no_month, "total"))
     )
-    return detail.unionByName(overall)
 
 
 def priority_totals(txns_with_priority: DataFrame) -> DataFrame:

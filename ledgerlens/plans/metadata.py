@@ -39,7 +39,7 @@ def priority_and_score_text(txns: DataFrame) -> DataFrame:
 def containing(txns: DataFrame, pattern: Any) -> DataFrame:
     """Transactions whose metadata structurally contains ``pattern``, all columns unchanged."""
     enable_json_last_key_wins(txns.sparkSession)
-    return txns.filter(js.contains(js.parse("metadata"), pattern))
+    return txns.filter(js.document_contains("metadata", pattern))
 
 
 def priority_totals(txns: DataFrame) -> DataFrame:

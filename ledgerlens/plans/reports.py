@@ -85,9 +85,7 @@ def top_accounts_by_balance(
 ) -> DataFrame:
     """Accounts of one status whose credit-minus-debit balance is among the ``n`` highest distinct ones.
 
-    Ties share a place, so more than ``n`` rows can return.  Only candidate
-    rows move: a rank filter applied per partition for a small ``n``, a
-    top-k of distinct balances for a large one (see ``keep_top_distinct``).
+    Ties share a place, so more than ``n`` rows can return.
     """
     per_account = (summary if summary is not None else account_summary(txns)).select(
         "account_id", "total_credits", "total_debits", "tx_count"
@@ -106,24 +104,12 @@ def top_accounts_by_balance(
 def keep_top_distinct(df: DataFrame, value: str, n: int) -> DataFrame:
     """Rows whose ``value`` is among the ``n`` highest distinct values (null ranks highest), ties kept.
 
-    Up to Spark's window-group-limit threshold a rank filter is used, which
-    Spark applies inside each partition before the final single-task rank.
-    Beyond it, the ``n`` highest distinct values are taken with a top-k
-    (each partition keeps ``n``) and the rows are filtered against them.
+    Each task finds its own ``n`` highest distinct values; the least of the
+    overall ``n`` is the bar that the rows are then filtered by.
     """
-    spark = df.sparkSession
-    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if n <= threshold:
-        place = F.dense_rank().over(W.orderBy(F.col(value).desc_nulls_first()))
-        return df.withColumn("_place", place).filter(F.col("_place") <= n).drop("_place")
-    top = [r[0] for r in df.select(value).distinct().orderBy(F.col(value).desc_nulls_first()).limit(n).collect()]
-    numbers = [v for v in top if v is not None]
-    keep = F.lit(False)
-    if None in top:
-        keep = keep | F.col(value).isNull()
-    if numbers:
-        keep = keep | (F.col(value) >= F.lit(min(numbers)))
-    return df.filter(keep)
+    highest = df.select(value).distinct().orderBy(F.col(value).desc_nulls_first()).limit(n)
+    bar = highest.agg(F.min(value)).scalar()
+    return df.filter(F.col(value).isNull() | (F.col(value) >= bar))
 
 
 def overdue_invoices(

@@ -160,13 +160,12 @@ def customer_percent_rank(txns: DataFrame, blocks: int | None = None) -> DataFra
 def largest_per_account(txns: DataFrame, n: int = 3) -> DataFrame:
     """Each account's transactions whose amount is among its ``n`` largest distinct amounts (ties kept).
 
-    A rank filter over a per-account window: Spark applies it inside each
-    partition before the shuffle, so a hot account sends only its candidates.
+    Distinct amounts are ranked, and Spark keeps the ``n`` first of each task
+    before it gathers an account's.  The transactions then meet their amount's
+    place in a plain join, which spreads an amount that very many share.
     """
     place = F.dense_rank().over(W.partitionBy("account_id").orderBy(F.col("amount").desc_nulls_first()))
-    return (
-        txns.select("account_id", "id", "amount", "created_at")
-        .withColumn("place", place)
-        .filter(F.col("place") <= n)
-        .select("account_id", "id", "amount", "created_at", F.col("place").cast("int").alias("place"))
-    )
+    places = txns.select("account_id", "amount").distinct().withColumn("place", place).filter(F.col("place") <= n)
+    t, p = txns.alias("t"), places.alias("p")
+    same = F.col("t.account_id").eqNullSafe(F.col("p.account_id")) & F.col("t.amount").eqNullSafe(F.col("p.amount"))
+    return t.join(p, same).select("t.account_id", "t.id", "t.amount", "t.created_at", F.col("place").cast("int").alias("place"))

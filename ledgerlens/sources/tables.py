@@ -8,6 +8,7 @@ Parquet scan only materialises the columns a plan asks for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DecimalType,
     IntegerType,
@@ -117,6 +118,13 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
+def table_version(spark: SparkSession, location: str, name: str) -> str:
+    """A short name for a table's present files, another one once any of them changes."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(location, name))
+    key = F.xxhash64("path", "modificationTime", "length")  # the contents are not read
+    return files.agg(F.hex(F.coalesce(F.bit_xor(key), F.lit(0)))).first()[0].lower()
+
+
 def read_stream(
     spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

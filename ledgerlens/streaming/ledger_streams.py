@@ -2,18 +2,17 @@
 
 Two designs, chosen by what each table needs:
 
-* Per-account figures (balances, the newest transaction) are a Structured
-  Streaming aggregation in ``update`` mode.  The state store holds one value
-  per account, and every micro-batch hands the accounts it changed to
-  ``foreachBatch``, which appends them, tagged with the batch id, to a change
-  log.  The table is the change log reduced to the latest batch's row per
-  account.
-* Per-day figures (daily totals, same-day repeat alerts) keep no state: each
-  micro-batch appends its own per-key counts and sums, and the table sums
-  them per key.  Rows may arrive months late and some are dated in the
-  future, which would push an event-time watermark past rows that still
-  have to count; without state nothing has to be evicted, so no row is ever
-  dropped for lateness.
+* Figures that a batch can't give alone (balances, the newest transaction,
+  settled invoices, alerts of same-day repeats) are a Structured Streaming
+  aggregation in ``update`` mode.  The state store holds one value per key, and
+  every micro-batch hands the keys it changed to ``foreachBatch``, which appends
+  them, tagged with the batch id, to a change log.  The table is the change log
+  reduced to the latest batch's row per key.
+* Daily totals keep no state: each micro-batch appends its own per-key counts
+  and sums, and the table sums them per key.  Rows may arrive months late and
+  some are dated in the future, which would push an event-time watermark past
+  rows that still have to count; without state nothing has to be evicted, so no
+  row is ever dropped for lateness.
 
 Restarts are exact: offsets (and state) live in the checkpoint folder under
 ``spark.checkpoint.dir``.  A batch replayed after a failure logs the same
@@ -265,33 +264,22 @@ def daily_totals(spark: SparkSession, location: str, max_files_per_trigger: int
     )
 
 
-def _repeat_figures(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("account_id", "amount", F.to_date("created_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("repetitions")
-    )
-
-
 def duplicate_alerts(
     spark: SparkSession, location: str, min_count: int = 2, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """One alert per (account, amount, day) once it has ``min_count`` rows, with its latest count.
 
-    Each batch logs its own group counts; a group is alerted as soon as the
-    sum over batches reaches ``min_count`` and its count keeps updating.
+    The state counts every group, so the batch in which a group reaches
+    ``min_count`` writes its alert, and later batches write its new count.
     """
     stream = _txns_stream(spark, location, max_files_per_trigger).filter(
         F.col("account_id").isNotNull() & F.col("amount").isNotNull() & F.col("created_at").isNotNull()
     )
-    schema = StructType([
-        StructField("account_id", StringType()), StructField("amount", DecimalType(18, 2)),
-        StructField("day", DateType()), StructField("repetitions", LongType()),
-    ])
     keys = ["account_id", "amount", "day"]
-    changes = run_delta_stream(stream, "duplicate_groups", table_path(location, "txns"), keys, _repeat_figures)
-    table = _stream_table(spark, changes, schema, keys, "sum")
-    return table.filter(F.col("repetitions") >= min_count).select(
-        "account_id", "amount", "day", F.col("repetitions").cast("bigint").alias("repetitions")
-    )
+    groups = stream.groupBy("account_id", "amount", F.to_date("created_at").alias("day"))
+    alerts = groups.agg(F.count(F.lit(1)).alias("repetitions")).filter(F.col("repetitions") >= min_count)
+    changes = run_upsert_stream(alerts, f"duplicate_alerts_{min_count}", table_path(location, "txns"), keys)
+    return _stream_table(spark, changes, alerts.schema, keys, "latest")
 
 
 def _settled_at() -> Column:

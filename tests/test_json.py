@@ -29,6 +29,8 @@ DOCS = [
     ("t9", '{"risk":{"score":99.0,"level":{"a":[1,2,{"b":true}]}},"note":"x"}'),
     ("t10", '{"priority":"URGENT","tags":["INTL","intl","intl"],"extra":{}}'),
     ("t11", '{"risk":{"score":1e2},"tags":[1.50,2]}'),
+    ("t12", '{"risk":{"score":1.5e-11},"tags":[-0.0,1e30,-12.5e1]}'),
+    ("t13", '{"risk":{"score":0.000000000015},"tags":[1000000000000000000000000000000,0,5.6843418860808015e-14]}'),
 ]
 
 
@@ -95,11 +97,14 @@ def _txns(spark, docs):
         {"risk": {}},
         {"tags": [["intl"]]},
         {"risk": {"level": {"a": [{"b": True}, 2]}}},
+        {"risk": {"score": 1.5e-11}},
+        {"tags": [1e30, 0]},
+        {"tags": [-125]},
     ],
 )
 def test_contains_matches_brute_force(spark, pattern):
     got = {r["id"] for r in metadata.containing(_txns(spark, DOCS), pattern).collect()}
-    expected = {i for i, d in DOCS if _load(d) is not None and _contains(_load(d), pattern)}
+    expected = {i for i, d in DOCS if _load(d) is not None and _contains(_load(d), _load(json.dumps(pattern)))}
     assert got == expected
 
 
@@ -141,7 +146,7 @@ def test_field_json_and_text(spark):
 def test_priority_totals_groups_every_row(spark):
     out = metadata.priority_totals(_txns(spark, DOCS)).collect()
     counts = {r["priority"]: r["tx_count"] for r in out}
-    assert counts == {"urgent": 3, "high": 1, "URGENT": 1, None: 6}
+    assert counts == {"urgent": 3, "high": 1, "URGENT": 1, None: 8}
 
 
 def test_postings_hold_every_leaf_and_narrow_search(spark):
@@ -155,15 +160,24 @@ def test_postings_hold_every_leaf_and_narrow_search(spark):
             continue
         for path, value in _leaves(doc):
             expected.add((i, path, value))
+    assert {v for i, p, v in got if (i, p) == ("t12", "tags")} == {"0", "1" + "0" * 30, "-125"}
+    assert ("t12", "risk.score", "0.000000000015") in got
     normalised = {(i, p, json.loads(v, parse_float=Decimal)) for i, p, v in got}
     assert normalised == {(i, p, v) for i, p, v in expected}
     for pattern in (
         {"priority": "urgent", "tags": ["intl"]}, {"risk": {"score": 99}}, {"tags": []},
         {"risk": {"score": 100}}, {"tags": [1.5]}, {"risk": {"score": 100.0}},
+        {"risk": {"score": 1.5e-11}}, {"tags": [1e30]}, {"tags": [5.6843418860808015e-14]}, {"tags": [1.5, 1.50, 2.0, 2]},
     ):
         via_index = {r["id"] for r in layout.contains_via_postings(df, postings, "metadata", pattern).collect()}
         scan = {r["id"] for r in metadata.containing(df, pattern).collect()}
-        assert via_index == scan
+        assert via_index == scan and (scan or "priority" in pattern)
+
+
+def test_containment_parses_each_document_once(spark):
+    found = metadata.containing(_txns(spark, DOCS), {"priority": "urgent", "tags": ["intl"]})
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") + plan.count("try_parse_json") == 1
 
 
 def test_pattern_leaves():

@@ -96,8 +96,16 @@ def test_top_accounts_limits_candidates_before_the_single_task(spark):
 
     location = data_dir("sf0.001")
     plan = _plan(reports.top_accounts_by_balance(read_table(spark, location, "accounts"), read_table(spark, location, "txns")))
-    partial = plan.index("WindowGroupLimit")
-    assert "Partial" in plan[partial:] and plan.count("WindowGroupLimit") >= 2
+    # Each task keeps its highest balances, and no rank gathers the accounts.
+    assert "TakeOrderedAndProject" in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("name", ["agg_grouping_sets"])
+def test_levels_of_a_total_share_one_scan(spark, name):
+    totals = getattr(jobs, name)(spark, data_dir("sf0.01"))
+    totals.collect()
+    final = totals._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
 
 
 @pytest.mark.parametrize("name", ["window_moving_average", "window_lag_delta", "window_lead"])

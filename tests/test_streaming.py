@@ -69,6 +69,20 @@ def _add_file(location: str, name: str, part: int, rows: pa.Table) -> None:
     pq.write_table(rows, os.path.join(folder, f"part-{part:03d}.parquet"))
 
 
+def test_an_alert_is_written_by_the_batch_that_reaches_the_count(spark):
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = pq.read_schema(os.path.join(data_dir("sf0.01"), "txns.parquet"))
+    row = {"account_id": "a", "amount": Decimal("5.00"), "created_at": dt.datetime(2025, 1, 1, 9)}
+    alerts = []
+    for part, rows in enumerate([[row], [row, {**row, "amount": Decimal("6.00")}], [{**row, "account_id": "b"}], [row]]):
+        _add_file(location, "txns", part, pa.Table.from_pylist(rows, schema))
+        ledger_streams.duplicate_alerts(spark, location)
+        home = ledger_streams.stream_home(spark, "duplicate_alerts_2", f"{location}/txns.parquet")
+        written = spark.read.schema("account_id string, repetitions long, _batch long").parquet(f"{home}/changes")
+        alerts.append(sorted(tuple(r) for r in written.collect()))
+    assert alerts == [[], [("a", 2, 1)], [("a", 2, 1)], [("a", 2, 1), ("a", 3, 3)]]
+
+
 @pytest.mark.parametrize("payments_first", [True, False])
 def test_settlement_is_the_same_in_any_order_and_after_a_restart(spark, payments_first):
     location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
