@@ -88,9 +88,15 @@ def _either(windows: Column, plain: Column) -> Column:
 
 
 def _telling(words: Column, windows: Column) -> Column:
-    """The windows of which at least half are plain words; placeholders alone say little about a question."""
+    """The windows of which at least half are plain words; placeholders alone say little about a question.
+
+    A question needs one for each place at which a document's windows may
+    start in it.  Without that, all its windows count.
+    """
     plain = lambda w: ~w.startswith(SLOT)
-    return F.filter(windows, lambda x: F.size(F.filter(F.slice(words, x["at"] + 1, WINDOW), plain)) >= WINDOW // 2)
+    telling = F.filter(windows, lambda x: F.size(F.filter(F.slice(words, x["at"] + 1, WINDOW), plain)) >= WINDOW // 2)
+    starts = lambda found: F.size(F.array_distinct(F.transform(found, lambda x: x["at"] % STRIDE)))
+    return let(telling, lambda found: F.when(starts(found) == STRIDE, found).otherwise(windows))
 
 
 def _laid_over(text: Column, places: Column) -> Column:

@@ -73,6 +73,16 @@ def test_benchmark_questions_are_found_in_capitals_and_lower_case(spark):
     assert got == dict.fromkeys([1, 2, 4], (len(asked.split()), False))
 
 
+def test_benchmark_questions_of_names_and_numbers_are_found_with_other_values(spark):
+    # Made up for the test; the second text has other names and numbers at the same places.
+    asked = "At 7 Anna met Ben and 3 Danes near Ghent on 5 May with 12 Swiss Poles from Riga"
+    changed = "At 9 Olga met Ivan and 4 Finns near Turin on 8 June with 15 Greek Czechs from Oslo"
+    rows = [(i, f"{prose(10 + i, i)} {changed} {prose(9, 2)}") for i in range(5)] + [(5, prose(60, 3)), (6, asked)]
+    items = spark.createDataFrame([(9, asked)], "item_id long, text string")
+    got = {r["doc_id"]: r["reworded"] for r in find_contaminated(documents(spark, rows), items).collect()}
+    assert got == {**dict.fromkeys(range(5), True), 6: False}
+
+
 def test_components_reach_over_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 102), (102, 101), (7, 7), (None, 3)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
