@@ -23,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.expressions import let, text_key
+from ledgerlens.functions.columns import let
+from ledgerlens.llm.expressions import text_key
 
 #: Units of measure that become a placeholder when they follow a number.
 UNITS = (

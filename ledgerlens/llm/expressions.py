@@ -2,21 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row.
-
-    A column used inside a lambda is otherwise worked out again for every
-    element once the optimizer has merged the projections.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def text_key(text: Column) -> Column:
     """A 64-bit key of a text; null and empty texts differ."""
     return F.xxhash64(text, text.isNull())
