@@ -30,6 +30,8 @@ from ledgerlens.session import ensure_checkpoint_dir
 LENGTH, GRAM = 200, 16
 #: Bytes whose order is spelled out in one number.
 SPELLED = 4
+#: Bits of a hash that give way to a gram's position.
+PLACES = np.uint64((1 << 32) - 1)
 #: Bytes of surroundings that are indexed together, and bits that hold a place among them.
 BATCH, PLACE = 1 << 18, 21
 #: Surroundings of more occurrences than this don't fit a batch beside others.
@@ -59,16 +61,21 @@ def _slide(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return best(values[:n], values[width - size : width - size + n])
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors in some bytes."""
-    width = LENGTH - GRAM + 1
+def anchors(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the anchors in texts of some sizes that stand one after the other.
+
+    Each string of ``LENGTH`` bytes within a text has one: its first gram of the
+    least hash, so equal strings have it at the same place.
+    """
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     grams = _hash_grams(data)[: len(data) - GRAM + 1]
-    least = _slide(grams, width, np.minimum)
-    # A gram is an anchor if it is the least of some window around it.
-    around = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-    at = np.flatnonzero(_slide(around, width, np.maximum) == grams)
+    # Half a hash decides, then the position.
+    placed = (grams & ~PLACES) | np.arange(len(grams), dtype=np.uint64)
+    first = (_slide(placed, LENGTH - GRAM + 1, np.minimum) & PLACES).astype(np.int64)
+    left = np.repeat(np.cumsum(sizes), sizes)[: len(first)] - np.arange(len(first))
+    first = first[left >= LENGTH]
+    at = first[np.diff(first, prepend=-1) != 0]
     return at, grams[at]
 
 
@@ -154,11 +161,9 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = np.cumsum(list(map(len, texts))) // TEXT
         for own in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
             sizes = np.array([len(texts[i]) for i in own])
-            at, found = anchors(np.frombuffer(b"".join([texts[i] for i in own]), np.uint8))
+            at, found = anchors(np.frombuffer(b"".join([texts[i] for i in own]), np.uint8), sizes)
             ends = np.cumsum(sizes)
             text = np.searchsorted(ends, at, side="right")
-            inside = (at + GRAM <= ends[text]) & (sizes[text] >= LENGTH)
-            at, found, text = at[inside], found[inside], text[inside]
             rows = batch.iloc[own[text]]
             start = (at - (ends - sizes)[text]).astype(np.int32)
             yield pd.DataFrame({"anchor": found.view(np.int64), "id": rows["id"].to_numpy(), "key": rows["key"].to_numpy(), "at": start})
@@ -166,14 +171,14 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _cut_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     reach = LENGTH - GRAM
-    columns = ["anchor", "id", "key", "at", "start", "around"]
+    columns = ["anchor", "id", "key", "at", "start", "around", "common"]
     for batch in batches:
         rows: list[tuple] = []
         for row in batch.itertuples(index=False):
             data = row.text.encode()
             for place in row.places:
                 start = max(0, place["at"] - reach)
-                rows.append((place["anchor"], row.id, row.key, place["at"], start, data[start : place["at"] + LENGTH]))
+                rows.append((place["anchor"], row.id, row.key, place["at"], start, data[start : place["at"] + LENGTH], place["common"]))
             if len(rows) > 20_000:
                 yield pd.DataFrame(rows, columns=columns)
                 rows = []
@@ -272,26 +277,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     found = rows.select("id", "key", "text").mapInPandas(_find_anchors, "anchor long, id long, key long, at int")
     found = found.join(texts, ["id", "key"], "left_semi").checkpoint()
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-
-    def suspects(anchors: DataFrame) -> DataFrame:
-        """Texts that hold some of the anchors, and where."""
-        places = found.join(anchors.select("anchor"), "anchor").groupBy("id", "key").agg(F.collect_set(F.struct("anchor", "at")).alias("places"))
-        return rows.join(places, ["id", "key"]).select("id", "key", "text", "places")
-
-    def surroundings(anchors: DataFrame) -> DataFrame:
-        return suspects(anchors).mapInPandas(_cut_surroundings, around)
-
+    repeated = found.groupBy("anchor").agg((F.count("*") > COMMON).alias("common"), F.count("*").alias("n")).where(F.col("n") > 1)
+    places = found.join(repeated, "anchor").groupBy("id", "key").agg(F.collect_set(F.struct("anchor", "at", "common")).alias("places"))
     around = "anchor long, id long, key long, at int, start int, around binary"
-    fitting = surroundings(repeated.where(F.col("n") <= COMMON))
-    common, spans = surroundings(repeated.where(F.col("n") > COMMON)).checkpoint(), copied
+    # Cut once and kept in the order of the texts, where they overlap and take little room.
+    cut_out = rows.join(places, ["id", "key"]).select("id", "key", "text", "places").mapInPandas(_cut_surroundings, around + ", common boolean")
+    cut_out = cut_out.checkpoint()
+    fitting, common = (cut_out.where(kind).drop("common") for kind in (~F.col("common"), F.col("common")))
+    spans = copied
     for width in (*WIDTHS, None):
         if not common.head(1):
             break
         alike = common.withColumn("alike", F.md5("around"))
         kinds = alike.groupBy("anchor", "alike").agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "at", "start", "around")).alias("one"))
         kinds = kinds.checkpoint()
-        whole = alike.join(kinds.where(F.col("n") > 1).select("anchor", "alike"), ["anchor", "alike"])
+        whole = alike.join(kinds.where(F.col("n") > 1), ["anchor", "alike"], "left_semi")
         spans = spans.union(whole.select("id", "key", "start", F.col("start") + F.length("around")))
         if width:
             parts = kinds.select("anchor", "one.*").mapInPandas(_cut_parts(width), around).checkpoint()

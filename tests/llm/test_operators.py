@@ -201,6 +201,16 @@ def test_long_repeated_strings_go_everywhere(spark, monkeypatch, common):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_short_texts_that_hold_an_anchor_twice_are_no_copies_of_themselves(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON", 2)
+    gram = min((prose(9, i).encode()[: repeats.GRAM] for i in range(3000)), key=lambda x: repeats._hash_grams(np.frombuffer(x, np.uint8))[0])
+    own = [prose(60, 300 + i) for i in range(4)]
+    rows = [(i, text[:50] + gram.decode() + text[50:120] + gram.decode() + text[120:180]) for i, text in enumerate(own)]
+    assert all(repeats.LENGTH <= len(text) < 250 for _, text in rows)
+    got = repeats.remove_repeats(documents(spark, rows)).collect()
+    assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"]).decode()) for r in got} == {i: (0, text) for i, text in rows}
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(400, 8))
