@@ -4,7 +4,8 @@ Anchors, short strings whose hash is the least in their surroundings, are picked
 so that every string of ``LENGTH`` bytes holds one, and equal strings hold it at
 the same place.  Only the surroundings of anchors that occur twice can repeat;
 they meet by anchor, and an index is built over each bounded batch of them.
-Copies of whole texts are settled first and searched as one.  Where an anchor is
+Copies of whole texts are settled first and searched as one, and so are equal
+surroundings in one text, such as a phrase said over and over.  Where an anchor is
 too common for a batch, equal surroundings repeat as a whole, and one of each
 kind is cut into shorter parts.  These meet by all the bytes that their strings
 have in common, until each group fits.
@@ -61,22 +62,24 @@ def _slide(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return best(values[:n], values[width - size : width - size + n])
 
 
-def anchors(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors in texts of some sizes that stand one after the other.
 
     Each string of ``LENGTH`` bytes within a text has one: its first gram of the
-    least hash, so equal strings have it at the same place.
+    least hash, so equal strings have it at the same place.  The strings of an
+    anchor follow each other; where the first starts and the last stops comes third and fourth.
     """
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     grams = _hash_grams(data)[: len(data) - GRAM + 1]
     # Half a hash decides, then the position.
     placed = (grams & ~PLACES) | np.arange(len(grams), dtype=np.uint64)
     first = (_slide(placed, LENGTH - GRAM + 1, np.minimum) & PLACES).astype(np.int64)
     left = np.repeat(np.cumsum(sizes), sizes)[: len(first)] - np.arange(len(first))
-    first = first[left >= LENGTH]
+    strings = np.flatnonzero(left >= LENGTH)
+    first = first[strings]
     at = first[np.diff(first, prepend=-1) != 0]
-    return at, grams[at]
+    return at, grams[at], strings[np.diff(first, prepend=-1) != 0], strings[np.diff(first, append=-1) != 0] + LENGTH
 
 
 def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,30 +158,55 @@ def repeated_spans(strings: list[bytes]) -> list[list[tuple[int, int]]]:
     return [found.get(string, []) for string in strings]
 
 
+def _repeated_within(data: bytes, text: np.ndarray, found: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether an anchor's surroundings also stand elsewhere in its text, and whether they stood there before."""
+    order = np.lexsort((found, text))
+    same = (text[order[1:]] == text[order[:-1]]) & (found[order[1:]] == found[order[:-1]])
+    repeated, later = np.zeros(len(text), bool), np.zeros(len(text), bool)
+    seen: dict[tuple[int, bytes], int] = {}
+    for i in np.union1d(order[1:][same], order[:-1][same]).tolist():
+        first = seen.setdefault((int(text[i]), data[start[i] : stop[i]]), i)
+        if first != i:
+            repeated[first] = repeated[i] = later[i] = True
+    return repeated, later
+
+
 def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Anchors with their surroundings, equal ones in a text once, and at -1 the spans that these repeat over."""
     for batch in batches:
         texts = [(text or "").encode() for text in batch["text"]]
         part = np.cumsum(list(map(len, texts))) // TEXT
         for own in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
-            sizes = np.array([len(texts[i]) for i in own])
-            at, found = anchors(np.frombuffer(b"".join([texts[i] for i in own]), np.uint8), sizes)
+            sizes, data = np.array([len(texts[i]) for i in own]), b"".join([texts[i] for i in own])
+            at, found, start, stop = anchors(np.frombuffer(data, np.uint8), sizes)
             ends = np.cumsum(sizes)
             text = np.searchsorted(ends, at, side="right")
-            rows = batch.iloc[own[text]]
-            start = (at - (ends - sizes)[text]).astype(np.int32)
-            yield pd.DataFrame({"anchor": found.view(np.int64), "id": rows["id"].to_numpy(), "key": rows["key"].to_numpy(), "at": start})
+            repeated, later = _repeated_within(data, text, found, start, stop)
+            again, kept = np.flatnonzero(repeated), np.flatnonzero(~later)
+            apart = start[again[1:]] >= stop[again[:-1]]
+            first, last = again[np.append(True, apart)[: len(again)]], again[np.append(apart, True)[: len(again)]]
+            before, rows = (ends - sizes)[text], batch.iloc[own[text[np.append(kept, first)]]]
+            yield pd.DataFrame(
+                {
+                    "anchor": found[np.append(kept, first)].view(np.int64),
+                    "id": rows["id"].to_numpy(),
+                    "key": rows["key"].to_numpy(),
+                    "at": np.append((at - before)[kept], np.full(len(first), -1)).astype(np.int32),
+                    "start": (start - before)[np.append(kept, first)].astype(np.int32),
+                    "stop": (stop - before)[np.append(kept, last)].astype(np.int32),
+                }
+            )
 
 
 def _cut_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    reach = LENGTH - GRAM
     columns = ["anchor", "id", "key", "at", "start", "around", "common"]
     for batch in batches:
         rows: list[tuple] = []
         for row in batch.itertuples(index=False):
             data = row.text.encode()
             for place in row.places:
-                start = max(0, place["at"] - reach)
-                rows.append((place["anchor"], row.id, row.key, place["at"], start, data[start : place["at"] + LENGTH], place["common"]))
+                start = place["start"]
+                rows.append((place["anchor"], row.id, row.key, place["at"], start, data[start : place["stop"]], place["common"]))
             if len(rows) > 20_000:
                 yield pd.DataFrame(rows, columns=columns)
                 rows = []
@@ -275,16 +303,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = sizes.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     copied = sizes.join(texts.where(F.col("n") > 1).select("key"), "key").select("id", "key", F.lit(0).alias("start"), F.col("size").alias("stop"))
 
-    found = rows.select("id", "key", "text").mapInPandas(_find_anchors, "anchor long, id long, key long, at int")
+    found = rows.select("id", "key", "text").mapInPandas(_find_anchors, "anchor long, id long, key long, at int, start int, stop int")
     found = found.join(texts, ["id", "key"], "left_semi").checkpoint()
+    within, found = found.where(F.col("at") < 0).select("id", "key", "start", "stop"), found.where(F.col("at") >= 0)
     repeated = found.groupBy("anchor").agg((F.count("*") > COMMON).alias("common"), F.count("*").alias("n")).where(F.col("n") > 1)
-    places = found.join(repeated, "anchor").groupBy("id", "key").agg(F.collect_set(F.struct("anchor", "at", "common")).alias("places"))
+    places = found.join(repeated, "anchor").groupBy("id", "key").agg(F.collect_set(F.struct("anchor", "at", "start", "stop", "common")).alias("places"))
     around = "anchor long, id long, key long, at int, start int, around binary"
     # Cut once and kept in the order of the texts, where they overlap and take little room.
     cut_out = rows.join(places, ["id", "key"]).select("id", "key", "text", "places").mapInPandas(_cut_surroundings, around + ", common boolean")
     cut_out = cut_out.checkpoint()
     fitting, common = (cut_out.where(kind).drop("common") for kind in (~F.col("common"), F.col("common")))
-    spans = copied
+    spans = copied.union(within)
     for width in (*WIDTHS, None):
         if not common.head(1):
             break

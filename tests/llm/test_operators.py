@@ -201,6 +201,19 @@ def test_long_repeated_strings_go_everywhere(spark, monkeypatch, common):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("common", [repeats.COMMON, 2])
+def test_a_phrase_said_over_and_over_is_settled_in_its_text(spark, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
+    said = "so it is. " * 400
+    sizes = (4000, 3000, repeats.LENGTH, repeats.LENGTH - 1)
+    texts = [prose(40, 400 + i) + str(i) + said[:size] + str(i + 4) + prose(40, 500 + i) for i, size in enumerate(sizes)]
+    places = pd.concat(repeats._find_anchors(iter([pd.DataFrame({"id": [0], "key": [0], "text": texts[:1]})])))
+    assert len(places) < 60
+    got = repeats.remove_repeats(documents(spark, list(enumerate(texts)))).collect()
+    left = [text.replace(said[:size], "") for text, size in zip(texts[:3], sizes[:3], strict=True)] + texts[3:]
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in got} == dict(enumerate(left))
+
+
 def test_short_texts_that_hold_an_anchor_twice_are_no_copies_of_themselves(spark, monkeypatch):
     monkeypatch.setattr(repeats, "COMMON", 2)
     gram = min((prose(9, i).encode()[: repeats.GRAM] for i in range(3000)), key=lambda x: repeats._hash_grams(np.frombuffer(x, np.uint8))[0])
